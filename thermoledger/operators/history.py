@@ -114,7 +114,7 @@ def merge_changes(reached: DataFrame, added: DataFrame) -> DataFrame:
     payloads are neither read nor shuffled. ``added`` is read several times.
     """
     stored = reached.select("id", *VALUE_COLUMNS, F.lit("update").alias("change"))
-    inserts = added.withColumn("change", F.lit("insert"))
+    inserts = added.withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
     linked = relink(inserts.unionByName(stored, allowMissingColumns=True))
     return linked.where(f"change = 'insert' OR {LINKS_CHANGED}").unionByName(
         inserts.where(f"NOT {ON_TIMELINE}"), allowMissingColumns=True

@@ -36,28 +36,29 @@ def with_neighbours(
     """
     offsets = [offset for _, offset in neighbours.values()]
     behind, ahead = -min(0, *offsets), max(0, *offsets)
-    in_slice = Window.partitionBy(*keys, period_number(time, DAY)).orderBy(time)
-    across_slices = Window.partitionBy(*keys).orderBy(time)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    # Points near a cut leave their slice and meet in one group per key.
+    across_cuts = Window.partitionBy(*keys, F.when(~F.col("_near_cut"), F.col("_slice"))).orderBy(time)
 
-    def look_around(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: F.lead(column, offset).over(window)
-            for name, (column, offset) in neighbours.items()
-        }
-
-    def near_a_cut(first: int, last: int) -> Column:
+    def at_edge(first: int, last: int) -> Column:
         return F.lag(time, first).over(in_slice).isNull() | F.lead(time, last).over(in_slice).isNull()
 
-    sliced = points.withColumns(
-        {
-            "_looks_past_cut": near_a_cut(behind, ahead),
-            "_in_reach": near_a_cut(behind + ahead, behind + ahead),
-            **look_around(in_slice),
-        }
+    def neighbour(name: str, window: WindowSpec) -> Column:
+        return F.lead(*neighbours[name]).over(window)
+
+    first_look = {name: neighbour(name, in_slice) for name in neighbours}
+    second_look = {
+        name: F.when(F.col("_looks_past_cut"), neighbour(name, across_cuts)).otherwise(F.col(name))
+        for name in neighbours
+    }
+    reach = behind + ahead
+    edges = {"_looks_past_cut": at_edge(behind, ahead), "_near_cut": at_edge(reach, reach)}
+    return (
+        points.withColumn("_slice", period_number(time, DAY))
+        .withColumns(edges | first_look)
+        .withColumns(second_look)
+        .drop("_slice", *edges)
     )
-    interior = sliced.where("NOT _looks_past_cut")
-    edges = sliced.where("_in_reach").withColumns(look_around(across_slices)).where("_looks_past_cut")
-    return interior.unionByName(edges).drop("_looks_past_cut", "_in_reach")
 
 
 def with_running_max(

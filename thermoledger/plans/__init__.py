@@ -3,3 +3,22 @@
 Jobs that store something take a ``folder``. Without one they work in a new folder under
 ``spark.checkpoint.dir`` that lasts as long as the application.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from thermoledger.plans import climate, history, live, messages, population, streams
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: job
+        for module in (streams, history, live, messages, population, climate)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

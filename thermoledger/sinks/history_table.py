@@ -17,9 +17,13 @@ from thermoledger.operators.history import (
     new_rows,
     within_reach,
 )
+from thermoledger.operators.readings import decode
 from thermoledger.operators.timeline import greatest_per_key
-from thermoledger.session import cached
 from thermoledger.sinks.versioned import Version, VersionedTable
+from thermoledger.storage import staged
+
+# A batch of at most this many messages has few enough ids, of 32 bytes each, to broadcast.
+_SMALL_BATCH = 1_000_000
 
 _EDIT_COLUMNS = ("version", "change", *VALUE_COLUMNS)
 
@@ -49,8 +53,9 @@ class HistoryTable(VersionedTable):
     intervals and flags are known to be right, which lets merges skip the past.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **options):
+    def __init__(self, spark: SparkSession, path: str, large_bytes: int = 1 << 30, **options):
         super().__init__(spark, path, f"{HISTORY_SCHEMA}, change STRING, version BIGINT", **options)
+        self._large_bytes = large_bytes
 
     def read(self, version: Version | None = None) -> DataFrame:
         segments = list((version or self.current()).segments)
@@ -65,7 +70,7 @@ class HistoryTable(VersionedTable):
 
     def backfill(self, messages: DataFrame) -> None:
         """Replace the table with the history of a backlog of messages."""
-        with cached(new_rows(distinct_payloads(messages))) as rows:
+        with staged(new_rows(distinct_payloads(messages)), "new-rows") as rows:
             self.load(link_new_history(rows), sound=True)
 
     def merge(self, messages: DataFrame) -> None:
@@ -77,16 +82,9 @@ class HistoryTable(VersionedTable):
         if not base.segments:
             self.backfill(messages)
             return
-        log = self._scan(list(base.segments))
-        # Counting fills each cache. Spark then knows its size and, if the batch is small, joins it
-        # to the history without shuffling the history.
-        with cached(distinct_payloads(messages)) as payloads:
-            payloads.count()
-            known = log.join(payloads.select("id"), "id", "left_semi")
-            with cached(new_rows(payloads, known)) as added:
-                if added.count():
-                    reached = self._reached(log, added, base.notes["sound"])
-                    self._apply(merge_changes(reached, added), base)
+        with staged(new_rows(distinct_payloads(messages), self._ids(base, messages)), "new-rows") as added:
+            if not added.isEmpty():
+                self._apply(merge_changes(self._reached(base, added), added), base)
 
     def repair(self) -> DataFrame:
         """Put every city's intervals and flag right, and return what changed."""
@@ -106,13 +104,21 @@ class HistoryTable(VersionedTable):
         base = self.current()
         return self._apply(maintenance.retractions(self.read(base), low, high), base)
 
-    @staticmethod
-    def _reached(log: DataFrame, added: DataFrame, sound: bool) -> DataFrame:
+    def _ids(self, version: Version, messages: DataFrame) -> DataFrame:
+        """The stored ids to check a batch against. A small batch never shuffles a large table."""
+        ids = self._scan(list(version.segments)).select("id")
+        if sum(version.segments.values()) < self._large_bytes or messages.count() > _SMALL_BATCH:
+            return ids
+        return F.broadcast(ids.join(F.broadcast(decode(messages).select("id")), "id", "left_semi"))
+
+    def _reached(self, version: Version, added: DataFrame) -> DataFrame:
         """The current rows within a batch's reach. Only those in reach are matched to the edits."""
-        edits = _latest_edits(log)
+        log, sound = self._scan(list(version.segments)), version.notes["sound"]
         as_inserted = within_reach(log.where("change = 'insert'"), added, sound)
+        if len(version.segments) == 1:
+            return as_inserted
         unedited = as_inserted.join(log.where("change != 'insert'").select("id"), "id", "left_anti")
-        edited = within_reach(edits.where("change != 'delete'"), added, sound)
+        edited = within_reach(_latest_edits(log).where("change != 'delete'"), added, sound)
         return unedited.select(*edited.columns).unionByName(edited)
 
     def _apply(self, changes: DataFrame, base: Version, **notes) -> DataFrame:

@@ -54,19 +54,12 @@ class VersionedTable:
         self._schema = schema
         self._max_segments = max_segments
         self._retention_seconds = retention_seconds
-        self._last_seen = 0
         self._superseded: deque[tuple[float, str]] = deque()
 
     def current(self) -> Version:
         """The newest committed version; number 0 for a table that was never written."""
-        number = self._last_seen
-        if not self._folder.has(_manifest(number)):
-            manifests = (name for name in self._folder.names() if name.endswith(_MANIFEST_SUFFIX))
-            number = max((int(name.removesuffix(_MANIFEST_SUFFIX)) for name in manifests), default=0)
-        while self._folder.has(_manifest(number + 1)):
-            number += 1
-        self._last_seen = number
-        return Version(**json.loads(self._folder.read_text(_manifest(number)))) if number else Version()
+        newest = self._folder.last_name(f"*{_MANIFEST_SUFFIX}")
+        return Version(**json.loads(self._folder.read_text(newest))) if newest else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later commits do not change them."""

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoledger.functions.payloads import payload_text
 from thermoledger.operators.population_files import read_updates
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+
 
 def watch_population_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the typed updates in the folder's files, present and future.
 
     Files are read whole, so their JSON may span lines. Unreadable ones are passed over.
     """
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    updates = read_updates(files.select(payload_text("value").alias("body")))
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    updates = read_updates(files.select(payload_text("content").alias("body")))
     return updates.where("readable").drop("readable")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermoledger.settings import Topic
@@ -32,14 +34,15 @@ class Replay:
         count, delivery = _equal_ranges(messages, F.col("msg_offset"), deliveries)
         rows_per_core = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
         replay = cls(Folder(spark, topic.address), topic.name, deliveries)
-        replay._stage(messages, delivery, max(rows_per_core, 10_000)).save(format="parquet")
+        replay._stage(messages.withColumn("delivery", delivery), "parquet", max(rows_per_core, 10_000))
         return replay
 
     @classmethod
     def of_updates(cls, updates: DataFrame, folder: str, deliveries: int) -> Replay:
         """Typed population updates. They have no order of arrival, so a hash deals them out."""
+        delivery = F.pmod(F.hash(*updates.columns), deliveries)
         replay = cls(Folder(updates.sparkSession, folder), "updates", deliveries)
-        replay._stage(updates, F.pmod(F.hash(*updates.columns), deliveries)).save(format="parquet")
+        replay._stage(updates.withColumn("delivery", delivery), "parquet")
         return replay
 
     @classmethod
@@ -47,18 +50,28 @@ class Replay:
         """Population files, each ``body`` as a file of its own, in the order they were dropped."""
         _, delivery = _equal_ranges(files, F.unix_micros("modified_at"), deliveries)
         replay = cls(Folder(files.sparkSession, folder), "population-files", deliveries)
-        spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
-        replay._stage(spread, delivery, rows_per_file=1, columns=["body"]).save(format="text")
+        replay._stage_bodies(files.withColumn("delivery", delivery))
         return replay
 
-    def _stage(
-        self, rows: DataFrame, delivery: Column, rows_per_file: int = 0, columns=("*",)
-    ) -> DataFrameWriter:
-        return (
-            rows.select(*columns, delivery.alias("delivery"))
-            .write.partitionBy("delivery")
-            .options(path=self._folder.path_of(self._staged), maxRecordsPerFile=rows_per_file)
-        )
+    def _stage(self, rows: DataFrame, file_format: str, rows_per_file: int = 0) -> None:
+        path = self._folder.path_of(self._staged)
+        rows.write.save(path, file_format, partitionBy="delivery", maxRecordsPerFile=rows_per_file)
+
+    def _stage_bodies(self, files: DataFrame) -> None:
+        mounted, staged = self._folder.mounted_path(), self._staged
+        if mounted is None:
+            self._stage(files.select("body", "delivery"), "text", rows_per_file=1)
+            return
+
+        # On a mounted disk Hadoop starts two processes per file, so the tasks write these directly.
+        # A repeated task writes the same files again.
+        def write(rows: Iterator[Row]) -> None:
+            for delivery, name, body in rows:
+                path = Path(mounted, staged, f"delivery={delivery}", f"{name}.json")
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes(body.encode())
+
+        files.select("delivery", F.sha1("file_name"), "body").foreachPartition(write)
 
     def __iter__(self) -> Replay:
         return self

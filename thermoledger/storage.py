@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._filter_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._arrays = getattr(spark._jvm, "java.util.Arrays")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self.path).getFileSystem(hadoop_settings)
         self._made: set[str] = set()
@@ -24,6 +28,11 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(self.path_of(name))
 
+    def mounted_path(self) -> str | None:
+        """The folder's path for ordinary file access, or None if it is on a remote file system."""
+        location = self._fs.makeQualified(self._entry("")).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
@@ -33,6 +42,14 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._entry(""))]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, found without fetching the others."""
+        if not self.has(""):
+            return None
+        found = self._fs.listStatus(self._entry(""), self._filter_class(pattern))
+        self._arrays.sort(found)
+        return found[-1].getPath().getName() if found else None
+
     def size_of(self, name: str) -> int:
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
@@ -103,13 +120,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, checkpoint_root(spark)).new_temporary(purpose)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared Parquet table and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, lets each consumer prune
     columns, and gives the optimizer the true size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a block, so that a stream can use it for every batch."""
+    root = Folder(rows.sparkSession, checkpoint_root(rows.sparkSession))
+    name = root.new_name(purpose)
+    try:
+        yield _written(rows, root.path_of(name))
+    finally:
+        root.discard(name)
