@@ -62,6 +62,14 @@ def test_late_tied_and_repeated_readings(spark, store):
     assert (links(), store.read().count()) == (final, 7)
 
 
+def test_a_small_batch_into_a_larger_history_mends_only_the_cities_it_touches(spark, store):
+    stored = bf.added_rows([], [at(city, hour, 1) for city in "abc" for hour in range(0, 100, 10)])
+    batch = [at("a", 35, 2), stored[-1]["raw_xml"], "junk"]
+    store.load(history(spark, stored))
+    store.merge(messages(spark, batch))
+    assert_same_rows(store.read(), bf.merged(stored, batch))
+
+
 def test_extreme_values_survive_the_round_trip(spark, store):
     rows = bf.merged([], [celsius("Ünï 城 😀", f"{year}-10-10T00:00:00", 0.1) for year in ("0001", 1582, 9999)])
     rows += bf.merged([], ["", "\0", "é" * 100_000])

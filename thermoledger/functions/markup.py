@@ -31,6 +31,7 @@ _TEXT_FIELDS = ("cities", "times", "numbers")
 _FIELDS = (*_TEXT_FIELDS, "units")
 _FIELD_OF_ELEMENT = {"city": "cities", "measured_at_ts": "times", "value": "numbers"}
 _ARROW_FIELDS = pa.struct([(name, pa.list_(pa.string())) for name in _FIELDS])
+_ARROW_PATHS = pa.map_(pa.string(), pa.int64())
 _SPARK_FIELDS = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in _FIELDS])
 
 # A plain payload is tags with literal text between them: no comment, CDATA, DOCTYPE, processing
@@ -114,15 +115,19 @@ def _split_markup(payloads: pa.Array) -> tuple[pa.DictionaryArray, pa.ListArray]
     return layouts.dictionary_encode(), texts
 
 
+def _numbered(layout: str) -> str:
+    """A document with the layout's tags, in which each text is a plus sign and its own position."""
+    *tags, last_tag = re.findall("<[^>]*>", layout)
+    return "".join(tag if tag.startswith("<?") else f"{tag}+{n}" for n, tag in enumerate(tags)) + last_tag
+
+
 def _positions_in(layout: str) -> dict[str, list[str]] | None:
-    """Parse a layout with the number of each text in its place, to learn where the fields are.
+    """Which of a layout's texts hold the fields.
 
     None means that the layout's payloads must be parsed one by one: it is malformed, a field
     spans several texts, or a unit was masked.
     """
-    *tags, last_tag = re.findall("<[^>]*>", layout)
-    numbered = (tag if tag.startswith("<?") else f"{tag}+{n}" for n, tag in enumerate(tags))
-    fields = _fields_of("".join(numbered) + last_tag)
+    fields = _fields_of(_numbered(layout))
     if fields is None or _SERIAL_MASK in fields["units"]:
         return None
     if any(text.count("+") != 1 for name in _TEXT_FIELDS for text in fields[name]):
@@ -130,9 +135,8 @@ def _positions_in(layout: str) -> dict[str, list[str]] | None:
     return fields | {name: [text[1:] for text in fields[name]] for name in _TEXT_FIELDS}
 
 
-def _fields_by_layout(payloads: pa.Array) -> pa.StructArray:
+def _fields_by_layout(layouts: pa.DictionaryArray, texts: pa.ListArray) -> pa.StructArray:
     """The fields of plain payloads, or null where the layout does not settle them."""
-    layouts, texts = _split_markup(payloads)
     learned = [_positions_in(layout) for layout in layouts.dictionary.to_pylist()]
     positions = pa.array(learned, _ARROW_FIELDS).take(layouts.indices)
 
@@ -147,6 +151,19 @@ def _fields_by_layout(payloads: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, names=_FIELDS, mask=positions.is_null())
 
 
+def _read_batch(payloads: pa.Array, by_layout: Callable, one_by_one: Callable, kind: pa.DataType) -> pa.Array:
+    """Read the plain payloads by their layouts and all that this leaves open one by one."""
+    rows = np.flatnonzero(pc.match_substring_regex(payloads, _PLAIN).fill_null(False))
+    settled = by_layout(*_split_markup(payloads.take(rows))) if len(rows) else pa.array([], kind)
+    source = np.full(len(payloads), -1)
+    source[rows] = np.where(settled.is_valid(), np.arange(len(rows)), -1)
+
+    others = np.flatnonzero(source < 0)
+    parsed = pa.array([one_by_one(text) for text in payloads.take(others).to_pylist()], kind)
+    source[others] = len(rows) + np.arange(len(others))
+    return pa.concat_arrays([settled, parsed]).take(source)
+
+
 @F.arrow_udf(_SPARK_FIELDS)
 def xml_fields(payloads: pa.Array) -> pa.Array:
     """The texts of a payload's ``cities``, ``times`` and ``numbers``, and the numbers' ``units``.
@@ -154,15 +171,7 @@ def xml_fields(payloads: pa.Array) -> pa.Array:
     Elements match by their exact name at any depth; a ``value`` counts only inside a
     ``temperature``. The result is null unless the text is well-formed XML without a DOCTYPE.
     """
-    rows = np.flatnonzero(pc.match_substring_regex(payloads, _PLAIN).fill_null(False))
-    settled = _fields_by_layout(payloads.take(rows)) if len(rows) else pa.array([], _ARROW_FIELDS)
-    source = np.full(len(payloads), -1)
-    source[rows] = np.where(settled.is_valid(), np.arange(len(rows)), -1)
-
-    others = np.flatnonzero(source < 0)
-    parsed = [_fields_of(text) for text in payloads.take(others).to_pylist()]
-    source[others] = len(rows) + np.arange(len(others))
-    return pa.concat_arrays([settled, pa.array(parsed, _ARROW_FIELDS)]).take(source)
+    return _read_batch(payloads, _fields_by_layout, _fields_of, _ARROW_FIELDS)
 
 
 def _paths_of(text: str | None) -> dict[str, int] | None:
@@ -176,8 +185,12 @@ def _paths_of(text: str | None) -> dict[str, int] | None:
     return paths if _walk(text, start, lambda _: open_paths.pop()) else None
 
 
+def _paths_by_layout(layouts: pa.DictionaryArray, _: pa.ListArray) -> pa.MapArray:
+    learned = [_paths_of(_numbered(layout)) for layout in layouts.dictionary.to_pylist()]
+    return pa.array(learned, _ARROW_PATHS).take(layouts.indices)
+
+
 @F.arrow_udf(T.MapType(T.StringType(), T.LongType()))
 def xml_paths(payloads: pa.Array) -> pa.Array:
     """How often each element path occurs in a payload, or null if it is not well formed."""
-    counts = [_paths_of(text) for text in payloads.to_pylist()]
-    return pa.array(counts, pa.map_(pa.string(), pa.int64()))
+    return _read_batch(payloads, _paths_by_layout, _paths_of, _ARROW_PATHS)

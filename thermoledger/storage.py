@@ -16,8 +16,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._filter_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
-        self._arrays = getattr(spark._jvm, "java.util.Arrays")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self.path).getFileSystem(hadoop_settings)
         self._made: set[str] = set()
@@ -44,10 +42,7 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, found without fetching the others."""
-        if not self.has(""):
-            return None
-        found = self._fs.listStatus(self._entry(""), self._filter_class(pattern))
-        self._arrays.sort(found)
+        found = self._fs.globStatus(self._entry(pattern))
         return found[-1].getPath().getName() if found else None
 
     def size_of(self, name: str) -> int:
