@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
 
@@ -270,6 +270,18 @@ class Expected:
                 "late_rows": sum(row["timestamp"] < head for row in rows if head),
             }
 
+    def history_close_previous(self):
+        stored = grouped((row for row in self.history if row["active_from"]), "city")
+        followers = defaultdict(list)
+        for new in (row for row in self.history_new_rows() if row["city"]):
+            earlier = [time for time in column(stored[new["city"],], "active_from") if time < new["timestamp"]]
+            if earlier:
+                followers[new["city"], max(earlier)].append(new["timestamp"])
+        for row in self.history:
+            if times := followers.get((row["city"], row["active_from"])):
+                closing = {"old_active_to": row["active_to"], "active_to": min(times), "followers": len(times)}
+                yield pick(row, "id", "city", "active_from") | closing
+
     def history_merge_changes(self):
         for row in self.history_merge():
             old = self._stored.get(row["id"], {})

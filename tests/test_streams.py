@@ -143,6 +143,16 @@ def test_the_start_position_only_matters_the_first_time(world, start, offsets):
     assert [row["msg_offset"] for row in world.drained(world.messages(topic))] == [2]
 
 
+def test_source_options_can_bound_the_size_of_a_batch(world):
+    environment = {"TOPIC_OPTIONS": '{"maxFilesPerTrigger": "1"}'}
+    messages = world.messages(world.settings().with_environment(environment).topic)
+    world.publish("a")
+    world.publish("b")
+    sizes = []
+    run_through(writer(messages, "sizes", world.state).foreachBatch(lambda b, _: sizes.append(b.count())).start())
+    assert sizes == [1, 1]
+
+
 def test_kafka_is_the_default_source_and_its_records_become_messages(spark):
     assert kafka_options(Topic()) == {
         "kafka.bootstrap.servers": "localhost:9092",

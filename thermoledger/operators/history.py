@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from thermoledger.functions.names import place_name
 from thermoledger.functions.times import instant
 from thermoledger.operators.readings import READING_COLUMNS, decode, parse
-from thermoledger.operators.timeline import as_of_join, greatest_per_key, with_neighbours
+from thermoledger.operators.timeline import as_of_join, greatest_per_key, join_back, with_neighbours
 
 HISTORY_SCHEMA = (
     "id STRING, raw_xml STRING, city STRING, timestamp TIMESTAMP_LTZ, celsius DOUBLE, "
@@ -47,13 +47,18 @@ def with_open_interval(readings: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(payloads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Unlinked history rows for the distinct payloads whose id is not in ``stored``.
+def stored_ids(history: DataFrame) -> DataFrame:
+    """A history's ids. The hint stops Spark, which underestimates their size, from broadcasting them."""
+    return history.select("id").hint("merge")
+
+
+def new_rows(payloads: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """Unlinked history rows for the distinct payloads whose id is not known.
 
     Known payloads are dropped first, so they are never parsed again.
     """
-    if stored is not None:
-        payloads = payloads.join(stored.select("id"), "id", "left_anti")
+    if known_ids is not None:
+        payloads = payloads.join(known_ids, "id", "left_anti")
     return with_open_interval(parse(payloads)).select(*HISTORY_COLUMNS)
 
 
@@ -67,15 +72,11 @@ def relink(rows: DataFrame) -> DataFrame:
     rows = rows.where(ON_TIMELINE)
     moment = ["city", "active_from"]
     moments = greatest_per_key(rows, moment, ["celsius", "fahrenheit", "id"]).select(*moment, "id")
-    links = with_neighbours(moments, ["city"], "active_from", active_to=("active_from", 1)).select(
-        *moment, "active_to", F.when(F.col("active_to").isNull(), F.col("id")).alias("current_id")
-    )
-    return (
-        rows.withColumnsRenamed({"active_to": "old_active_to", "active_flag": "old_active_flag"})
-        .join(links, moment, "left")
-        .withColumn("active_flag", F.col("id").eqNullSafe(F.col("current_id")))
-        .drop("current_id")
-    )
+    ends = with_neighbours(moments, ["city"], "active_from", active_to=("active_from", 1))
+    links = ends.selectExpr(*moment, "active_to", "IF(active_to IS NULL, id, NULL) AS current_id")
+    stored = rows.withColumnsRenamed({"active_to": "old_active_to", "active_flag": "old_active_flag"})
+    linked = join_back(stored, links, moment)
+    return linked.withColumn("active_flag", F.expr("id <=> current_id")).drop("current_id")
 
 
 def link_new_history(rows: DataFrame) -> DataFrame:
@@ -85,12 +86,8 @@ def link_new_history(rows: DataFrame) -> DataFrame:
 
 
 def touched_cities(added: DataFrame) -> DataFrame:
-    """The cities that new rows name, with their ``new_rows`` and their ``earliest_new`` time."""
-    return (
-        added.where("city IS NOT NULL")
-        .groupBy("city")
-        .agg(F.count("*").alias("new_rows"), F.min("timestamp").alias("earliest_new"))
-    )
+    """The cities that new rows name, each with its ``earliest_new`` time."""
+    return added.where("city IS NOT NULL").groupBy("city").agg(F.min("timestamp").alias("earliest_new"))
 
 
 def within_reach(history: DataFrame, added: DataFrame, sound: bool = False) -> DataFrame:
@@ -100,11 +97,9 @@ def within_reach(history: DataFrame, added: DataFrame, sound: bool = False) -> D
     that ended before the city's earliest new reading are left out, so that a merge costs what the
     batch reaches and not what the city has ever sent.
     """
-    touched = touched_cities(added).select(F.col("city").alias("touched"), "earliest_new")
-    condition = F.col("city") == F.col("touched")
-    if sound:
-        condition &= F.col("active_to").isNull() | (F.col("active_to") > F.col("earliest_new"))
-    return history.join(touched, condition, "left_semi")
+    touched = touched_cities(added).withColumnRenamed("city", "touched")
+    still_valid = "active_to IS NULL OR active_to > earliest_new" if sound else "true"
+    return history.join(touched, F.expr(f"city = touched AND ({still_valid})"), "left_semi")
 
 
 def merge_changes(reached: DataFrame, added: DataFrame) -> DataFrame:
@@ -143,6 +138,24 @@ def batch_reach(history: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def closed_predecessors(history: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored rows that a new reading directly follows, and the time at which it ends them.
+
+    ``followers`` counts the new readings from there up to the city's next stored time.
+    """
+    stored = history.where(ON_TIMELINE)
+    new = added.where("city IS NOT NULL").selectExpr(
+        "city", "timestamp", "timestamp_micros(unix_micros(timestamp) - 1) AS just_before"
+    )
+    closings = (
+        as_of_join(new, stored, "city", "just_before", ["active_from"])
+        .groupBy("city", "active_from")
+        .agg(F.min("timestamp").alias("active_to"), F.count("*").alias("followers"))
+    )
+    rows = stored.selectExpr("id", "city", "active_from", "active_to AS old_active_to")
+    return rows.join(closings, ["city", "active_from"]).select(*rows.columns, "active_to", "followers")
+
+
 def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The rows whose stored interval holds the moment."""
     at = instant(moment)

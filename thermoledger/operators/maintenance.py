@@ -14,7 +14,7 @@ from thermoledger.operators.history import (
     with_open_interval,
 )
 from thermoledger.operators.readings import READING_COLUMNS, parse
-from thermoledger.operators.timeline import with_neighbours
+from thermoledger.operators.timeline import join_back, with_neighbours
 from thermoledger.storage import materialize
 
 # Temperatures closer than this count as the same when stored rows are parsed again.
@@ -33,7 +33,7 @@ def audit(history: DataFrame) -> DataFrame:
     )
     end, successor, flag = F.col("active_to"), F.col("successor"), F.col("active_flag")
     return (
-        rows.join(successors, moment, "left")
+        join_back(rows, successors, moment)
         .groupBy("city")
         .agg(
             F.count("*").alias("versions"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoledger.functions.markup import xml_paths
 from thermoledger.functions.times import utc_day, whole_seconds_between
-from thermoledger.operators.history import distinct_payloads
+from thermoledger.operators.history import distinct_payloads, stored_ids
 from thermoledger.operators.live import is_recent
 from thermoledger.operators.readings import (
     READING_COLUMNS,
@@ -95,7 +95,7 @@ def repeats(messages: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     return (
-        deliveries.join(history.selectExpr("id", "true AS already_stored"), "id", "left")
+        deliveries.join(stored_ids(history).withColumn("already_stored", F.lit(True)), "id", "left")
         .fillna({"already_stored": False})
         .where("deliveries > 1 OR already_stored")
     )

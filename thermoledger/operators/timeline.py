@@ -25,6 +25,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return greatest.select(*keys, "_greatest.*")
 
 
+def join_back(rows: DataFrame, results: DataFrame, on: list[str]) -> DataFrame:
+    """Left-join rows to results that were computed once per distinct value of ``on``.
+
+    The results grow with the rows, so they are never broadcast. Adaptive execution splits the
+    partition of a value that very many rows share, such as the time of a stuck clock.
+    """
+    return rows.join(results.hint("merge"), on, "left")
+
+
 def with_neighbours(
     points: DataFrame, keys: Sequence[str], time: str, **neighbours: tuple[str, int]
 ) -> DataFrame:
@@ -61,32 +70,35 @@ def with_neighbours(
     )
 
 
-def with_running_max(
-    rows: DataFrame, key: str, order: str, slice_of: Column, value: str, name: str
-) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows up to and including each row.
-
-    ``order`` must be unique within a key, and ``slice_of`` must never decrease along it. The rows
-    are read twice.
-    """
-    sliced = rows.withColumn("_slice", slice_of)
+def _running_max(sliced: DataFrame, values: DataFrame, key: str, order: str, value: str, name: str):
+    """A running maximum within each ``_slice``, raised to what earlier slices of ``values`` hold."""
     in_slice = Window.partitionBy(key, "_slice").orderBy(order)
-    earlier_slices = (
-        Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(key, "_slice")
+        values.groupBy(key, "_slice")
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier_slices))
     )
     return (
         sliced.withColumn(name, F.max(value).over(in_slice))
-        .join(carried, [key, "_slice"], "left")
+        .join(carried.hint("merge"), [key, "_slice"], "left")
         .withColumn(name, F.greatest(name, "_carried"))
         .drop("_slice", "_carried")
     )
 
 
+def with_running_max(
+    rows: DataFrame, key: str, order: str, slice_of: Column, value: str, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's rows up to and including each row.
+
+    ``order`` must be unique within a key, and ``slice_of`` must never decrease along it. The rows
+    are read twice.
+    """
+    sliced = rows.withColumn("_slice", slice_of)
+    return _running_max(sliced, sliced, key, order, value, name)
+
+
 def as_of_join(
     probes: DataFrame, facts: DataFrame, key: str, at: str, order: Sequence[str]
 ) -> DataFrame:
@@ -99,15 +111,11 @@ def as_of_join(
     time = order[0]
     asked = probes.select(key, at, F.lit(True).alias("_asked"))
     known = facts.select(key, F.col(time).alias(at), F.struct(*order).alias("_fact"))
-    moments = (
+    events = (
         asked.unionByName(known, allowMissingColumns=True)
-        .where(F.col(key).isNotNull() & F.col(at).isNotNull())
-        .groupBy(key, at)
-        .agg(F.max("_asked").alias("_asked"), F.max("_fact").alias("_fact"))
-    )
-    answers = (
-        with_running_max(moments, key, at, period_number(at, DAY), "_fact", "_answer")
-        .where("_asked")
-        .select(key, at, "_answer.*")
+        .dropna(subset=[key, at])
+        .withColumn("_slice", period_number(at, DAY))
     )
-    return probes.join(answers, [key, at], "left")
+    moments = events.groupBy(key, "_slice", at).agg(*(F.max(c).alias(c) for c in ("_asked", "_fact")))
+    answers = _running_max(moments, events, key, at, "_fact", "_answer").where("_asked")
+    return join_back(probes, answers.select(key, at, "_answer.*"), [key, at])

@@ -17,6 +17,7 @@ def open_session(local: bool = False) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local:
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -16,13 +17,15 @@ class Topic:
 
     ``source`` is ``kafka``, with the brokers in ``address``, or ``folder``, with Parquet files of
     messages appearing under ``<address>/<name>``. ``start`` is ``latest`` or ``earliest`` and only
-    matters the first time; later runs resume from their saved progress.
+    matters the first time; later runs resume from their saved progress. ``options`` go to Spark's
+    source as they are, for example ``maxOffsetsPerTrigger`` or Kafka's security settings.
     """
 
     source: str = "kafka"
     address: str = "localhost:9092"
     name: str = "temperatures"
     start: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,8 @@ class Settings:
         )
         if topic.get("source", self.topic.source) == "folder":
             topic["address"] = environment.get("TOPIC_FOLDER", self.topic.address)
+        if "TOPIC_OPTIONS" in environment:
+            topic["options"] = json.loads(environment["TOPIC_OPTIONS"])
         database = given(url="POSTGRESQL_URL", user="POSTGRESQL_USER", password="POSTGRESQL_PWD")
         own = given(
             state_folder="STATE_FOLDER",

@@ -15,6 +15,7 @@ from thermoledger.operators.history import (
     link_new_history,
     merge_changes,
     new_rows,
+    stored_ids,
     within_reach,
 )
 from thermoledger.operators.readings import decode
@@ -108,7 +109,7 @@ class HistoryTable(VersionedTable):
         """The stored ids to check a batch against. A small batch never shuffles a large table."""
         ids = self._scan(list(version.segments)).select("id")
         if sum(version.segments.values()) < self._large_bytes or messages.count() > _SMALL_BATCH:
-            return ids
+            return stored_ids(ids)
         return F.broadcast(ids.join(F.broadcast(decode(messages).select("id")), "id", "left_semi"))
 
     def _reached(self, version: Version, added: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def kafka_options(topic: Topic) -> dict[str, str]:
         "kafka.bootstrap.servers": topic.address,
         "subscribe": topic.name,
         "startingOffsets": topic.start,
+        **topic.options,
     }
 
 
@@ -44,9 +45,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """A stream of the rows of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)
 
 
 def _subscribe_to_folder(spark: SparkSession, topic: Topic, progress: Folder) -> DataFrame:
@@ -61,5 +62,5 @@ def _subscribe_to_folder(spark: SparkSession, topic: Topic, progress: Folder) ->
         progress.publish_text(_START_FILE, json.dumps({"after_offset": last_skipped}))
 
     last_skipped = json.loads(progress.read_text(_START_FILE))["after_offset"]
-    messages = watch_parquet(spark, folder, MESSAGE_SCHEMA)
+    messages = watch_parquet(spark, folder, MESSAGE_SCHEMA, **topic.options)
     return messages if last_skipped is None else messages.where(F.col("msg_offset") > last_skipped)
