@@ -30,6 +30,15 @@ def test_a_job_writes_its_whole_result_and_never_overwrites(spark, tables, tmp_p
         cli.main(command)
 
 
+def test_job_parameters_are_read_by_their_type(spark, tables, tmp_path):
+    command = ["run", "time_weighted_daily_mean", tables, "--output", str(tmp_path / "out")]
+    for wrong in ("first_day=soon", "no_such_thing=1"):
+        with pytest.raises(SystemExit, match=wrong.partition("=")[0]):
+            cli.main([*command, "--set", wrong])
+    cli.main([*command, "--set", "first_day=2024-01-03", "--set", "last_day=2024-01-04"])
+    assert {str(row.day) for row in spark.read.parquet(command[-1]).collect()} == {"2024-01-03", "2024-01-04"}
+
+
 def test_a_history_table_is_maintained_in_place(spark, tables, tmp_path):
     table, report = str(tmp_path / "history"), str(tmp_path / "audit")
     with pytest.raises(SystemExit, match="no history table"):

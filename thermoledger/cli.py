@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -53,8 +54,28 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
+    """Read ``name=value`` texts as the type of each parameter's default."""
+    _, _, *optional = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {list(defaults)}")
+        kind = str if defaults[name] is None else type(defaults[name])
+        try:
+            values[name] = getattr(kind, "fromisoformat", kind)(text)
+        except ValueError as error:
+            raise SystemExit(f"cannot read {name}: {error}") from None
+    if "database" in values:
+        values["database"] = replace(Settings().with_environment().database, url=values["database"])
+    return values
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
-    _emit(jobs()[arguments.job](open_session(arguments.local), arguments.archive), arguments.output)
+    job = jobs()[arguments.job]
+    parameters = _job_parameters(job, arguments.set)
+    _emit(job(open_session(arguments.local), arguments.archive, **parameters), arguments.output)
 
 
 def _maintain_history(arguments: argparse.Namespace) -> None:
@@ -85,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job over an archive", parents=[reporting])
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("archive", help="folder with the archived tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     run.set_defaults(action=_run_job)
 
     history = commands.add_parser("history", help="work on a history table in place")
