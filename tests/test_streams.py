@@ -123,6 +123,17 @@ def test_the_live_view_keeps_the_latest_recent_reading(spark, world, capsys):
     assert capsys.readouterr().out.count(long_name.capitalize()) == 2
 
 
+@pytest.mark.parametrize(("expire", "cities"), [(False, ["Active", "Silent"]), (True, ["Active"])])
+def test_a_silent_city_stays_in_the_live_view_unless_it_expires(spark, world, expire, cities):
+    population = PopulationTable(spark, f"{world.state}/population")
+    messages = world.messages()
+    for city, now in [("silent", "2024-01-10T00:00:00"), ("active", "2024-01-20T00:00:00")]:
+        world.publish(celsius(city, now, 1))
+        view = LiveView(world.state, population, utc(now), expire=expire)
+        run_through(view.start(messages))
+    assert sorted(row.city for row in view.table.read().collect()) == cities
+
+
 def test_without_as_of_the_live_view_follows_the_clock(spark, world):
     view = LiveView(world.state, PopulationTable(spark, f"{world.state}/population"))
     messages = world.messages()
@@ -270,6 +281,7 @@ def test_the_environment_overrides_settings():
         "POSTGRESQL_URL": "jdbc:postgresql://db.example/weather",
         "POSTGRESQL_PWD": "made-up",
         "GEO_DATA_LOCATION": "/dropped",
+        "AS_OF": "2024-01-30T15:00:00Z",
     }
     settings = Settings(state_folder="/state").with_environment(environment)
     assert settings == Settings(
@@ -277,6 +289,7 @@ def test_the_environment_overrides_settings():
         Topic(address="broker.example:9092", start="earliest"),
         "/dropped",
         Database("jdbc:postgresql://db.example/weather", password="made-up"),
+        as_of=AS_OF,
     )
     assert "made-up" not in repr(settings)
     from_folder = Settings().with_environment(environment | {"TOPIC_SOURCE": "folder", "TOPIC_FOLDER": "/in"})

@@ -34,9 +34,15 @@ def with_date_text(readings: DataFrame) -> DataFrame:
     return readings.withColumn("timestamp", utc_day("timestamp").cast("string"))
 
 
-def current_temperatures(readings: DataFrame, now: Column, days: int = RECENT_DAYS) -> DataFrame:
-    """Each city's latest recent reading, as the view shows it."""
-    return with_date_text(latest_per_city(readings.where(is_recent(now, days))))
+def current_temperatures(
+    readings: DataFrame, now: Column, days: int = RECENT_DAYS, expire: bool = False
+) -> DataFrame:
+    """Each city's latest recent reading, as the view shows it.
+
+    On a stream a reading only has to be recent when it arrives, unless ``expire`` is set.
+    """
+    latest = latest_per_city(readings.where(is_recent(now, days)))
+    return with_date_text(latest.where(is_recent(now, days)) if expire else latest)
 
 
 def with_population(readings: DataFrame, population: DataFrame) -> DataFrame:
@@ -95,17 +101,18 @@ def shown_each_day(parsed_messages: DataFrame) -> DataFrame:
         *READING_RANK,
     )
     daily = materialize(greatest_per_key(arrivals, ["city", "since"], READING_RANK), "daily-latest")
-    days = daily.agg(F.collect_set("since")).scalar()
+    days = daily.agg(F.sort_array(F.collect_set("since"))).scalar()
 
     by_day = Window.partitionBy("city").orderBy("since")
-    since, until = F.col("since"), F.col("until")
-    days_shown = F.filter("days", lambda day: (day >= since) & (until.isNull() | (day < until)))
+    first = F.array_position("days", F.col("since"))
+    end = F.coalesce(F.array_position("days", F.col("until")), F.size("days") + 1)
+    days_shown = F.slice("days", first.cast("int"), (end - first).cast("int"))
     return (
         daily.where("city IS NOT NULL")
         .select(
             "city",
-            since,
-            F.lead(since).over(by_day).alias("until"),
+            "since",
+            F.lead("since").over(by_day).alias("until"),
             F.max(F.struct(*READING_RANK)).over(by_day).alias("shown"),
         )
         .withColumn("days", days)

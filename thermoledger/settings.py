@@ -76,6 +76,8 @@ class Settings:
             population_folder="GEO_DATA_LOCATION",
             history_interval="HISTORY_INTERVAL",
         )
+        if "AS_OF" in environment:
+            own["as_of"] = datetime.fromisoformat(environment["AS_OF"])
         return replace(
             self,
             topic=replace(self.topic, **topic),

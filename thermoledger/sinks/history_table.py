@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,29 +31,40 @@ _SMALL_BATCH = 1_000_000
 _EDIT_COLUMNS = ("version", "change", *VALUE_COLUMNS)
 
 
-def _latest_edits(log: DataFrame) -> DataFrame:
-    return greatest_per_key(log.where("change != 'insert'"), ["id"], _EDIT_COLUMNS)
+def _latest(edits: DataFrame) -> DataFrame:
+    return greatest_per_key(edits, ["id"], _EDIT_COLUMNS)
 
 
-def _apply_edits(log: DataFrame, how: str) -> DataFrame:
-    """Overlay inserts with their latest edit. A full join also keeps edits to rows stored elsewhere."""
-    edits = _latest_edits(log).select("id", F.struct(*_EDIT_COLUMNS).alias("edit"))
-    is_live_row = F.col("raw_xml").isNotNull() & (F.col("change") != "delete")
+def _overlay(inserts: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+    """Apply to each insert its latest edit. A full join also keeps edits to rows stored elsewhere."""
+    latest = _latest(edits).select("id", F.struct(*_EDIT_COLUMNS).alias("edit"))
     return (
-        log.where("change = 'insert'")
-        .join(edits, "id", how)
+        inserts.join(latest, "id", how)
         .select("id", "raw_xml", F.coalesce("edit", F.struct(*_EDIT_COLUMNS)).alias("row"))
         .select("id", "raw_xml", "row.*")
-        .withColumn("change", F.when(is_live_row, "insert").otherwise(F.col("change")))
+        .withColumn("change", F.expr("IF(raw_xml IS NULL OR change = 'delete', change, 'insert')"))
     )
 
 
+def _ids_in_batch(ids: DataFrame, small_batch: DataFrame) -> DataFrame:
+    """The stored ids that a small batch repeats, found without shuffling the table."""
+    return F.broadcast(ids.join(F.broadcast(decode(small_batch).select("id")), "id", "left_semi"))
+
+
+def _reached(inserts: DataFrame, edits: DataFrame, added: DataFrame, sound: bool) -> DataFrame:
+    """The current rows within a batch's reach. Only those in reach are matched to the edits."""
+    unedited = within_reach(inserts, added, sound).join(edits.select("id"), "id", "left_anti")
+    edited = within_reach(_latest(edits).where("change != 'delete'"), added, sound)
+    return unedited.drop("raw_xml").unionByName(edited)
+
+
 class HistoryTable(VersionedTable):
     """A history in which every operation is one atomic commit of just the rows that change.
 
     A payload is written once, as an ``insert``. Later changes to its row are small edits without
     ``raw_xml``, which reading overlays and compaction folds in. The note ``sound`` records that all
-    intervals and flags are known to be right, which lets merges skip the past.
+    intervals and flags are known to be right, which lets merges skip the past. A table of
+    ``large_bytes`` or more is never shuffled to check a small batch for repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, large_bytes: int = 1 << 30, **options):
@@ -59,9 +72,7 @@ class HistoryTable(VersionedTable):
         self._large_bytes = large_bytes
 
     def read(self, version: Version | None = None) -> DataFrame:
-        segments = list((version or self.current()).segments)
-        log = self._scan(segments)
-        rows = _apply_edits(log, "left") if len(segments) > 1 else log
+        rows = _overlay(*self._inserts_and_edits((version or self.current()).segments), "left")
         return rows.where("change != 'delete'").select(*HISTORY_COLUMNS)
 
     def load(self, history: DataFrame, sound: bool = False) -> None:
@@ -83,9 +94,17 @@ class HistoryTable(VersionedTable):
         if not base.segments:
             self.backfill(messages)
             return
-        with staged(new_rows(distinct_payloads(messages), self._ids(base, messages)), "new-rows") as added:
+        inserts, edits = self._inserts_and_edits(base.segments)
+        known = inserts.select("id").union(edits.where("change = 'delete'").select("id"))
+        if sum(base.segments.values()) >= self._large_bytes and messages.count() <= _SMALL_BATCH:
+            known = _ids_in_batch(known, messages)
+        else:
+            known = stored_ids(known)
+
+        with staged(new_rows(distinct_payloads(messages), known), "new-rows") as added:
             if not added.isEmpty():
-                self._apply(merge_changes(self._reached(base, added), added), base)
+                reached = _reached(inserts, edits, added, base.notes["sound"])
+                self._apply(merge_changes(reached, added), base)
 
     def repair(self) -> DataFrame:
         """Put every city's intervals and flag right, and return what changed."""
@@ -105,26 +124,20 @@ class HistoryTable(VersionedTable):
         base = self.current()
         return self._apply(maintenance.retractions(self.read(base), low, high), base)
 
-    def _ids(self, version: Version, messages: DataFrame) -> DataFrame:
-        """The stored ids to check a batch against. A small batch never shuffles a large table."""
-        ids = self._scan(list(version.segments)).select("id")
-        if sum(version.segments.values()) < self._large_bytes or messages.count() > _SMALL_BATCH:
-            return stored_ids(ids)
-        return F.broadcast(ids.join(F.broadcast(decode(messages).select("id")), "id", "left_semi"))
-
-    def _reached(self, version: Version, added: DataFrame) -> DataFrame:
-        """The current rows within a batch's reach. Only those in reach are matched to the edits."""
-        log, sound = self._scan(list(version.segments)), version.notes["sound"]
-        as_inserted = within_reach(log.where("change = 'insert'"), added, sound)
-        if len(version.segments) == 1:
-            return as_inserted
-        unedited = as_inserted.join(log.where("change != 'insert'").select("id"), "id", "left_anti")
-        edited = within_reach(_latest_edits(log).where("change != 'delete'"), added, sound)
-        return unedited.select(*edited.columns).unionByName(edited)
-
     def _apply(self, changes: DataFrame, base: Version, **notes) -> DataFrame:
         stamped = changes.withColumn("version", F.lit(base.number + 1).cast("bigint"))
         return self.append(stamped, base, **notes).drop("version")
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return _apply_edits(rows, "full")
+    def _save(self, rows: DataFrame, path: str) -> None:
+        # With edits in a folder of their own, Spark sees when they are few and then overlays them
+        # without shuffling the payloads.
+        rows.withColumn("is_edit", F.expr("change != 'insert'")).write.parquet(path, partitionBy="is_edit")
+
+    def _inserts_and_edits(self, segments: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        def scan(part: str) -> DataFrame:
+            return self._scan(list(filter(self._folder.has, (f"{name}/{part}" for name in segments))))
+
+        return scan("is_edit=false"), scan("is_edit=true")
+
+    def _combined(self, segments: Sequence[str]) -> DataFrame:
+        return _overlay(*self._inserts_and_edits(segments), "full")

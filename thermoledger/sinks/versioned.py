@@ -63,9 +63,7 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later commits do not change them."""
-        segments = list((version or self.current()).segments)
-        rows = self._scan(segments)
-        return self._combine(rows) if len(segments) > 1 else rows
+        return self._combined(list((version or self.current()).segments))
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
@@ -97,9 +95,12 @@ class VersionedTable:
         needed = {_manifest(version.number), *version.segments}
         return sorted(self._folder.path_of(name) for name in set(self._folder.names()) - needed)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """Resolve the rows of several segments. By default all of them count."""
-        return rows
+    def _combined(self, segments: Sequence[str]) -> DataFrame:
+        """What some consecutive segments amount to. By default all of their rows count."""
+        return self._scan(segments)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _scan(self, segments: Sequence[str]) -> DataFrame:
         paths = [self._folder.path_of(name) for name in segments]
@@ -109,7 +110,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, int]:
         name = self._folder.new_name("segment")
         try:
-            rows.write.parquet(self._folder.path_of(name))
+            self._save(rows, self._folder.path_of(name))
         except Exception:
             self._folder.discard(name)
             raise
@@ -139,14 +140,15 @@ class VersionedTable:
 
     def _fold(self, version: Version, tail: list[str]) -> None:
         kept = {name: size for name, size in version.segments.items() if name not in tail}
-        self._commit(version, kept | self._write(self._combine(self._scan(tail))), version.notes)
+        self._commit(version, kept | self._write(self._combined(tail)), version.notes)
 
 
 class RankedTable(VersionedTable):
     """A table that shows, for each key, the highest-ranking row ever appended.
 
     An append is therefore an upsert that costs only the rows it brings, and that may be repeated
-    or arrive out of order. ``keys`` and ``rank`` together are all of the table's columns.
+    or arrive out of order. It must bring at most one row per key. ``keys`` and ``rank`` together
+    are all of the table's columns.
     """
 
     def __init__(
@@ -162,5 +164,8 @@ class RankedTable(VersionedTable):
         self._keys = keys
         self._rank = rank
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, segments: Sequence[str]) -> DataFrame:
+        rows = self._scan(segments)
+        if len(segments) < 2:
+            return rows
         return greatest_per_key(rows, self._keys, self._rank).select(*rows.columns)

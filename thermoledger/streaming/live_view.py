@@ -27,8 +27,9 @@ class LiveView:
     """Keeps each city's latest recent reading, with its country and population, in ``table``.
 
     The stream's state is one reading per city, and recency is judged when a reading arrives, so a
-    city that falls silent stays. Each refresh joins that state to ``population_table`` as it then
-    stands, stores the result and hands it to ``show``. ``as_of`` stands in for the current time.
+    city that falls silent stays unless ``expire`` is set. Each refresh joins that state to
+    ``population_table`` as it then stands, stores the result and hands it to ``show``. ``as_of``
+    stands in for the current time.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class LiveView:
         population_table: VersionedTable,
         as_of: datetime | None = None,
         recent_days: int = RECENT_DAYS,
+        expire: bool = False,
         show: Callable[[DataFrame], None] = print_view,
     ):
         self.table = VersionedTable(population_table.spark, f"{folder}/table", live.VIEW_SCHEMA)
@@ -44,12 +46,13 @@ class LiveView:
         self._population = population_table
         self._as_of = as_of
         self._recent_days = recent_days
+        self._expire = expire
         self._show = show
         self._refreshing = threading.RLock()
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         temperatures = live.current_temperatures(
-            valid_readings(messages), instant(self._as_of), self._recent_days
+            valid_readings(messages), instant(self._as_of), self._recent_days, self._expire
         )
         return (
             writer(temperatures, "live_view", self._checkpoint, "complete")
