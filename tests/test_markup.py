@@ -108,7 +108,7 @@ _DOCUMENTS = st.builds(
 def _damaged(draw):
     text = draw(_DOCUMENTS)
     at = draw(st.integers(0, len(text)))
-    return text[:at] + draw(st.sampled_from(["", *"<>/\"'=&1 \x00￿"])) + text[at + draw(st.integers(0, 1)) :]
+    return text[:at] + draw(st.sampled_from(["", *"<>/\"'=&1 \x00\uffff"])) + text[at + draw(st.integers(0, 1)) :]
 
 
 @settings(max_examples=400, deadline=None, database=None)

@@ -108,9 +108,9 @@ def test_the_unit_tolerance_is_a_parameter(spark):
 
 
 def test_broken_bytes_are_replaced_before_the_id_is_taken(spark):
-    bodies = [None, b"", b"a\xb0b", b"a\xe2\x82b", "a�b".encode(), b"\xff\xfe"]
+    bodies = [None, b"", b"a\xb0b", b"a\xe2\x82b", "a\ufffdb".encode(), b"\xff\xfe"]
     rows = readings.decode(messages(spark, bodies)).orderBy("msg_offset").collect()
-    assert [row.raw_xml for row in rows] == ["", "", *["a�b"] * 3, "��"]
+    assert [row.raw_xml for row in rows] == ["", "", *["a\ufffdb"] * 3, "\ufffd\ufffd"]
     assert rows[0].id == rows[1].id == "d41d8cd98f00b204e9800998ecf8427e"
     assert rows[2].id == rows[3].id == rows[4].id
 
@@ -122,7 +122,7 @@ def test_place_names(spark):
         "STOKE-ON-TRENT": "Stoke-on-trent",
         "O'FALLON\tEAST": "O'fallon\teast",
         "ÅRHUS ВЕЛИКИЙ": "Århus Великий",
-        "A B": "A b",
+        "A\u00a0B": "A\u00a0b",
         "ßa ǆa": "SSa Ǆa",
         "   ": "",
         None: None,

@@ -66,6 +66,12 @@ def hot_topic(spark, tmp_path):
     return watch_parquet(spark, str(tmp_path / "topic"), MESSAGE_SCHEMA)
 
 
+def test_copies_of_a_payload_are_combined_before_any_shuffle(spark, plan_of):
+    plan = plan_of(jobs()["history_new_rows"](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    above_the_scan = plan[: plan.index("FileScan parquet [value")]
+    assert "partial_first" in above_the_scan.rpartition("Exchange")[2]
+
+
 def test_linking_splits_the_rows_of_a_stuck_clock(as_if_large, stuck_clock, plan_of):
     linked = history.relink(stuck_clock)
     assert sum(row.active_flag for row in linked.collect()) == 1

@@ -58,7 +58,9 @@ def new_rows(payloads: DataFrame, known_ids: DataFrame | None = None) -> DataFra
     Known payloads are dropped first, so they are never parsed again.
     """
     if known_ids is not None:
-        payloads = payloads.join(known_ids, "id", "left_anti")
+        # Spark would move an anti join below the de-duplication and shuffle every copy.
+        known = known_ids.withColumn("known", F.lit(True))
+        payloads = payloads.join(known, "id", "left").where("known IS NULL")
     return with_open_interval(parse(payloads)).select(*HISTORY_COLUMNS)
 
 
