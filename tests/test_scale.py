@@ -9,10 +9,11 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import celsius
+from tests.support import celsius, messages
 from thermoledger.functions import markup
 from thermoledger.operators import baselines, history
 from thermoledger.plans import jobs
+from thermoledger.sinks.history_table import HistoryTable
 from thermoledger.sources.archive import MESSAGE_SCHEMA
 from thermoledger.sources.topic import watch_parquet
 from thermoledger.streaming.exports import EnrichedReadings
@@ -72,6 +73,19 @@ def test_copies_of_a_payload_are_combined_before_any_shuffle(spark, plan_of):
     assert "partial_first" in above_the_scan.rpartition("Exchange")[2]
 
 
+def test_the_history_table_prunes_columns_and_pushes_filters(spark, tmp_path, capsys):
+    def plan() -> str:
+        table.read().where("city = 'A'").drop("raw_xml").explain("formatted")
+        return capsys.readouterr().out
+
+    table = HistoryTable(spark, tmp_path)
+    for hour in (1, 2):
+        table.merge(messages(spark, [celsius("a", f"2024-01-29T0{hour}:00:00", 1)]))
+    assert "raw_xml" not in plan() and "SortMergeJoin" not in plan()
+    table.compact()
+    assert "EqualTo(city,A)" in plan()
+
+
 def test_linking_splits_the_rows_of_a_stuck_clock(as_if_large, stuck_clock, plan_of):
     linked = history.relink(stuck_clock)
     assert sum(row.active_flag for row in linked.collect()) == 1

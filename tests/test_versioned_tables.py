@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import frame
+from thermoledger.sinks.population_table import PopulationTable
 from thermoledger.sinks.versioned import RankedTable, VersionedTable
+from thermoledger.sources.archive import UPDATE_SCHEMA
 from thermoledger.storage import Folder, checkpoint_root, materialize, staged
 
 
@@ -57,14 +60,15 @@ def test_small_segments_are_folded_without_rewriting_a_large_one(spark, tmp_path
 
 
 def test_only_superseded_files_of_the_same_run_are_removed(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not the table's")
     VersionedTable(spark, tmp_path, "id BIGINT").replace(numbers(spark, 0, 1))
     from_before = sorted(str(tmp_path / name) for name in Folder(spark, tmp_path).names())
+    (tmp_path / "notes.txt").write_text("not the table's")
 
     table = VersionedTable(spark, tmp_path, "id BIGINT", retention_seconds=0)
     for n in range(3):
         table.replace(numbers(spark, n, n + 1))
     assert table.leftovers() == from_before
+    assert (tmp_path / "notes.txt").exists()
     assert ids(VersionedTable(spark, tmp_path, "id BIGINT").read()) == [2]
 
 
@@ -88,6 +92,20 @@ def test_a_ranked_table_keeps_the_best_row_in_any_order(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, 2), (5, 1), (9, 0)]
 
 
+def test_a_population_upsert_never_goes_back_and_can_be_repeated(spark, tmp_path):
+    table = PopulationTable(spark, tmp_path)
+    table.upsert(frame(spark, [("a", None, 1.0, "2024-02"), ("b", "x", 1.0, "2024-02")], UPDATE_SCHEMA))
+    later = [("A", None, None, "2024-03"), ("B", "X", 9.0, "2024-01"), ("b", None, 2.0, None)]
+    changes = table.upsert(frame(spark, later, UPDATE_SCHEMA))
+    assert sorted(changes.select("city_p", "change").collect()) == [("A", "updated"), ("B", "inserted")]
+    assert table.upsert(frame(spark, later, UPDATE_SCHEMA)).count() == 0
+    assert set(table.read().collect()) == {
+        (None, "A", None, "2024-03"),
+        ("X", "B", 1.0, "2024-02"),
+        (None, "B", 2.0, None),
+    }
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     def only_file(rows) -> Path:
         (name,) = rows.inputFiles()

@@ -44,10 +44,12 @@ def _ordered_points(readings: DataFrame) -> DataFrame:
         readings.where(F.col("city").isNotNull() & is_plausible("celsius"))
         .groupBy("city")
         .agg(F.avg("celsius").alias("mean_celsius"), F.stddev_pop("celsius").alias("stddev_celsius"))
-        .orderBy("mean_celsius", "city")
-        .withColumns({"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
-    return materialize(points, "climate-points")
+    # A recomputed mean may differ in its last digit and so cross into another range of the sort.
+    # Storing the points first keeps a retried task from losing or repeating a city.
+    ordered = materialize(points, "climate-points").orderBy("mean_celsius", "city")
+    positions = {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(positions), "ordered-points")
 
 
 def _equal_bands(points: DataFrame, bands: int) -> Column:

@@ -70,7 +70,7 @@ def with_neighbours(
     )
 
 
-def _running_max(sliced: DataFrame, values: DataFrame, key: str, order: str, value: str, name: str):
+def _running_max(sliced: DataFrame, values: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
     """A running maximum within each ``_slice``, raised to what earlier slices of ``values`` hold."""
     in_slice = Window.partitionBy(key, "_slice").orderBy(order)
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

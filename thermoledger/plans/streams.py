@@ -183,7 +183,7 @@ class _StopsAfterWriting:
     def merge(self, messages: DataFrame) -> None:
         self._store.merge(messages)
         self.has_written = True
-        raise InterruptedError("planned stop of the recovery rehearsal")
+        raise RuntimeError("planned stop of the recovery rehearsal")
 
 
 def history_stream_restart(

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoledger.storage import runs_in_one_process
+
+_DEFAULT_PARTITIONS = 200
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 
@@ -29,12 +32,14 @@ def streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in, for the duration of the block, streaming settings that the session leaves unset.
 
     State goes to RocksDB because it grows with the cities or payloads and must not live on the
-    heap. Stateful queries cannot coalesce partitions, so there is one per core instead of 200.
+    heap. A stateful query keeps its first number of partitions for good, so it gets one per core,
+    but no fewer than Spark's default on a cluster, which may still grow.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = str(cores if runs_in_one_process(spark) else max(cores, _DEFAULT_PARTITIONS))
     wanted = {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",

@@ -40,9 +40,13 @@ def _overlay(inserts: DataFrame, edits: DataFrame, how: str) -> DataFrame:
     latest = _latest(edits).select("id", F.struct(*_EDIT_COLUMNS).alias("edit"))
     return (
         inserts.join(latest, "id", how)
-        .select("id", "raw_xml", F.coalesce("edit", F.struct(*_EDIT_COLUMNS)).alias("row"))
-        .select("id", "raw_xml", "row.*")
-        .withColumn("change", F.expr("IF(raw_xml IS NULL OR change = 'delete', change, 'insert')"))
+        .withColumn("row", F.coalesce("edit", F.struct(*_EDIT_COLUMNS)))
+        .selectExpr(
+            "id",
+            "raw_xml",
+            *(f"row.{column}" for column in (*VALUE_COLUMNS, "version")),
+            "IF(row.change = 'delete', 'delete', coalesce(change, row.change)) AS change",
+        )
     )
 
 
@@ -72,8 +76,9 @@ class HistoryTable(VersionedTable):
         self._large_bytes = large_bytes
 
     def read(self, version: Version | None = None) -> DataFrame:
-        rows = _overlay(*self._inserts_and_edits((version or self.current()).segments), "left")
-        return rows.where("change != 'delete'").select(*HISTORY_COLUMNS)
+        inserts, edits = self._inserts_and_edits((version or self.current()).segments)
+        rows = _overlay(inserts, edits, "left").where("change != 'delete'") if edits.inputFiles() else inserts
+        return rows.select(*HISTORY_COLUMNS)
 
     def load(self, history: DataFrame, sound: bool = False) -> None:
         """Replace the table with the rows of an existing history, exactly as they are."""

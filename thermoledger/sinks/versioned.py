@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoledger.operators.timeline import greatest_per_key
 from thermoledger.storage import Folder
 
+_SEGMENT = "segment"
 _MANIFEST_SUFFIX = ".manifest.json"
 
 
@@ -90,10 +91,10 @@ class VersionedTable:
             self._fold(version, list(version.segments))
 
     def leftovers(self) -> list[str]:
-        """The paths that the current version does not need."""
+        """The paths of the table's manifests and segments that the current version does not need."""
         version = self.current()
-        needed = {_manifest(version.number), *version.segments}
-        return sorted(self._folder.path_of(name) for name in set(self._folder.names()) - needed)
+        own = {n for n in self._folder.names() if n.startswith(f"{_SEGMENT}-") or n.endswith(_MANIFEST_SUFFIX)}
+        return sorted(map(self._folder.path_of, own - {_manifest(version.number), *version.segments}))
 
     def _combined(self, segments: Sequence[str]) -> DataFrame:
         """What some consecutive segments amount to. By default all of their rows count."""
@@ -108,7 +109,7 @@ class VersionedTable:
         return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = self._folder.new_name("segment")
+        name = self._folder.new_name(_SEGMENT)
         try:
             self._save(rows, self._folder.path_of(name))
         except Exception:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from thermoledger.settings import Topic
 from thermoledger.storage import Folder
 
+# A delivery is cut into a file per core, so that all cores parse it, but not into smaller files than this.
+_MIN_ROWS_PER_FILE = 10_000
+
 
 class Replay:
     """Rows cut into deliveries that are published one at a time, each as an atomic move.
@@ -34,7 +37,7 @@ class Replay:
         count, delivery = _equal_ranges(messages, F.col("msg_offset"), deliveries)
         rows_per_core = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
         replay = cls(Folder(spark, topic.address), topic.name, deliveries)
-        replay._stage(messages.withColumn("delivery", delivery), "parquet", max(rows_per_core, 10_000))
+        replay._stage(messages.withColumn("delivery", delivery), "parquet", max(rows_per_core, _MIN_ROWS_PER_FILE))
         return replay
 
     @classmethod
