@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import brute_force as bf
-from tests.support import assert_same_rows, celsius, frame, messages, rows_of
-from thermoledger.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, within_reach
+from tests.support import assert_same_rows, celsius, frame, messages, rows_of, utc
+from thermoledger.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_changes, within_reach
 from thermoledger.operators.maintenance import audit
 from thermoledger.sinks.dialects import PostgreSQL, dialect_of
 from thermoledger.sinks.history_database import HistoryDatabase, embedded_database
@@ -121,6 +122,29 @@ def test_a_sound_history_is_relinked_only_from_the_earliest_new_reading(spark):
     assert within_reach(stored, added).count() == 4
 
 
+def test_a_clock_that_is_years_behind_leaves_the_weeks_between_settled(spark):
+    stored = history(spark, bf.merged([], [at("a", hour, 1) for hour in range(30 * 24)]))
+    added = history(spark, bf.added_rows([], [celsius("a", f"{year}-06-01T00:00:00", 1) for year in (2000, 2024)]))
+    weeks = 5
+    assert within_reach(stored, added, sound=True).where("NOT settled").count() == weeks
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_skipping_settled_weeks_changes_no_result(spark, seed):
+    rng = random.Random(seed)
+
+    def readings(count: int, days: range) -> list[str]:
+        times = (utc("1970-01-01") + timedelta(rng.choice(days), hours=rng.choice([0, 12])) for _ in range(count))
+        return [celsius(f"city {rng.randrange(60)}", time.isoformat(), rng.randrange(3)) for time in times]
+
+    stored, batch = bf.merged([], readings(2000, range(-30, 30))), readings(150, range(-50, 50))
+    added = history(spark, bf.added_rows(stored, batch))
+    changes = merge_changes(within_reach(history(spark, stored), added, sound=True), added)
+    before = {row["id"]: row for row in stored}
+    wanted = [bf.pick(row, "id", *bf.LINKS) for row in bf.merged(stored, batch) if row != before.get(row["id"])]
+    assert_same_rows(changes.select("id", *bf.LINKS), wanted)
+
+
 def test_a_backfill_replaces_the_table(spark, table):
     table.backfill(messages(spark, [at("a", 0, 1), at("b", 0, 1)]))
     table.backfill(messages(spark, [at("a", 0, 1)]))

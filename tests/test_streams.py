@@ -19,7 +19,7 @@ from thermoledger.sinks.population_table import PopulationTable
 from thermoledger.sources.archive import UPDATE_SCHEMA
 from thermoledger.sources.population_folder import watch_population_folder
 from thermoledger.sources.topic import from_kafka, kafka_options, subscribe
-from thermoledger.streaming.exports import Quarantine
+from thermoledger.streaming.exports import Quarantine, UniquePayloads
 from thermoledger.streaming.live_view import LiveView, LiveViewChangeFeed
 from thermoledger.streaming.monitors import HourlyTemperatures, SilentCities
 from thermoledger.streaming.population import PopulationStream
@@ -110,6 +110,7 @@ def test_the_live_view_keeps_the_latest_recent_reading(spark, world, capsys):
             celsius(long_name, "2024-02-05T00:00:00", -5),
         )
         query.processAllAvailable()
+        assert query.lastProgress.eventTime["max"].startswith("2024-02-05")
         population.upsert(frame(spark, [("LONDON", c, 1.0, "2024") for c in ("canada", "england")], UPDATE_SCHEMA))
         world.publish(celsius("copenhagen", "2024-01-29T09:00:00", 10), "junk")
         query.processAllAvailable()
@@ -194,6 +195,16 @@ def test_every_message_lands_in_exactly_one_quarantine_output(spark, world):
     ]
 
 
+@pytest.mark.parametrize(("forget_after", "offsets"), [(None, [0, 2]), ("5 days", [0, 2, 3])])
+def test_a_payload_is_remembered_unless_the_state_is_bounded(spark, world, forget_after, offsets):
+    job = UniquePayloads(spark, world.state)
+    with running(job.start(world.messages(), forget_after)) as query:
+        for text, day in [("a", "01"), ("a", "03"), ("b", "20"), ("a", "21")]:
+            world.publish(text, received_at=f"2024-01-{day}")
+            query.processAllAvailable()
+    assert sorted(row.msg_offset for row in job.read().collect()) == offsets
+
+
 def test_a_city_is_silent_only_while_it_is_not_heard(spark, world):
     old_reading = celsius("a", "2024-01-01T00:00:00", 1)
     steps = [

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoledger.functions.names import place_name
-from thermoledger.functions.times import instant
+from thermoledger.functions.times import DAY, instant, period_number
 from thermoledger.operators.readings import READING_COLUMNS, decode, parse
-from thermoledger.operators.timeline import as_of_join, greatest_per_key, join_back, with_neighbours
+from thermoledger.operators.timeline import as_of_join, join_back, with_neighbours
 
 HISTORY_SCHEMA = (
     "id STRING, raw_xml STRING, city STRING, timestamp TIMESTAMP_LTZ, celsius DOUBLE, "
@@ -64,20 +64,31 @@ def new_rows(payloads: DataFrame, known_ids: DataFrame | None = None) -> DataFra
     return with_open_interval(parse(payloads)).select(*HISTORY_COLUMNS)
 
 
-def relink(rows: DataFrame) -> DataFrame:
+def _week(time: str) -> Column:
+    return period_number(time, 7 * DAY)
+
+
+def relink(rows: DataFrame, settled: str = "false") -> DataFrame:
     """Work out ``active_to`` and ``active_flag`` for the rows that are on a city's timeline.
 
     The former values move to ``old_active_to`` and ``old_active_flag``. Links only look forward,
     so the rows may be a city's whole timeline or everything from some time on. Ties are collapsed
     before anything is sorted, which keeps a stuck clock from piling rows into one task.
+
+    Rows that meet the condition ``settled`` (see :func:`within_reach`) are not returned. Before the
+    shuffle they shrink to their week's first time, which is all that earlier rows need of them.
     """
     rows = rows.where(ON_TIMELINE)
     moment = ["city", "active_from"]
-    moments = greatest_per_key(rows, moment, ["celsius", "fahrenheit", "id"]).select(*moment, "id")
+    moments = (
+        rows.groupBy("city", _week("active_from"), F.expr(f"IF({settled}, NULL, active_from)"))
+        .agg(F.min("active_from").alias("active_from"), F.expr("max(struct(celsius, fahrenheit, id)).id AS id"))
+        .select(*moment, "id")
+    )
     ends = with_neighbours(moments, ["city"], "active_from", active_to=("active_from", 1))
     links = ends.selectExpr(*moment, "active_to", "IF(active_to IS NULL, id, NULL) AS current_id")
     stored = rows.withColumnsRenamed({"active_to": "old_active_to", "active_flag": "old_active_flag"})
-    linked = join_back(stored, links, moment)
+    linked = join_back(stored.where(f"NOT ({settled})"), links, moment)
     return linked.withColumn("active_flag", F.expr("id <=> current_id")).drop("current_id")
 
 
@@ -88,20 +99,29 @@ def link_new_history(rows: DataFrame) -> DataFrame:
 
 
 def touched_cities(added: DataFrame) -> DataFrame:
-    """The cities that new rows name, each with its ``earliest_new`` time."""
-    return added.where("city IS NOT NULL").groupBy("city").agg(F.min("timestamp").alias("earliest_new"))
+    """The cities that new rows name, each with its ``earliest_new`` time and its ``new_weeks``."""
+    return (
+        added.where("city IS NOT NULL")
+        .groupBy("city")
+        .agg(F.min("timestamp").alias("earliest_new"), F.collect_set(_week("timestamp")).alias("new_weeks"))
+    )
 
 
 def within_reach(history: DataFrame, added: DataFrame, sound: bool = False) -> DataFrame:
-    """The stored rows whose links may change when ``added`` is merged.
+    """The stored rows that matter when ``added`` is merged, and whether each is ``settled``.
 
-    That is every row of a touched city. If the stored links are known to be ``sound``, intervals
-    that ended before the city's earliest new reading are left out, so that a merge costs what the
-    batch reaches and not what the city has ever sent.
+    In general that is every row of a touched city. If the stored links are known to be ``sound``,
+    a merge costs only what the batch reaches: intervals that ended before the city's earliest new
+    reading are left out, and those inside a week without new readings are settled. So even a clock
+    that is years behind does not cause all that came since to be linked again.
     """
-    touched = touched_cities(added).withColumnRenamed("city", "touched")
-    still_valid = "active_to IS NULL OR active_to > earliest_new" if sound else "true"
-    return history.join(touched, F.expr(f"city = touched AND ({still_valid})"), "left_semi")
+    rows = history.join(touched_cities(added), "city")
+    if not sound:
+        return rows.select(*history.columns, F.lit(False).alias("settled"))
+    week = _week("active_from")
+    settled = week.eqNullSafe(_week("active_to")) & ~F.array_contains("new_weeks", week)
+    still_valid = rows.where("active_to IS NULL OR active_to > earliest_new")
+    return still_valid.select(*history.columns, settled.alias("settled"))
 
 
 def merge_changes(reached: DataFrame, added: DataFrame) -> DataFrame:
@@ -110,12 +130,11 @@ def merge_changes(reached: DataFrame, added: DataFrame) -> DataFrame:
     ``reached`` is what :func:`within_reach` returns. Updates carry no ``raw_xml``, so stored
     payloads are neither read nor shuffled. ``added`` is read several times.
     """
-    stored = reached.select("id", *VALUE_COLUMNS, F.lit("update").alias("change"))
+    stored = reached.select("id", *VALUE_COLUMNS, "settled", F.lit("update").alias("change"))
     inserts = added.withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
-    linked = relink(inserts.unionByName(stored, allowMissingColumns=True))
-    return linked.where(f"change = 'insert' OR {LINKS_CHANGED}").unionByName(
-        inserts.where(f"NOT {ON_TIMELINE}"), allowMissingColumns=True
-    )
+    rows = inserts.withColumn("settled", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    changed = relink(rows, "settled").where(f"change = 'insert' OR {LINKS_CHANGED}").drop("settled")
+    return changed.unionByName(inserts.where(f"NOT {ON_TIMELINE}"), allowMissingColumns=True)
 
 
 def batch_reach(history: DataFrame, added: DataFrame) -> DataFrame:

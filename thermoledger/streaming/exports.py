@@ -74,15 +74,15 @@ class Quarantine(_Export):
 class UniquePayloads(_Export):
     """Passes each exact payload on once, parsed.
 
-    A repeat may come any time later, so the state keeps every id for good; use RocksDB for it.
+    A repeat may come any time later, so the state keeps every id unless ``forget_after`` is given.
     """
 
     name = "unique_payloads"
     schema = f"id STRING, msg_offset BIGINT, {READING_SCHEMA}"
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        parsed = parse_messages(messages).select("id", "msg_offset", *READING_COLUMNS)
-        return self._append(first_deliveries(parsed))
+    def start(self, messages: DataFrame, forget_after: str | None = None) -> StreamingQuery:
+        parsed = parse_messages(messages).select("id", "msg_offset", "received_at", *READING_COLUMNS)
+        return self._append(first_deliveries(parsed, forget_after).drop("received_at"))
 
 
 class EnrichedReadings(_Export):

@@ -51,9 +51,9 @@ class LiveView:
         self._refreshing = threading.RLock()
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        temperatures = live.current_temperatures(
-            valid_readings(messages), instant(self._as_of), self._recent_days, self._expire
-        )
+        # In complete mode a watermark drops nothing. It adds event times to the progress reports.
+        readings = valid_readings(messages).withWatermark("timestamp", f"{self._recent_days} days")
+        temperatures = live.current_temperatures(readings, instant(self._as_of), self._recent_days, self._expire)
         return (
             writer(temperatures, "live_view", self._checkpoint, "complete")
             .foreachBatch(lambda snapshot, _: self._refresh(snapshot))

@@ -9,15 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
     """One row per ``id``, however many batches or restarts lie between its deliveries.
 
     Streaming de-duplication shuffles every row, so a station stuck on one payload would flood one
     task. Dropping the copies within each Arrow batch first does what a map-side combine would.
+
+    With a duration like ``30 days`` in ``forget_after``, a watermark on ``received_at`` bounds the
+    state. A later repeat then passes again, and a message that far behind the others is dropped.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch["id"]), batch["id"]))
 
-    return stream.mapInArrow(combine, stream.schema).dropDuplicates(["id"])
+    combined = stream.mapInArrow(combine, stream.schema)
+    if forget_after:
+        return combined.withWatermark("received_at", forget_after).dropDuplicatesWithinWatermark(["id"])
+    return combined.dropDuplicates(["id"])
