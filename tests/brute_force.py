@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
@@ -105,6 +106,7 @@ def _rounded(value: float) -> float:
     return float(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
+@cache
 def _reading_or_reason(text: str) -> tuple | str:
     found = fields(text)
     if found is None:

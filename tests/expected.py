@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
@@ -272,11 +273,11 @@ class Expected:
 
     def history_close_previous(self):
         stored = grouped((row for row in self.history if row["active_from"]), "city")
+        starts = {city: sorted(column(rows, "active_from")) for (city,), rows in stored.items()}
         followers = defaultdict(list)
         for new in (row for row in self.history_new_rows() if row["city"]):
-            earlier = [time for time in column(stored[new["city"],], "active_from") if time < new["timestamp"]]
-            if earlier:
-                followers[new["city"], max(earlier)].append(new["timestamp"])
+            if earlier := bisect_left(starts.get(new["city"], []), new["timestamp"]):
+                followers[new["city"], starts[new["city"]][earlier - 1]].append(new["timestamp"])
         for row in self.history:
             if times := followers.get((row["city"], row["active_from"])):
                 closing = {"old_active_to": row["active_to"], "active_to": min(times), "followers": len(times)}
