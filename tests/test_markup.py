@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tests import brute_force as bf
 from tests.support import payload
@@ -20,7 +21,7 @@ def fields(texts):
 
 def paths(texts):
     found = markup.xml_paths.func(pa.array(texts, pa.string())).to_pylist()
-    return [pairs and dict(pairs) for pairs in found]
+    return [counts and {count["path"]: count["occurrences"] for count in counts} for counts in found]
 
 
 def test_elements_match_at_any_depth_in_document_order():
@@ -76,6 +77,12 @@ def test_sliced_and_empty_arrays(kind):
     assert len(markup.xml_fields.func(texts[:0])) == len(markup.xml_paths.func(texts[:0])) == 0
 
 
+@pytest.mark.parametrize("function", [markup.xml_fields, markup.xml_paths])
+def test_results_convert_to_the_large_types_that_a_session_may_ask_for(function):
+    result = function.func(pa.array([payload(), "junk"], pa.large_string()))
+    assert result.cast(to_arrow_type(function.returnType, prefers_large_types=True)).to_pylist() == result.to_pylist()
+
+
 def test_a_shared_layout_is_parsed_once(monkeypatch):
     parsers = []
     create = markup.expat.ParserCreate

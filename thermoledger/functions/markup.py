@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Ship this module with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,8 +31,7 @@ _TEXT_FIELDS = ("cities", "times", "numbers")
 _FIELDS = (*_TEXT_FIELDS, "units")
 _FIELD_OF_ELEMENT = {"city": "cities", "measured_at_ts": "times", "value": "numbers"}
 _ARROW_FIELDS = pa.struct([(name, pa.list_(pa.string())) for name in _FIELDS])
-_ARROW_PATHS = pa.map_(pa.string(), pa.int64())
-_SPARK_FIELDS = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in _FIELDS])
+_ARROW_PATHS = pa.list_(pa.struct([("path", pa.string()), ("occurrences", pa.int64())]))
 
 # A plain payload is tags with literal text between them: no comment, CDATA, DOCTYPE, processing
 # instruction, reference or forbidden character. Its texts cannot affect whether it is well formed.
@@ -164,7 +163,7 @@ def _read_batch(payloads: pa.Array, by_layout: Callable, one_by_one: Callable, k
     return pa.concat_arrays([settled, parsed]).take(source)
 
 
-@F.arrow_udf(_SPARK_FIELDS)
+@F.arrow_udf(from_arrow_type(_ARROW_FIELDS))
 def xml_fields(payloads: pa.Array) -> pa.Array:
     """The texts of a payload's ``cities``, ``times`` and ``numbers``, and the numbers' ``units``.
 
@@ -174,7 +173,7 @@ def xml_fields(payloads: pa.Array) -> pa.Array:
     return _read_batch(payloads, _fields_by_layout, _fields_of, _ARROW_FIELDS)
 
 
-def _paths_of(text: str | None) -> dict[str, int] | None:
+def _paths_of(text: str | None) -> list[tuple[str, int]] | None:
     paths = Counter()
     open_paths = [""]
 
@@ -182,15 +181,15 @@ def _paths_of(text: str | None) -> dict[str, int] | None:
         open_paths.append(f"{open_paths[-1]}/{name}")
         paths[open_paths[-1]] += 1
 
-    return paths if _walk(text, start, lambda _: open_paths.pop()) else None
+    return list(paths.items()) if _walk(text, start, lambda _: open_paths.pop()) else None
 
 
-def _paths_by_layout(layouts: pa.DictionaryArray, _: pa.ListArray) -> pa.MapArray:
+def _paths_by_layout(layouts: pa.DictionaryArray, _: pa.ListArray) -> pa.ListArray:
     learned = [_paths_of(_numbered(layout)) for layout in layouts.dictionary.to_pylist()]
     return pa.array(learned, _ARROW_PATHS).take(layouts.indices)
 
 
-@F.arrow_udf(T.MapType(T.StringType(), T.LongType()))
+@F.arrow_udf(from_arrow_type(_ARROW_PATHS))
 def xml_paths(payloads: pa.Array) -> pa.Array:
-    """How often each element path occurs in a payload, or null if it is not well formed."""
+    """Each element ``path`` of a payload with its ``occurrences``, or null if it is not well formed."""
     return _read_batch(payloads, _paths_by_layout, _paths_of, _ARROW_PATHS)

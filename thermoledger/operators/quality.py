@@ -33,7 +33,7 @@ def element_paths(messages: DataFrame) -> DataFrame:
     """Every element path in the well-formed payloads, with how often and when it was seen."""
     return (
         decode(messages)
-        .select("received_at", F.explode_outer(xml_paths("raw_xml")).alias("path", "occurrences"))
+        .select("received_at", F.inline_outer(xml_paths("raw_xml")))
         .where("path IS NOT NULL")
         .groupBy("path")
         .agg(
