@@ -212,6 +212,9 @@ def test_postgresql_statements_and_encoding_on_a_stand_in(spark):
             connection.register(name, encoded.toArrow())
             connection.sql(dialect.update_sql("readings", name))
             connection.sql(dialect.insert_sql("readings", name))
+        key = dialect.index_key("city")
+        matching = connection.sql(f"SELECT city FROM readings WHERE {key} IN (SELECT {key} FROM changed)")
+        assert matching.fetchall() == [("A",), ("A",)]
         read_back = spark.createDataFrame(connection.sql("FROM readings").to_arrow_table(), encoded.schema)
     assert_same_rows(read_back.select(*(dialect.decode(c).alias(c) for c in HISTORY_COLUMNS)), wanted)
 

@@ -1,8 +1,8 @@
 """Read the fields of a reading out of XML text.
 
-This is the only step that leaves the JVM. Spark's own XML functions cannot do it: ``from_xml``
-needs fixed paths, ignores the case of names and accepts text after the root, and ``xpath`` fails
-the job on the first malformed payload.
+This is the only step of parsing that leaves the JVM. Spark's own XML functions cannot do it:
+``from_xml`` needs fixed paths, ignores the case of names and accepts text after the root, and
+``xpath`` fails the job on the first malformed payload.
 
 Stations repeat a handful of layouts with different texts between the tags. So within an Arrow
 batch the XML parser sees each layout once, and the texts are cut out with array operations. A

@@ -50,7 +50,7 @@ def _field(name: str, data_type: str, *kinds: str) -> Column:
 def read_updates(files: DataFrame) -> DataFrame:
     """Replace ``body`` with ``readable`` and the fields of each update in it.
 
-    An unreadable file gives one row of nulls. So does a field that is absent or of the wrong type.
+    An unreadable file gives one row of nulls. A field that is absent or of the wrong type is null.
     """
     return (
         _objects(files)

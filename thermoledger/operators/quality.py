@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoledger.functions.markup import xml_paths
@@ -141,7 +141,7 @@ def lateness(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) ->
 def estimated_daily_volume(messages: DataFrame) -> DataFrame:
     """Per day, the messages and HyperLogLog estimates of the distinct payloads and cities."""
 
-    def estimate(column: str):
+    def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 
     return (

@@ -12,16 +12,22 @@ from thermoledger.storage import runs_in_one_process
 _DEFAULT_PARTITIONS = 200
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
+# Settings worth having when a session starts. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one lets time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One merge generates more than the default 100 classes, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column slows down building each batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(local: bool = False) -> SparkSession:
     """The command line's session. The library itself works with any session and time zone."""
-    builder = (
-        SparkSession.builder.appName("thermoledger")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName("thermoledger").config(map=RECOMMENDED_SETTINGS)
     if local:
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")
     return builder.getOrCreate()
