@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests import brute_force as bf
 from tests.support import assert_same_rows, celsius, frame, messages, rows_of, utc
-from thermoledger.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_changes, within_reach
+from thermoledger.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_changes, touched_cities, within_reach
 from thermoledger.operators.maintenance import audit
 from thermoledger.sinks.dialects import PostgreSQL, dialect_of
 from thermoledger.sinks.history_database import HistoryDatabase, embedded_database
@@ -118,15 +118,15 @@ def test_a_merge_writes_only_what_changes(spark, table, tmp_path):
 def test_a_sound_history_is_relinked_only_from_the_earliest_new_reading(spark):
     stored = history(spark, bf.merged([], [at(city, hour, hour) for city in "ab" for hour in (0, 2, 4, 6)]))
     added = history(spark, bf.added_rows([], [at("a", 4, 0), at("a", 9, 0)]))
-    assert sorted(row.celsius for row in within_reach(stored, added, sound=True).collect()) == [4, 6]
-    assert within_reach(stored, added).count() == 4
+    assert sorted(row.celsius for row in within_reach(stored, touched_cities(added), sound=True).collect()) == [4, 6]
+    assert within_reach(stored, touched_cities(added)).count() == 4
 
 
 def test_a_clock_that_is_years_behind_leaves_the_weeks_between_settled(spark):
     stored = history(spark, bf.merged([], [at("a", hour, 1) for hour in range(30 * 24)]))
     added = history(spark, bf.added_rows([], [celsius("a", f"{year}-06-01T00:00:00", 1) for year in (2000, 2024)]))
     weeks = 5
-    assert within_reach(stored, added, sound=True).where("NOT settled").count() == weeks
+    assert within_reach(stored, touched_cities(added), sound=True).where("NOT settled").count() == weeks
 
 
 @pytest.mark.parametrize("seed", range(2))
@@ -139,7 +139,7 @@ def test_skipping_settled_weeks_changes_no_result(spark, seed):
 
     stored, batch = bf.merged([], readings(2000, range(-30, 30))), readings(150, range(-50, 50))
     added = history(spark, bf.added_rows(stored, batch))
-    changes = merge_changes(within_reach(history(spark, stored), added, sound=True), added)
+    changes = merge_changes(within_reach(history(spark, stored), touched_cities(added), sound=True), added)
     before = {row["id"]: row for row in stored}
     wanted = [bf.pick(row, "id", *bf.LINKS) for row in bf.merged(stored, batch) if row != before.get(row["id"])]
     assert_same_rows(changes.select("id", *bf.LINKS), wanted)

@@ -107,15 +107,15 @@ def touched_cities(added: DataFrame) -> DataFrame:
     )
 
 
-def within_reach(history: DataFrame, added: DataFrame, sound: bool = False) -> DataFrame:
-    """The stored rows that matter when ``added`` is merged, and whether each is ``settled``.
+def within_reach(history: DataFrame, touched: DataFrame, sound: bool = False) -> DataFrame:
+    """The stored rows that matter for a batch's :func:`touched_cities`, and whether each is ``settled``.
 
     In general that is every row of a touched city. If the stored links are known to be ``sound``,
     a merge costs only what the batch reaches: intervals that ended before the city's earliest new
     reading are left out, and those inside a week without new readings are settled. So even a clock
     that is years behind does not cause all that came since to be linked again.
     """
-    rows = history.join(touched_cities(added), "city")
+    rows = history.join(touched, "city")
     if not sound:
         return rows.select(*history.columns, F.lit(False).alias("settled"))
     week = _week("active_from")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from thermoledger.operators.history import (
     merge_changes,
     new_rows,
     stored_ids,
+    touched_cities,
     within_reach,
 )
 from thermoledger.operators.readings import decode
@@ -55,10 +57,10 @@ def _ids_in_batch(ids: DataFrame, small_batch: DataFrame) -> DataFrame:
     return F.broadcast(ids.join(F.broadcast(decode(small_batch).select("id")), "id", "left_semi"))
 
 
-def _reached(inserts: DataFrame, edits: DataFrame, added: DataFrame, sound: bool) -> DataFrame:
+def _reached(inserts: DataFrame, edits: DataFrame, touched: DataFrame, sound: bool) -> DataFrame:
     """The current rows within a batch's reach. Only those in reach are matched to the edits."""
-    unedited = within_reach(inserts, added, sound).join(edits.select("id"), "id", "left_anti")
-    edited = within_reach(_latest(edits).where("change != 'delete'"), added, sound)
+    unedited = within_reach(inserts, touched, sound).join(edits.select("id"), "id", "left_anti")
+    edited = within_reach(_latest(edits).where("change != 'delete'"), touched, sound)
     return unedited.drop("raw_xml").unionByName(edited)
 
 
@@ -101,14 +103,19 @@ class HistoryTable(VersionedTable):
             return
         inserts, edits = self._inserts_and_edits(base.segments)
         known = inserts.select("id").union(edits.where("change = 'delete'").select("id"))
-        if sum(base.segments.values()) >= self._large_bytes and messages.count() <= _SMALL_BATCH:
+        is_large = sum(base.segments.values()) >= self._large_bytes
+        if is_large and messages.count() <= _SMALL_BATCH:
             known = _ids_in_batch(known, messages)
         else:
             known = stored_ids(known)
 
         with staged(new_rows(distinct_payloads(messages), known), "new-rows") as added:
-            if not added.isEmpty():
-                reached = _reached(inserts, edits, added, base.notes["sound"])
+            if added.isEmpty():
+                return
+            # Unless Spark knows the size of the cities beforehand, it starts by shuffling the table.
+            cities = touched_cities(added)
+            with staged(cities, "touched-cities") if is_large else nullcontext(cities) as touched:
+                reached = _reached(inserts, edits, touched, base.notes["sound"])
                 self._apply(merge_changes(reached, added), base)
 
     def repair(self) -> DataFrame:
