@@ -50,8 +50,7 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
 
 
 def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
