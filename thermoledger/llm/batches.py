@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,6 +47,19 @@ def list_array(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def larger_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``rows`` each, none of them empty."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20) -> Batches:
     """The same rows in slices of about ``max_bytes`` of ``text``. A text is never cut."""
     for batch in batches:
@@ -63,6 +77,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pa.array(filled)), np.diff(offsets_of(filled)[bounds])
 
 
+def hashed_vocabulary(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the distinct words, and each word's place among them."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct)), coded.indices.to_numpy()
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[int, Batches], Batches], schema: str, order: Iterable[str] = ()
 ) -> DataFrame:

@@ -26,6 +26,11 @@ def count_words(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def single_spaced(text: Column) -> Column:
+    """The text's words, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it, also inside array lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

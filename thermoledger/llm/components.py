@@ -7,20 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoledger.llm.batches import Batches, scramble
+from thermoledger.llm.batches import Batches, larger_tables, scramble
 from thermoledger.llm.scratch import Scratch
 
 _LINKS = "node long, parent long"
 _LINKS_AT_ONCE = 500_000
 
 
-def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _stars(links: pa.Table) -> pa.RecordBatch:
     """Links from each node straight to the first node that these links connect it with.
 
     Nodes are ordered by a hash, which keeps trees shallow however the graph is numbered.
     """
-    table = pa.Table.from_batches(links)
-    ends = np.concatenate([table["node"].to_numpy(), table["parent"].to_numpy()])
+    ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
     _, first, numbers = np.unique(scramble(ends), return_index=True, return_inverse=True)
     nodes, (left, right) = ends[first], numbers.reshape(2, -1)
     root = np.arange(len(nodes))
@@ -35,15 +34,7 @@ def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _contract(batches: Batches) -> Batches:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= _LINKS_AT_ONCE:
-            yield _stars(held)
-            held, size = [], 0
-    if size:
-        yield _stars(held)
+    yield from map(_stars, larger_tables(batches, _LINKS_AT_ONCE))
 
 
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoledger.llm.columns import let
+from thermoledger.llm.columns import let, single_spaced
 
 
 def normalise(line: Column) -> Column:
     """Lower case, with single spaces between words and none around them."""
-    return F.lower(F.trim(F.regexp_replace(line, r"\s{2,}|[\x09-\x0D]", " ")))
+    return F.lower(single_spaced(line))
 
 
 def line_rows(docs: DataFrame, *keep: str) -> DataFrame:

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoledger.llm.columns import single_spaced, whole_text
+from thermoledger.llm.graph_search import search_graph
+from thermoledger.llm.language_model import train_and_score
 from thermoledger.llm.line_dedup import remove_boilerplate
+from thermoledger.llm.matches import listed
 from thermoledger.llm.mixing import plan_mix
+from thermoledger.llm.neighbour_graph import build_graph
 from thermoledger.llm.packing import pack_pieces
+from thermoledger.llm.pii import find_personal_data
+from thermoledger.llm.pii_labelers import BASE_KINDS
 from thermoledger.llm.quality import MEASURES, VERDICT, judge_quality
 from thermoledger.llm.simhash import near_duplicate_groups
+from thermoledger.llm.substring_dedup import remove_repeated_spans
 from thermoledger.llm.tokens import token_pieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -34,6 +42,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in repeated passages, and a digest of those that stay."""
+    kept = F.sha2(single_spaced(whole_text()), 256).alias("kept_sha256")
+    return remove_repeated_spans(read_documents(spark, folder)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a trigram model that nine tenths of the documents train."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    _, scores = train_and_score(read_documents(spark, folder), training)
+    return scores
+
+
 def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
@@ -46,6 +67,25 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_documents(spark, folder))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of largest inner product."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the well-formed identifiers, and all spans of personal data."""
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(F.filter(spans, lambda span: span["base"])), 256)
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id", *map(count, BASE_KINDS), digest.alias("base_sha256"), listed(spans).alias("spans")
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     mix = plan_mix(read_documents(spark, folder), SOURCE_WEIGHTS)
