@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,8 +18,9 @@ from thermoledger.llm.batches import Batches, list_array, offsets_of, places_wit
 from thermoledger.llm.columns import whole_text
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_300_000
 _WORDS_PER_CALL = 1000
+_WORD_END = "\n"
 
 
 def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -38,26 +41,39 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return _binary(np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array([len(ids) for ids in encoded]))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> pa.Array:
+def _encode_words(tokenizer: Tokenizer, words: np.ndarray) -> np.ndarray:
+    """Each word's ids as bytes. One call for many words, told apart by a token between them, is fastest."""
+    [encoding] = tokenizer.encode_batch_fast([_WORD_END.join(words) + _WORD_END], add_special_tokens=False)
+    ids = np.array(encoding.ids, ID_TYPE)
+    ends = ids == tokenizer.token_to_id(_WORD_END)
+    return _binary(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1).to_numpy(zero_copy_only=False)
+
+
+def _encode_by_word(tokenizer: Tokenizer, cache: dict[str, bytes], texts: pa.Array) -> pa.Array:
     """Like :func:`_encode_texts`, but the tokenizer sees a word only if the cache lacks it."""
     words, lengths = split_words(texts)
     coded = words.dictionary_encode()
-    vocabulary = coded.dictionary.to_pylist()
-    known = list(map(cache.get, vocabulary))
-    missing = [place for place, ids in enumerate(known) if ids is None]
+    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(cache.get, vocabulary), object, len(vocabulary))
+    missing = np.flatnonzero(pa.array(known, pa.binary()).is_null())
     for first in range(0, len(missing), _WORDS_PER_CALL):
         places = missing[first : first + _WORDS_PER_CALL]
-        new_words = [vocabulary[place] for place in places]
-        encoding = tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(places))
-        new_ids = _binary(np.array(encoding.ids, ID_TYPE), counts).to_pylist()
-        for place, ids in zip(places, new_ids):
-            known[place] = ids
+        known[places] = _encode_words(tokenizer, vocabulary[places])
         if len(cache) < _CACHED_WORDS:
-            cache.update(zip(new_words, new_ids))
+            cache.update(zip(vocabulary[places], known[places]))
     return pc.binary_join(list_array(lengths, pa.array(known, pa.binary()).take(coded.indices)), b"")
 
 
+def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not _ignores_spacing(tokenizer):
+        return partial(_encode_texts, tokenizer)
+    tokenizer.add_special_tokens([_WORD_END])
+    return partial(_encode_by_word, tokenizer, {})
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids): each text's ids and ``end_id``, cut every ``max_tokens``.
 
@@ -66,20 +82,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
     Every row is a document of its own, repeated or not; ids may be null, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value between tasks, and with it the tokenizer and word cache put there.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "words": {}})
+    # A worker keeps a broadcast value between tasks, and with it the encoder and word cache put there.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Batches) -> Batches:
         state = shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        tokenizer = state["tokenizer"]
-        by_word = _ignores_spacing(tokenizer)
+        if "encode" not in state:
+            state["encode"] = _encoder(state["definition"])
         for batch in text_slices(batches, 4 << 20):
-            texts = batch["text"]
-            encoded = _encode_by_word(tokenizer, texts, state["words"]) if by_word else _encode_texts(tokenizer, texts)
+            encoded = state["encode"](batch["text"])
             sizes = pc.binary_length(encoded).to_numpy().astype(np.int64) // ID_TYPE.itemsize
             ids = np.insert(np.frombuffer(b"".join(encoded.to_pylist()), ID_TYPE), np.cumsum(sizes), end_id)
             counts = sizes // max_tokens + 1
