@@ -34,7 +34,7 @@ _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # The value of an assignment, or the password in a URL.
-        r"""(?=[^\s"'/=:])(?<=[=:] ?["']?)[^\s"',;@]{8,}+""",
+        r"""(?=[^\s"'/=:])(?<=[=:] ?["']?)[^\s"',;@]{7,}[^\s"',;@.]""",
         # A long token that is more than a word in lower case or with one capital.
         rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
     ]
