@@ -22,11 +22,17 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("archive", names, indirect=True, scope="session")
 
 
+@pytest.fixture(scope="session")
+def samples() -> str:
+    """The folder with the sample archives sf0.001, sf0.01 and sf0.1."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001")
+
+
 @pytest.fixture(scope="session")
 def archive(request, tmp_path_factory) -> str:
     if request.param in ("awkward", "empty"):
         return write_awkward_archive(tmp_path_factory.mktemp("archive"), request.param == "empty")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(request.getfixturevalue("samples"), request.param)
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tests.expected import expected
@@ -11,9 +9,9 @@ from thermoledger.plans import jobs
 
 
 @pytest.fixture
-def tables(spark, monkeypatch) -> str:
+def tables(spark, samples, monkeypatch) -> str:
     monkeypatch.setattr(cli, "open_session", lambda _: spark)
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return f"{samples}/sf0.001"
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
