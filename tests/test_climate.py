@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import random
 from datetime import timedelta
 
@@ -23,18 +22,26 @@ def values(spark, **cities):
     return frame(spark, [(c, float(v)) for c, own in cities.items() for v in own], "city STRING, celsius DOUBLE")
 
 
-def test_large_and_small_cities_are_clipped_alike(spark):
+def test_outliers_are_discarded_round_by_round(spark):
     readings = values(
         spark,
         layered=[0, 1] * 20 + [50, 1e3, 1e5, math.nan],
         constant=[0.1] * 30,
         single=[7],
+        stuck_at_times=[n / 100 for n in range(101)] + [1e15] * 2,
         nothing=[math.inf],
     )
     names = ["city", "kept", "discarded", "rounds", "mean_celsius", "stddev_celsius"]
     wanted = [("layered", 40, 3, 3, 0.5, 0.5), ("constant", 30, 0, 0, 0.1, 0.0), ("single", 1, 0, 0, 7.0, 0.0)]
-    for values_per_row in (1000, 10):
-        assert_same_rows(clipped_baselines(readings, values_per_row), [dict(zip(names, row)) for row in wanted])
+    wanted.append(("stuck_at_times", 101, 2, 1, 0.5, math.sqrt(0.085)))
+    assert_same_rows(clipped_baselines(readings), [dict(zip(names, row)) for row in wanted])
+
+
+def test_a_sensor_stuck_on_a_huge_value_has_no_spread_however_long(spark):
+    sensors = [("a", 100_001, 999999.9), ("b", 1_000_000, 99999.9), ("c", 100_000, 9999999.9)]
+    readings = frame(spark, sensors, "city STRING, times INT, celsius DOUBLE")
+    found = clipped_baselines(readings.selectExpr("city", "celsius", "explode(sequence(1, times))")).collect()
+    assert sorted(found) == [(city, times, 0, 0, value, 0.0) for city, times, value in sensors]
 
 
 @pytest.mark.parametrize(
@@ -57,9 +64,8 @@ def error_against_last_value(rows: list[dict]) -> float:
     return predicted / last
 
 
-def test_the_forecast_beats_the_last_value_on_held_out_readings(spark):
-    archive = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    assert error_against_last_value(rows_of(next_reading_forecast(spark, archive))) <= 0.85
+def test_the_forecast_beats_the_last_value_on_held_out_readings(spark, samples):
+    assert error_against_last_value(rows_of(next_reading_forecast(spark, f"{samples}/sf0.01"))) <= 0.85
 
 
 def test_the_forecast_learns_another_climate_and_never_looks_ahead(spark):

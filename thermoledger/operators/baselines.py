@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from functools import reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermoledger.functions.temperatures import is_finite
 from thermoledger.storage import materialize
 
-# Ship the helper below with each task, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A value is an outlier beyond this many standard deviations, plus a margin for rounding.
 _DEVIATIONS = 3.0
 _MARGIN = 1e-6
@@ -26,15 +17,6 @@ _MARGIN = 1e-6
 # The rank of an estimated quantile is off by at most one in this many readings.
 _QUANTILE_ACCURACY = 1_000
 
-_BASELINE = (
-    T.StructType()
-    .add("kept", T.LongType())
-    .add("discarded", T.LongType())
-    .add("rounds", T.IntegerType())
-    .add("mean_celsius", T.DoubleType())
-    .add("stddev_celsius", T.DoubleType())
-)
-
 
 def _values(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("city").isNotNull() & is_finite("celsius")).select("city", "celsius")
@@ -51,76 +33,63 @@ def estimated_ranges(readings: DataFrame) -> DataFrame:
     )
 
 
-def clipped_baselines(readings: DataFrame, values_per_row: int = 100_000) -> DataFrame:
+def clipped_baselines(readings: DataFrame) -> DataFrame:
     """Each city's mean and spread after discarding outliers again and again until none is left.
 
-    A city with at most ``values_per_row`` values is finished inside one task, so nearly all cities
-    cost a single shuffle. Larger ones are never gathered; they take a distributed pass per step.
+    Equal values are counted once beforehand. Each pass then narrows the interval of kept values of
+    the cities that are not settled yet, so no city is ever gathered in one place.
     """
-    values = _values(readings)
-    sizes = values.groupBy("city").agg(F.count("*").alias("total"))
-    large = materialize(sizes.where(F.col("total") > values_per_row), "large-cities")
-    small_done = (
-        values.join(large, "city", "left_anti")
-        .groupBy("city")
-        .agg(F.collect_list("celsius").alias("values"))
-        .select("city", _clip_lists("values").alias("baseline"))
-        .select("city", "baseline.*")
+    values = materialize(_values(readings).groupBy("city", "celsius").agg(F.count("*").alias("times")), "values")
+    unsettled = values.groupBy("city").agg(
+        F.sum("times").alias("total"),
+        F.lit(0).alias("rounds"),
+        F.min("celsius").alias("low"),
+        F.max("celsius").alias("high"),
+        F.max(F.struct("times", -F.abs("celsius"), "celsius"))["celsius"].alias("centre"),
     )
-    return reduce(DataFrame.unionByName, _clip_in_passes(values, large), small_done)
-
-
-@F.arrow_udf(_BASELINE)
-def _clip_lists(lists: pa.Array) -> pa.Array:
-    """Clip all the lists of a batch side by side."""
-    values = lists.flatten().to_numpy()
-    totals = lists.value_lengths().to_numpy()
-    owner = np.repeat(np.arange(len(lists)), totals)
-    rounds = np.zeros(len(lists), np.int32)
+    unsettled, passes = materialize(unsettled, "clipping-start"), []
     while True:
-        kept = np.bincount(owner)
-        mean = np.bincount(owner, values) / kept
-        distance = np.abs(values - mean[owner])
-        spread = np.sqrt(np.bincount(owner, distance**2) / kept)
-        outlier = distance > _DEVIATIONS * spread[owner] + _MARGIN
-        if not outlier.any():
-            return pa.StructArray.from_arrays(
-                [kept, totals - kept, rounds, mean, spread], _BASELINE.names
+        passes.append(materialize(_clipping_pass(values, unsettled), "clipping-pass"))
+        unsettled = passes[-1].where("NOT settled")
+        if unsettled.isEmpty():
+            settled = reduce(DataFrame.unionByName, passes).where("settled")
+            return settled.selectExpr(
+                "city", "kept", "total - kept AS discarded", "rounds", "mean_celsius", "stddev_celsius"
             )
-        rounds[np.unique(owner[outlier])] += 1
-        values, owner = values[~outlier], owner[~outlier]
 
 
-def _clip_in_passes(values: DataFrame, cities: DataFrame) -> list[DataFrame]:
-    """The baselines of ``cities``, found by narrowing an interval of kept values per city."""
-    if cities.isEmpty():
-        return []
-    values = materialize(values.join(cities, "city", "left_semi"), "large-city-values")
-    unsettled = cities.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    mean, reach = F.col("mean_celsius"), _DEVIATIONS * F.col("stddev_celsius") + _MARGIN
-    has_outlier = is_finite("stddev_celsius") & F.expr("coldest < low OR warmest > high")
-    finished = []
-    for step in count():
-        measured = (
-            values.join(unsettled, "city")
-            .where("celsius BETWEEN low AND high")
-            .groupBy("city", "total")
-            .agg(
-                F.count("*").alias("kept"),
-                F.avg("celsius").alias("mean_celsius"),
-                F.stddev_pop("celsius").alias("stddev_celsius"),
-                F.min("celsius").alias("coldest"),
-                F.max("celsius").alias("warmest"),
-            )
-            .withColumn("low", F.greatest("coldest", mean - reach))
-            .withColumn("high", F.least("warmest", mean + reach))
-        )
-        measured = materialize(measured, "clipping-step")
-        finished.append(
-            measured.where(~has_outlier)
-            .withColumns({"discarded": F.expr("total - kept"), "rounds": F.lit(step)})
-            .select("city", *_BASELINE.names)
+def _clipping_pass(values: DataFrame, cities: DataFrame) -> DataFrame:
+    """Measure each city's values between ``low`` and ``high``, and draw those bounds in around the mean.
+
+    Sums are taken around ``centre``, one of the kept values, so a constant series has exactly no
+    spread. If the centre itself was just discarded, the pass only chooses a new one.
+    """
+    celsius, times, kept = F.col("celsius"), F.col("times"), F.sum("times")
+    offset = celsius - F.col("centre")
+    shift = F.sum(times * offset) / kept
+    measured = (
+        values.join(cities, "city")
+        .where("celsius BETWEEN low AND high")
+        # Grouping by a struct makes Spark shuffle the partial sums anew, and so leaves it free to split the join.
+        .groupBy(F.struct("city", "total", "rounds", "centre").alias("state"))
+        .agg(
+            kept.alias("kept"),
+            (F.first("centre") + shift).alias("mean_celsius"),
+            F.sqrt(F.greatest(F.sum(times * offset * offset) / kept - shift * shift, F.lit(0))).alias("stddev_celsius"),
+            F.min(celsius).alias("coldest"),
+            F.max(celsius).alias("warmest"),
+            F.min(F.struct(F.expr("abs(celsius - low / 2 - high / 2)"), celsius))["celsius"].alias("middle"),
         )
-        unsettled = measured.where(has_outlier).select("city", "total", "low", "high")
-        if unsettled.isEmpty():
-            return finished
+        .select("state.*", "*")
+    )
+    mean, reach = F.col("mean_celsius"), _DEVIATIONS * F.col("stddev_celsius") + _MARGIN
+    centred = F.expr("centre BETWEEN coldest AND warmest")
+    clips = centred & is_finite("stddev_celsius") & ((F.col("coldest") < mean - reach) | (F.col("warmest") > mean + reach))
+    return measured.select(
+        *("city", "total", "kept", "mean_celsius", "stddev_celsius"),
+        (F.col("rounds") + clips.cast("int")).alias("rounds"),
+        F.greatest("coldest", F.when(clips, mean - reach)).alias("low"),
+        F.least("warmest", F.when(clips, mean + reach)).alias("high"),
+        F.when(centred, F.col("centre")).otherwise(F.col("middle")).alias("centre"),
+        (centred & ~clips).alias("settled"),
+    )
