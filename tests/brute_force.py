@@ -52,6 +52,8 @@ def id_of(text: str) -> str:
 
 def elements(text: str) -> list[tuple[tuple[str, ...], object]] | None:
     """Every element with its path, in document order; None if the text is not acceptable XML."""
+    if "\0" in text:
+        return None
     try:
         document = expatbuilder.parseString(text, namespaces=False)
     except ExpatError:

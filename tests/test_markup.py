@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tests import brute_force as bf
-from tests.support import payload
+from tests.support import messages, payload
 from thermoledger.functions import markup
+from thermoledger.operators.readings import parse_messages
 
 
 def fields(texts):
@@ -61,6 +62,13 @@ def test_malformed_text_gives_null_and_leaves_its_neighbours_alone(text):
     assert fields([payload(), text, payload()]) == [bf.fields(payload()), None, bf.fields(payload())]
 
 
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be"])
+def test_a_body_in_utf_16_is_malformed(spark, encoding):
+    body = payload().encode(encoding)
+    assert fields([body.decode()]) == paths([body.decode()]) == [None]
+    assert parse_messages(messages(spark, [body])).select("reject_reason", "city").collect() == [("malformed", None)]
+
+
 def test_a_doctype_inside_a_comment_is_harmless():
     assert fields(["<r><!-- <!DOCTYPE r> --><city>a</city></r>"])[0]["cities"] == ["a"]
 

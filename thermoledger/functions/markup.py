@@ -59,6 +59,9 @@ def _walk(text: str | None, start: Callable, end: Callable, data: Callable | Non
 
     Parsing stops at the first token of a DOCTYPE, so no entity is declared, expanded or fetched.
     """
+    # XML forbids NUL, and the parser would take a text full of them for UTF-16.
+    if not text or "\0" in text:
+        return False
     parser = expat.ParserCreate()
     parser.StartDoctypeDeclHandler = _refuse_doctype
     parser.XmlDeclHandler = _require_version_one
@@ -66,7 +69,7 @@ def _walk(text: str | None, start: Callable, end: Callable, data: Callable | Non
     parser.EndElementHandler = end
     parser.CharacterDataHandler = data
     try:
-        parser.Parse(text or "", True)
+        parser.Parse(text, True)
     except expat.ExpatError:
         return False
     return True
