@@ -12,9 +12,18 @@ from py4j.protocol import Py4JJavaError
 
 from tests import brute_force as bf
 from tests.support import assert_same_rows, celsius, frame, messages, rows_of, utc
-from thermoledger.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_changes, touched_cities, within_reach
+from thermoledger.operators.history import (
+    HISTORY_COLUMNS,
+    HISTORY_SCHEMA,
+    city_states,
+    merge_changes,
+    touched_cities,
+    within_reach,
+)
 from thermoledger.operators.maintenance import audit
+from thermoledger.sinks import history_database, history_table
 from thermoledger.sinks.dialects import PostgreSQL, dialect_of
+from thermoledger.sinks.history_archive import HistoryArchive
 from thermoledger.sinks.history_database import HistoryDatabase, embedded_database
 from thermoledger.sinks.history_table import HistoryTable
 
@@ -80,8 +89,16 @@ def test_extreme_values_survive_the_round_trip(spark, store):
     assert_same_rows(store.read(), rows)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_segments": 2, "large_bytes": 0}])
-def test_any_order_and_batching_gives_the_same_history(spark, tmp_path, options):
+def test_a_name_of_any_length_is_stored_and_found_again(spark, store):
+    texts = [at("x" * 40_000 + ending, hour, 1) for hour in (1, 2) for ending in "ab"]
+    for batch in (texts[:2], texts[2:]):
+        store.merge(messages(spark, batch))
+    assert_same_rows(store.read(), bf.merged([], texts))
+
+
+@pytest.mark.parametrize(("options", "small_batch"), [({}, 0), ({"max_segments": 2}, 1000)])
+def test_any_order_and_batching_gives_the_same_history(spark, tmp_path, monkeypatch, options, small_batch):
+    monkeypatch.setattr(history_table, "_SMALL_BATCH", small_batch)
     rng = random.Random(len(options))
     texts = [at(rng.choice("aaabc"), rng.randrange(0, 120, 6), rng.randrange(3)) for _ in range(90)] + ["", "x"]
     rng.shuffle(texts)
@@ -118,15 +135,63 @@ def test_a_merge_writes_only_what_changes(spark, table, tmp_path):
 def test_a_sound_history_is_relinked_only_from_the_earliest_new_reading(spark):
     stored = history(spark, bf.merged([], [at(city, hour, hour) for city in "ab" for hour in (0, 2, 4, 6)]))
     added = history(spark, bf.added_rows([], [at("a", 4, 0), at("a", 9, 0)]))
-    assert sorted(row.celsius for row in within_reach(stored, touched_cities(added), sound=True).collect()) == [4, 6]
+    touched = touched_cities(added, city_states(stored, sound=True))
+    assert sorted(row.celsius for row in within_reach(stored, touched).collect()) == [4, 6]
     assert within_reach(stored, touched_cities(added)).count() == 4
 
 
 def test_a_clock_that_is_years_behind_leaves_the_weeks_between_settled(spark):
     stored = history(spark, bf.merged([], [at("a", hour, 1) for hour in range(30 * 24)]))
     added = history(spark, bf.added_rows([], [celsius("a", f"{year}-06-01T00:00:00", 1) for year in (2000, 2024)]))
-    weeks = 5
-    assert within_reach(stored, touched_cities(added), sound=True).where("NOT settled").count() == weeks
+    assert within_reach(stored, touched_cities(added, city_states(stored, sound=True))).count() == 1
+
+
+def test_a_batch_opens_no_files_of_weeks_that_it_does_not_reach(spark, table, tmp_path):
+    texts = [at(city, hour, 1) for city in "ab" for hour in range(0, 30 * 24, 6)]
+    table.backfill(messages(spark, texts))
+    table.merge(messages(spark, [at("a", 7 * 24 + 1, 2)]))
+    # Weeks count from Thursday, 1 January 1970, so this one begins on 25 January 2024.
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/*week-*/*.parquet") if "week-2821" not in str(file)}
+    assert len({file.parent.name for file in others}) == 5
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+
+    batch = [at("a", 27 * 24 + 1, 3), at("b", 27 * 24, 1), at("c", 27 * 24, 1), celsius("b", "2000-01-01T00:00:00", 4)]
+    table.merge(messages(spark, batch))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_same_rows(table.read(), bf.merged([], [*texts, at("a", 7 * 24 + 1, 2), *batch]))
+
+
+def test_a_city_is_read_whole_only_for_its_first_batch(spark, store, monkeypatch):
+    def counting(reached, *others):
+        read.append(reached.count())
+        return merge_changes(reached, *others)
+
+    read, stored = [], bf.added_rows([], [at(city, hour, 1) for city in "ab" for hour in range(0, 600, 3)])
+    for module in (history_table, history_database):
+        monkeypatch.setattr(module, "merge_changes", counting)
+    batches = [[at("a", 601, 2)], [at("a", 602, 2), at("new", 0, 1)]]
+    store.load(history(spark, stored))
+    for batch in batches:
+        store.merge(messages(spark, batch))
+    assert read == [200, 1]
+    assert_same_rows(store.read(), bf.merged(stored, sum(batches, [])))
+
+
+def test_rows_that_leave_their_week_or_were_misdated_are_still_found(spark, table):
+    misdated, spike = at("a", 28 * 24, 1), at("b", 1, 999)
+    stored = bf.merged([], [at("a", 0, 1), at("a", 20 * 24, 1), at("b", 0, 1), spike, at("b", 20 * 24, 1)])
+    stored[0] |= {"active_to": utc("2024-01-01T05:00:00")}
+    stored.append(stored[0] | {"id": bf.id_of(misdated), "raw_xml": misdated, "city": "Elsewhere"})
+    batches = [[at("a", 21 * 24, 1)], [at("a", 12 * 24, 1), at("b", 12 * 24, 1), misdated], [at("a", 5 * 24, 1)]]
+    table.load(history(spark, stored))
+    table.merge(messages(spark, [*batches[0], at("b", 21 * 24, 1)]))
+    table.retract()
+    for batch in batches[1:]:
+        table.merge(messages(spark, batch))
+    remaining = [row for row in stored if row["raw_xml"] != spike]
+    assert_same_rows(table.read(), bf.merged(remaining, [*sum(batches, []), at("b", 21 * 24, 1)]))
 
 
 @pytest.mark.parametrize("seed", range(2))
@@ -139,7 +204,8 @@ def test_skipping_settled_weeks_changes_no_result(spark, seed):
 
     stored, batch = bf.merged([], readings(2000, range(-30, 30))), readings(150, range(-50, 50))
     added = history(spark, bf.added_rows(stored, batch))
-    changes = merge_changes(within_reach(history(spark, stored), touched_cities(added), sound=True), added)
+    touched = touched_cities(added, city_states(history(spark, stored), sound=True))
+    changes = merge_changes(within_reach(history(spark, stored), touched), added, touched)
     before = {row["id"]: row for row in stored}
     wanted = [bf.pick(row, "id", *bf.LINKS) for row in bf.merged(stored, batch) if row != before.get(row["id"])]
     assert_same_rows(changes.select("id", *bf.LINKS), wanted)
@@ -186,6 +252,42 @@ def test_a_retracted_reading_reopens_its_predecessor_and_stays_away(spark, table
     assert_same_rows(table.read(), bf.merged([], [kept]))
 
 
+def test_an_interrupted_archiving_is_finished_without_loss_or_doubles(spark, table, tmp_path_factory, monkeypatch):
+    texts = [at("a", 24 * day, 1) for day in range(6)] + ["junk"]
+    table.backfill(messages(spark, texts))
+    archive = HistoryArchive(spark, tmp_path_factory.mktemp("archive"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "remove", lambda *_, **__: 1 / 0)
+        archive.take_from(table, utc("2024-01-02"))
+    archive.take_from(table, utc("2024-01-04"))
+    versions = (table.current(), archive.current())
+    archive.take_from(table, utc("2024-01-04"))
+    table.merge(messages(spark, texts))
+
+    assert (table.current(), archive.current()) == versions
+    assert sorted(row.day.day for row in archive.read().collect()) == [2, 3, 4]
+    assert_same_rows(table.read().union(archive.read().drop("day")), bf.merged([], texts))
+
+
+def test_an_existing_database_table_is_indexed_once_and_not_changed(spark):
+    stored = bf.added_rows([], [at("a", 0, 1), at("a", 1, 1), "junk"])
+    with embedded_database(spark) as settings:
+        earlier = HistoryDatabase(spark, settings)
+        earlier.create_bare()
+        earlier.load(history(spark, stored))
+        indexes = earlier.indexes() | {"readings_city"}
+        for _ in range(2):
+            HistoryDatabase(spark, settings).create()
+            assert earlier.indexes() == indexes and len(indexes) == 2
+        assert_same_rows(earlier.read(), stored)
+
+
+def test_the_environment_names_the_database_of_the_jobs(spark, monkeypatch):
+    monkeypatch.setenv("POSTGRESQL_URL", "jdbc:postgresql://db.example/weather")
+    with history_database.chosen_database(spark, None) as chosen:
+        assert chosen.url == "jdbc:postgresql://db.example/weather"
+
+
 def test_a_failed_database_batch_leaves_the_table_as_it_was(spark, database):
     stored = bf.merged([], [at("a", 0, 1)])
     database.load(history(spark, stored))
@@ -212,8 +314,8 @@ def test_postgresql_statements_and_encoding_on_a_stand_in(spark):
             connection.register(name, encoded.toArrow())
             connection.sql(dialect.update_sql("readings", name))
             connection.sql(dialect.insert_sql("readings", name))
-        key = dialect.index_key("city")
-        matching = connection.sql(f"SELECT city FROM readings WHERE {key} IN (SELECT {key} FROM changed)")
+        same = dialect.same_city_sql("t", "u")
+        matching = connection.sql(f"SELECT city FROM readings t WHERE EXISTS (FROM changed u WHERE {same})")
         assert matching.fetchall() == [("A",), ("A",)]
         read_back = spark.createDataFrame(connection.sql("FROM readings").to_arrow_table(), encoded.schema)
     assert_same_rows(read_back.select(*(dialect.decode(c).alias(c) for c in HISTORY_COLUMNS)), wanted)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from thermoledger.functions.names import place_name
 from thermoledger.functions.times import DAY, instant, period_number
-from thermoledger.operators.readings import READING_COLUMNS, decode, parse
+from thermoledger.operators.readings import READING_COLUMNS, decode, parse, parse_messages
 from thermoledger.operators.timeline import as_of_join, join_back, with_neighbours
+from thermoledger.storage import materialize
 
 HISTORY_SCHEMA = (
     "id STRING, raw_xml STRING, city STRING, timestamp TIMESTAMP_LTZ, celsius DOUBLE, "
@@ -52,89 +53,113 @@ def stored_ids(history: DataFrame) -> DataFrame:
     return history.select("id").hint("merge")
 
 
-def new_rows(payloads: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+def new_rows(messages: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Unlinked history rows for the distinct payloads whose id is not known.
 
     Known payloads are dropped first, so they are never parsed again.
     """
-    if known_ids is not None:
-        # Spark would move an anti join below the de-duplication and shuffle every copy.
-        known = known_ids.withColumn("known", F.lit(True))
-        payloads = payloads.join(known, "id", "left").where("known IS NULL")
+    # Spark would move an anti join below the de-duplication and shuffle every copy.
+    known = known_ids.withColumn("known", F.lit(True))
+    payloads = distinct_payloads(messages).join(known, "id", "left").where("known IS NULL")
     return with_open_interval(parse(payloads)).select(*HISTORY_COLUMNS)
 
 
-def _week(time: str) -> Column:
+def distinct_readings(messages: DataFrame) -> DataFrame:
+    """An unlinked row without ``raw_xml`` per distinct payload. Parsing comes first, so no text is shuffled."""
+    return with_open_interval(parse_messages(messages).select("id", *READING_COLUMNS).distinct())
+
+
+def with_payloads(changes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give a change set's inserts their ``raw_xml``. This is the one shuffle that the payloads cross."""
+    joined = changes.join(distinct_payloads(messages).hint("merge"), "id", "left")
+    return joined.withColumn("raw_xml", F.expr("IF(change = 'insert', raw_xml, NULL)"))
+
+
+def week_of(time: str) -> Column:
     return period_number(time, 7 * DAY)
 
 
-def relink(rows: DataFrame, settled: str = "false") -> DataFrame:
+def relink(rows: DataFrame, known_end: str = "NULL") -> DataFrame:
     """Work out ``active_to`` and ``active_flag`` for the rows that are on a city's timeline.
 
     The former values move to ``old_active_to`` and ``old_active_flag``. Links only look forward,
-    so the rows may be a city's whole timeline or everything from some time on. Ties are collapsed
-    before anything is sorted, which keeps a stuck clock from piling rows into one task.
-
-    Rows that meet the condition ``settled`` (see :func:`within_reach`) are not returned. Before the
-    shuffle they shrink to their week's first time, which is all that earlier rows need of them.
+    so the rows may be a city's whole timeline or everything from some time on. They may even have
+    holes, if the expression ``known_end`` gives the time at which a row's absent successor starts.
+    Ties are collapsed before anything is sorted, which keeps a stuck clock from filling one task.
     """
     rows = rows.where(ON_TIMELINE)
     moment = ["city", "active_from"]
     moments = (
-        rows.groupBy("city", _week("active_from"), F.expr(f"IF({settled}, NULL, active_from)"))
-        .agg(F.min("active_from").alias("active_from"), F.expr("max(struct(celsius, fahrenheit, id)).id AS id"))
-        .select(*moment, "id")
+        rows.selectExpr(
+            f"""stack(2, city, active_from, struct(celsius, fahrenheit, id), city, {known_end})
+                AS (city, active_from, rank)"""
+        )
+        .where("active_from IS NOT NULL")
+        .groupBy(*moment)
+        .agg(F.expr("max(rank).id AS id"))
     )
     ends = with_neighbours(moments, ["city"], "active_from", active_to=("active_from", 1))
     links = ends.selectExpr(*moment, "active_to", "IF(active_to IS NULL, id, NULL) AS current_id")
     stored = rows.withColumnsRenamed({"active_to": "old_active_to", "active_flag": "old_active_flag"})
-    linked = join_back(stored.where(f"NOT ({settled})"), links, moment)
-    return linked.withColumn("active_flag", F.expr("id <=> current_id")).drop("current_id")
+    return join_back(stored, links, moment).withColumn("active_flag", F.expr("id <=> current_id")).drop("current_id")
 
 
 def link_new_history(rows: DataFrame) -> DataFrame:
-    """A complete history from unlinked rows, which are read several times."""
+    """The change set that makes a complete history of unlinked rows, which are read several times."""
     rejected = rows.where(f"NOT {ON_TIMELINE}")
-    return relink(rows).select(*HISTORY_COLUMNS).unionByName(rejected)
+    return relink(rows).select(*rows.columns).unionByName(rejected).withColumn("change", F.lit("insert"))
 
 
-def touched_cities(added: DataFrame) -> DataFrame:
-    """The cities that new rows name, each with its ``earliest_new`` time and its ``new_weeks``."""
-    return (
+def city_states(history: DataFrame, sound: bool) -> DataFrame:
+    """Per city, its ``first_stored`` time and whether its links are known to be ``sound``."""
+    firsts = history.where(ON_TIMELINE).groupBy("city").agg(F.min("active_from").alias("first_stored"))
+    return firsts.withColumn("sound", F.lit(sound))
+
+
+def touched_cities(added: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """The cities that new rows name, with ``earliest_new``, ``new_weeks`` and their :func:`city_states`.
+
+    A city that ``states`` lacks is new, and so is sound. Without ``states``, no city is.
+    """
+    touched = (
         added.where("city IS NOT NULL")
         .groupBy("city")
-        .agg(F.min("timestamp").alias("earliest_new"), F.collect_set(_week("timestamp")).alias("new_weeks"))
+        .agg(F.min("timestamp").alias("earliest_new"), F.collect_set(week_of("timestamp")).alias("new_weeks"))
     )
+    if states is None:
+        return touched.withColumns({"first_stored": F.lit(None).cast("timestamp_ltz"), "sound": F.lit(False)})
+    return touched.join(states.select("city", "first_stored", "sound"), "city", "left").fillna({"sound": True})
 
 
-def within_reach(history: DataFrame, touched: DataFrame, sound: bool = False) -> DataFrame:
-    """The stored rows that matter for a batch's :func:`touched_cities`, and whether each is ``settled``.
+def within_reach(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored rows that matter for a batch's :func:`touched_cities`, which should be a stored table.
 
-    In general that is every row of a touched city. If the stored links are known to be ``sound``,
-    a merge costs only what the batch reaches: intervals that ended before the city's earliest new
-    reading are left out, and those inside a week without new readings are settled. So even a clock
-    that is years behind does not cause all that came since to be linked again.
+    In general that is every row of a touched city. Of a ``sound`` city it is only the intervals that
+    meet a week with new readings, so even a clock that is years behind reaches next to nothing.
     """
-    rows = history.join(touched, "city")
-    if not sound:
-        return rows.select(*history.columns, F.lit(False).alias("settled"))
-    week = _week("active_from")
-    settled = week.eqNullSafe(_week("active_to")) & ~F.array_contains("new_weeks", week)
-    still_valid = rows.where("active_to IS NULL OR active_to > earliest_new")
-    return still_valid.select(*history.columns, settled.alias("settled"))
 
+    def meets(week: Column) -> Column:
+        return week.between(week_of("active_from"), F.coalesce(week_of("active_to"), week))
+
+    reached = F.expr("active_to IS NULL OR active_to > earliest_new") & F.exists("new_weeks", meets)
+    return history.join(touched, "city").where(~F.col("sound") | reached).select(*history.columns, "sound")
 
-def merge_changes(reached: DataFrame, added: DataFrame) -> DataFrame:
+
+def merge_changes(reached: DataFrame, added: DataFrame, touched: DataFrame) -> DataFrame:
     """The smallest change set that adds new rows to a history: ``insert`` and ``update`` rows.
 
-    ``reached`` is what :func:`within_reach` returns. Updates carry no ``raw_xml``, so stored
-    payloads are neither read nor shuffled. ``added`` is read several times.
+    ``reached`` is what :func:`within_reach` returns. Payloads are neither read nor returned; see
+    :func:`with_payloads`. All inputs are read several times.
     """
-    stored = reached.select("id", *VALUE_COLUMNS, "settled", F.lit("update").alias("change"))
-    inserts = added.withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
-    rows = inserts.withColumn("settled", F.lit(False)).unionByName(stored, allowMissingColumns=True)
-    changed = relink(rows, "settled").where(f"change = 'insert' OR {LINKS_CHANGED}").drop("settled")
-    return changed.unionByName(inserts.where(f"NOT {ON_TIMELINE}"), allowMissingColumns=True)
+    stored = reached.drop("raw_xml").withColumn("change", F.lit("update"))
+    inserts = added.drop("raw_xml").withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
+    # A reading before all stored ones ends where those begin, though it reaches none of them.
+    beginnings = touched.where("sound").selectExpr("city", "first_stored AS active_from")
+    rows = inserts.unionByName(stored, allowMissingColumns=True).unionByName(beginnings, allowMissingColumns=True)
+    changed = relink(rows, "IF(sound, active_to, NULL)").where(
+        f"change = 'insert' OR change = 'update' AND {LINKS_CHANGED}"
+    )
+    return changed.drop("sound").unionByName(inserts.where(f"NOT {ON_TIMELINE}"), allowMissingColumns=True)
 
 
 def batch_reach(history: DataFrame, added: DataFrame) -> DataFrame:
@@ -142,20 +167,18 @@ def batch_reach(history: DataFrame, added: DataFrame) -> DataFrame:
     stored = history.groupBy("city").agg(
         F.count("*").alias("stored_rows"), F.max("active_from").alias("head")
     )
-    late = F.when(F.col("timestamp") < F.col("head"), F.col("count")).otherwise(0)
-    # Counting per second first bounds what a busy city brings to the join.
     return (
         added.where("city IS NOT NULL")
-        .groupBy("city", "timestamp")
-        .count()
-        .join(stored, "city", "left")
-        .groupBy("city")
+        .join(materialize(stored, "stored-cities"), "city", "left")
+        # Grouping by a struct makes Spark shuffle the partial counts anew, and so leaves it free to split the join.
+        .groupBy(F.struct("city").alias("key"))
         .agg(
-            F.sum("count").alias("new_rows"),
+            F.count("*").alias("new_rows"),
             F.min("timestamp").alias("earliest_new"),
             F.coalesce(F.max("stored_rows"), F.lit(0)).alias("stored_rows"),
-            F.sum(late).alias("late_rows"),
+            F.count_if(F.col("timestamp") < F.col("head")).alias("late_rows"),
         )
+        .select("key.city", "new_rows", "earliest_new", "stored_rows", "late_rows")
     )
 
 
@@ -174,7 +197,8 @@ def closed_predecessors(history: DataFrame, added: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("active_to"), F.count("*").alias("followers"))
     )
     rows = stored.selectExpr("id", "city", "active_from", "active_to AS old_active_to")
-    return rows.join(closings, ["city", "active_from"]).select(*rows.columns, "active_to", "followers")
+    closed = rows.join(materialize(closings, "closings"), ["city", "active_from"])
+    return closed.select(*rows.columns, "active_to", "followers")
 
 
 def valid_at(history: DataFrame, moment: datetime) -> DataFrame:

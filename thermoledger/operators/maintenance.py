@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoledger.functions.temperatures import COLDEST, WARMEST
+from thermoledger.functions.times import instant
 from thermoledger.operators.history import (
     LINKS_CHANGED,
     ON_TIMELINE,
@@ -59,10 +62,16 @@ def retractions(history: DataFrame, low: float = COLDEST, high: float = WARMEST)
     celsius = F.col("celsius")
     impossible = celsius.isNotNull() & (F.isnan(celsius) | ~celsius.between(low, high))
     deleted = history.where(impossible).select("id", *VALUE_COLUMNS, F.lit("delete").alias("change"))
-    remaining = history.where(~impossible).join(deleted.select("city").distinct(), "city", "left_semi")
+    touched = materialize(deleted.select("city").distinct(), "touched-cities")
+    remaining = history.where(~impossible).join(touched, "city", "left_semi")
     return deleted.unionByName(repairs(remaining).select(*deleted.columns))
 
 
+def ended_by(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows that matter to no moment from ``cutoff`` on: their interval is over and they hold no flag."""
+    return history.where((F.col("active_to") <= instant(cutoff)) & ~F.col("active_flag").eqNullSafe(True))
+
+
 def _same_temperature(unit: str) -> Column:
     new, old = F.col(unit), F.col(f"old_{unit}")
     return new.eqNullSafe(old) | (F.abs(new - old) <= _SAME_TEMPERATURE).eqNullSafe(True)
@@ -96,7 +105,7 @@ def reparse_corrections(history: DataFrame) -> DataFrame:
     corrections = misread.drop("old_city")
     neighbours = (
         history.select("id", *VALUE_COLUMNS, F.lit("relinked").alias("change"))
-        .join(touched, "city", "left_semi")
+        .join(materialize(touched, "touched-cities"), "city", "left_semi")
         .join(corrections.select("id"), "id", "left_anti")
     )
     return (

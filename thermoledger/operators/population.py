@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermoledger.functions.names import place_name
 from thermoledger.functions.times import stated_time
 from thermoledger.operators.timeline import as_of_join, greatest_per_key, with_neighbours
+from thermoledger.storage import materialize
 
 PLACE = ("country", "city_p")
 POPULATION_SCHEMA = "country STRING, city_p STRING, population DOUBLE"
@@ -101,8 +102,10 @@ def with_population_as_of(readings: DataFrame, updates: DataFrame) -> DataFrame:
     A name known in several countries by then gives a row for each, and an unknown one gives nulls.
     """
     dated = _dated(updates).select(F.struct(*PLACE).alias("place"), "active_from", "population")
+    dated = materialize(dated, "dated-populations")
     places = dated.groupBy("place").agg(F.min("active_from").alias("known_since"))
     placed = readings.join(places, F.expr("city = place.city_p AND timestamp >= known_since"), "left")
+    placed = materialize(placed, "placed-readings")
     matched = as_of_join(placed, dated, "place", "timestamp", ["active_from", "population"])
     return matched.select(*readings.columns, "place.country", "population")
 

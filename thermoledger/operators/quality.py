@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from thermoledger.functions.markup import xml_paths
 from thermoledger.functions.times import utc_day, whole_seconds_between
-from thermoledger.operators.history import distinct_payloads, stored_ids
+from thermoledger.operators.history import distinct_readings, stored_ids
 from thermoledger.operators.live import is_recent
 from thermoledger.operators.readings import (
     READING_COLUMNS,
     decode,
-    parse,
     parse_messages,
     valid_readings,
 )
@@ -103,7 +102,7 @@ def repeats(messages: DataFrame, history: DataFrame) -> DataFrame:
 
 def conflicts(messages: DataFrame) -> DataFrame:
     """The cities and times for which distinct payloads state different temperatures."""
-    readings = parse(distinct_payloads(messages)).where("reject_reason IS NULL")
+    readings = distinct_readings(messages).where("city IS NOT NULL")
     return (
         readings.groupBy(*READING_COLUMNS)
         .count()

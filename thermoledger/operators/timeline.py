@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermoledger.functions.times import DAY, period_number
+from thermoledger.storage import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -70,12 +71,19 @@ def with_neighbours(
     )
 
 
-def _running_max(sliced: DataFrame, values: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
-    """A running maximum within each ``_slice``, raised to what earlier slices of ``values`` hold."""
+def with_running_max(
+    rows: DataFrame, key: str, order: str, slice_of: Column, value: str, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's rows up to and including each row.
+
+    ``order`` must be unique within a key, and ``slice_of`` must never decrease along it. The rows
+    are read twice: for a running maximum within each slice, and for what earlier slices hold.
+    """
+    sliced = rows.withColumn("_slice", slice_of)
     in_slice = Window.partitionBy(key, "_slice").orderBy(order)
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        values.groupBy(key, "_slice")
+        sliced.groupBy(key, "_slice")
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier_slices))
     )
@@ -87,18 +95,6 @@ def _running_max(sliced: DataFrame, values: DataFrame, key: str, order: str, val
     )
 
 
-def with_running_max(
-    rows: DataFrame, key: str, order: str, slice_of: Column, value: str, name: str
-) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows up to and including each row.
-
-    ``order`` must be unique within a key, and ``slice_of`` must never decrease along it. The rows
-    are read twice.
-    """
-    sliced = rows.withColumn("_slice", slice_of)
-    return _running_max(sliced, sliced, key, order, value, name)
-
-
 def as_of_join(
     probes: DataFrame, facts: DataFrame, key: str, at: str, order: Sequence[str]
 ) -> DataFrame:
@@ -106,16 +102,12 @@ def as_of_join(
 
     ``order`` names the columns of ``facts`` to add, the time first; the rest break ties. They are
     null for probes without such a fact. Probes and facts are merged into one timeline of distinct
-    times, so the work is linear in both and no pairs are formed.
+    times, so the work is linear in both and no pairs are formed. Facts are read once, probes twice.
     """
     time = order[0]
     asked = probes.select(key, at, F.lit(True).alias("_asked"))
     known = facts.select(key, F.col(time).alias(at), F.struct(*order).alias("_fact"))
-    events = (
-        asked.unionByName(known, allowMissingColumns=True)
-        .dropna(subset=[key, at])
-        .withColumn("_slice", period_number(at, DAY))
-    )
-    moments = events.groupBy(key, "_slice", at).agg(*(F.max(c).alias(c) for c in ("_asked", "_fact")))
-    answers = _running_max(moments, events, key, at, "_fact", "_answer").where("_asked")
+    events = asked.unionByName(known, allowMissingColumns=True).where(F.isnotnull(key) & F.isnotnull(at))
+    moments = materialize(events.groupBy(key, at).agg(*(F.max(c).alias(c) for c in ("_asked", "_fact"))), "moments")
+    answers = with_running_max(moments, key, at, period_number(at, DAY), "_fact", "_answer").where("_asked")
     return join_back(probes, answers.select(key, at, "_answer.*"), [key, at])

@@ -7,6 +7,7 @@ TOPIC_AS_OF = datetime(2024, 1, 30, 15, tzinfo=UTC)
 HISTORY_AS_OF = datetime(2024, 1, 13, tzinfo=UTC)
 
 SNAPSHOT_MOMENT = datetime(2024, 1, 5, 12, tzinfo=UTC)
+ARCHIVE_CUTOFF = datetime(2024, 1, 8, tzinfo=UTC)
 FORECAST_SPLIT = datetime(2024, 1, 10, tzinfo=UTC)
 
 # The reporting period, with both ends included.

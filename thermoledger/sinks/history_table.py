@@ -1,11 +1,27 @@
-"""The history, stored as Parquet."""
+"""The history, stored as Parquet and partitioned by time.
+
+Every row has a *home*, which is its folder within a segment:
+
+- ``week-N`` if its whole interval lies in that week,
+- ``edge`` if it is open, crosses into another week, or its week has too few rows for a folder,
+- ``untimed`` if it is on no city's timeline.
+
+A payload is written once. Later changes to its row are small edits without ``raw_xml``, in
+``edits.<home>``, or in ``strays.<home>`` once the row may have left its week. So a merge reads the
+weeks of its readings, the edge and the strays, and nothing of other weeks.
+
+Two narrow folders make that enough. ``cities`` says where each city's timeline begins and whether
+its links are known to be right; if they are not, the city is read whole once. ``ids`` lists the
+payloads that cannot be found by the time they state: loaded ones, which another parser may have
+dated, and removed ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoledger.functions.temperatures import COLDEST, WARMEST
@@ -13,24 +29,54 @@ from thermoledger.operators import maintenance
 from thermoledger.operators.history import (
     HISTORY_COLUMNS,
     HISTORY_SCHEMA,
+    ON_TIMELINE,
     VALUE_COLUMNS,
-    distinct_payloads,
+    city_states,
+    distinct_readings,
     link_new_history,
     merge_changes,
-    new_rows,
     stored_ids,
     touched_cities,
+    week_of,
+    with_payloads,
     within_reach,
 )
-from thermoledger.operators.readings import decode
 from thermoledger.operators.timeline import greatest_per_key
 from thermoledger.sinks.versioned import Version, VersionedTable
 from thermoledger.storage import staged
 
-# A batch of at most this many messages has few enough ids, of 32 bytes each, to broadcast.
+# A batch of at most this many payloads has few enough ids, of 32 bytes each, to broadcast.
 _SMALL_BATCH = 1_000_000
+# A week gets a folder if it has this many rows, or this share of the rows being written.
+_WEEK_ROWS, _WEEK_SHARE = 100_000, 0.02
+
+_SCHEMA = (
+    f"{HISTORY_SCHEMA}, change STRING, version BIGINT, home STRING, strayed BOOLEAN, "
+    "first_stored TIMESTAMP_LTZ, sound BOOLEAN"
+)
+_EDIT_COLUMNS = ("version", "change", "home", "strayed", *VALUE_COLUMNS)
+_FOLDER = """CASE change
+    WHEN 'insert' THEN 'rows.' || home
+    WHEN 'id' THEN 'ids'
+    WHEN 'city' THEN 'cities'
+    ELSE IF(strayed, 'strays.', 'edits.') || home
+END"""
+
+
+def _rows_per_week(rows: DataFrame) -> dict[int | None, int]:
+    return dict(rows.groupBy(week_of("active_from")).count().collect())
 
-_EDIT_COLUMNS = ("version", "change", *VALUE_COLUMNS)
+
+def _own_week() -> Column:
+    """The name of the week that holds a row's whole interval, if one does."""
+    week = week_of("active_from")
+    return F.when(week == week_of("active_to"), F.concat(F.lit("week-"), week))
+
+
+def _home(rows_per_week: dict[int | None, int]) -> Column:
+    enough = min(_WEEK_ROWS, _WEEK_SHARE * sum(rows_per_week.values()))
+    busy = [f"week-{week}" for week, rows in rows_per_week.items() if rows >= enough]
+    return F.when(~F.expr(ON_TIMELINE), "untimed").when(_own_week().isin(busy), _own_week()).otherwise("edge")
 
 
 def _latest(edits: DataFrame) -> DataFrame:
@@ -38,59 +84,49 @@ def _latest(edits: DataFrame) -> DataFrame:
 
 
 def _overlay(inserts: DataFrame, edits: DataFrame, how: str) -> DataFrame:
-    """Apply to each insert its latest edit. A full join also keeps edits to rows stored elsewhere."""
+    """Apply to each insert its latest edit. A full join also keeps edits to rows stored elsewhere.
+
+    Of a deleted insert only the id is left, with ``id`` as its change.
+    """
     latest = _latest(edits).select("id", F.struct(*_EDIT_COLUMNS).alias("edit"))
-    return (
-        inserts.join(latest, "id", how)
-        .withColumn("row", F.coalesce("edit", F.struct(*_EDIT_COLUMNS)))
-        .selectExpr(
-            "id",
-            "raw_xml",
-            *(f"row.{column}" for column in (*VALUE_COLUMNS, "version")),
-            "IF(row.change = 'delete', 'delete', coalesce(change, row.change)) AS change",
-        )
+    gone = F.expr("change IS NOT NULL AND edit.change <=> 'delete'")
+    row = F.when(~gone, F.coalesce("edit", F.struct(*_EDIT_COLUMNS)))
+    return inserts.join(latest, "id", how).select(
+        "id",
+        F.when(~gone, F.col("raw_xml")).alias("raw_xml"),
+        *(row[column].alias(column) for column in _EDIT_COLUMNS if column != "change"),
+        F.when(gone, "id").otherwise(F.coalesce("change", "edit.change")).alias("change"),
     )
 
 
-def _ids_in_batch(ids: DataFrame, small_batch: DataFrame) -> DataFrame:
-    """The stored ids that a small batch repeats, found without shuffling the table."""
-    return F.broadcast(ids.join(F.broadcast(decode(small_batch).select("id")), "id", "left_semi"))
-
-
-def _reached(inserts: DataFrame, edits: DataFrame, touched: DataFrame, sound: bool) -> DataFrame:
-    """The current rows within a batch's reach. Only those in reach are matched to the edits."""
-    unedited = within_reach(inserts, touched, sound).join(edits.select("id"), "id", "left_anti")
-    edited = within_reach(_latest(edits).where("change != 'delete'"), touched, sound)
-    return unedited.drop("raw_xml").unionByName(edited)
+def _stacked(rows: DataFrame, **more: DataFrame) -> DataFrame:
+    """``rows``, and under them other kinds of rows with their name as ``change``."""
+    for change, others in more.items():
+        rows = rows.unionByName(others.withColumn("change", F.lit(change)), allowMissingColumns=True)
+    return rows
 
 
 class HistoryTable(VersionedTable):
-    """A history in which every operation is one atomic commit of just the rows that change.
-
-    A payload is written once, as an ``insert``. Later changes to its row are small edits without
-    ``raw_xml``, which reading overlays and compaction folds in. The note ``sound`` records that all
-    intervals and flags are known to be right, which lets merges skip the past. A table of
-    ``large_bytes`` or more is never shuffled to check a small batch for repeats.
-    """
+    """A history in which every operation is one atomic commit of just the rows that change."""
 
-    def __init__(self, spark: SparkSession, path: str, large_bytes: int = 1 << 30, **options):
-        super().__init__(spark, path, f"{HISTORY_SCHEMA}, change STRING, version BIGINT", **options)
-        self._large_bytes = large_bytes
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, _SCHEMA, **options)
+        self._listings: dict[str, list[str]] = {}
 
     def read(self, version: Version | None = None) -> DataFrame:
-        inserts, edits = self._inserts_and_edits((version or self.current()).segments)
-        rows = _overlay(inserts, edits, "left").where("change != 'delete'") if edits.inputFiles() else inserts
-        return rows.select(*HISTORY_COLUMNS)
+        return self._current_rows((version or self.current()).segments).select(*HISTORY_COLUMNS)
 
     def load(self, history: DataFrame, sound: bool = False) -> None:
         """Replace the table with the rows of an existing history, exactly as they are."""
-        inserts = history.selectExpr(*HISTORY_COLUMNS, "'insert' AS change", "0L AS version")
-        self.replace(inserts, sound=sound)
+        inserts = history.select(*HISTORY_COLUMNS).withColumn("home", _home(_rows_per_week(history)))
+        inserts = inserts.withColumn("change", F.lit("insert"))
+        self.replace(_stacked(inserts, id=history.select("id"), city=city_states(history, sound)))
 
     def backfill(self, messages: DataFrame) -> None:
         """Replace the table with the history of a backlog of messages."""
-        with staged(new_rows(distinct_payloads(messages)), "new-rows") as rows:
-            self.load(link_new_history(rows), sound=True)
+        with staged(distinct_readings(messages), "readings") as rows:
+            inserts = with_payloads(link_new_history(rows), messages).withColumn("home", _home(_rows_per_week(rows)))
+            self.replace(_stacked(inserts, city=city_states(rows, sound=True)))
 
     def merge(self, messages: DataFrame) -> None:
         """Add the payloads that are not stored yet and splice them into their cities' intervals.
@@ -101,55 +137,130 @@ class HistoryTable(VersionedTable):
         if not base.segments:
             self.backfill(messages)
             return
-        inserts, edits = self._inserts_and_edits(base.segments)
-        known = inserts.select("id").union(edits.where("change = 'delete'").select("id"))
-        is_large = sum(base.segments.values()) >= self._large_bytes
-        if is_large and messages.count() <= _SMALL_BATCH:
-            known = _ids_in_batch(known, messages)
-        else:
-            known = stored_ids(known)
-
-        with staged(new_rows(distinct_payloads(messages), known), "new-rows") as added:
+        with ExitStack() as scratch:
+            hold = scratch.enter_context
+            readings = hold(staged(distinct_readings(messages), "readings"))
+            weeks = _rows_per_week(readings)
+            homes = {"edge", *(f"week-{week}" for week in weeks)}
+            added = hold(staged(self._unknown(base.segments, readings, sum(weeks.values()), homes), "new-rows"))
             if added.isEmpty():
                 return
-            # Unless Spark knows the size of the cities beforehand, it starts by shuffling the table.
-            cities = touched_cities(added)
-            with staged(cities, "touched-cities") if is_large else nullcontext(cities) as touched:
-                reached = _reached(inserts, edits, touched, base.notes["sound"])
-                self._apply(merge_changes(reached, added), base)
+
+            touched = hold(staged(touched_cities(added, self._cities(base.segments)), "touched-cities"))
+            reached = self._reached(base.segments, touched, homes if touched.where("NOT sound").isEmpty() else None)
+            left_its_week = F.col("home").startswith("week-") & ~_own_week().eqNullSafe(F.col("home"))
+            changes = with_payloads(merge_changes(reached, added, touched), messages).withColumns(
+                {"home": F.coalesce("home", _home(weeks)), "strayed": F.col("strayed") | left_its_week}
+            )
+            cities = touched.where("NOT (sound AND first_stored <= earliest_new) OR first_stored IS NULL").selectExpr(
+                "city", "least(first_stored, earliest_new) AS first_stored", "true AS sound"
+            )
+            self._commit_changes(changes, cities, base)
 
     def repair(self) -> DataFrame:
         """Put every city's intervals and flag right, and return what changed."""
-        base = self.current()
-        return self._apply(maintenance.repairs(self.read(base)), base, sound=True)
+        return self._maintain(maintenance.repairs, makes_sound=True)
 
     def reparse(self) -> DataFrame:
-        """Read every stored payload with the current rules, and return what changed."""
-        base = self.current()
-        return self._apply(maintenance.reparse_corrections(self.read(base)), base)
+        """Read every stored payload with the current rules, and return what changed.
+
+        Run this whenever the rules change, since merges look for a repeated payload at the time it states.
+        """
+        return self._maintain(maintenance.reparse_corrections)
 
     def retract(self, low: float = COLDEST, high: float = WARMEST) -> DataFrame:
         """Delete impossible temperatures, and return what changed.
 
         The ids are remembered, so a retracted payload does not come back when it is sent again.
         """
-        base = self.current()
-        return self._apply(maintenance.retractions(self.read(base), low, high), base)
+        return self._maintain(lambda history: maintenance.retractions(history, low, high))
 
-    def _apply(self, changes: DataFrame, base: Version, **notes) -> DataFrame:
-        stamped = changes.withColumn("version", F.lit(base.number + 1).cast("bigint"))
-        return self.append(stamped, base, **notes).drop("version")
+    def remove(self, ids: DataFrame, **notes) -> None:
+        """Delete rows from the beginning of their cities' timelines, leaving all other rows as they are."""
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        # With edits in a folder of their own, Spark sees when they are few and then overlays them
-        # without shuffling the payloads.
-        rows.withColumn("is_edit", F.expr("change != 'insert'")).write.parquet(path, partitionBy="is_edit")
+        def deletes(history: DataFrame) -> DataFrame:
+            return history.join(ids, "id", "left_semi").select("id", *VALUE_COLUMNS, F.lit("delete").alias("change"))
 
-    def _inserts_and_edits(self, segments: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-        def scan(part: str) -> DataFrame:
-            return self._scan(list(filter(self._folder.has, (f"{name}/{part}" for name in segments))))
+        self._maintain(deletes, **notes)
 
-        return scan("is_edit=false"), scan("is_edit=true")
+    def _maintain(self, changes_of: Callable[[DataFrame], DataFrame], makes_sound: bool = False, **notes) -> DataFrame:
+        """Commit edits that may move or delete any row, and find every city's beginning anew."""
+        base = self.current()
+        rows = self._current_rows(base.segments)
+        with staged(changes_of(rows.select(*HISTORY_COLUMNS)), "changes") as changes:
+            untouched = rows.join(changes, "id", "left_anti").select("city", "active_from")
+            after = untouched.union(changes.where("change != 'delete'").select(*untouched.columns))
+            before = self._cities(base.segments).selectExpr("city", "sound AS was_sound")
+            cities = city_states(after, makes_sound).join(before, "city", "full")
+            cities = cities.selectExpr("city", "first_stored", "coalesce(sound OR was_sound, true) AS sound")
+            edits = changes.join(rows.select("id", "home"), "id").withColumn("strayed", F.lit(True))
+            return self._commit_changes(edits, cities, base, **notes).where("change != 'city'").select(*changes.columns)
+
+    def _commit_changes(self, changes: DataFrame, cities: DataFrame, base: Version, **notes) -> DataFrame:
+        stamped = _stacked(changes, city=cities).withColumn("version", F.lit(base.number + 1).cast("bigint"))
+        return self.append(stamped, base, **notes)
+
+    def _folders(self, segments: Iterable[str], wanted: Callable[[str, str], bool]) -> DataFrame:
+        """The rows of the segments' folders for which ``wanted(kind, home)`` holds."""
+        return self._scan([path for path, kind, home in self._listed(segments) if wanted(kind, home)])
+
+    def _listed(self, segments: Iterable[str]) -> list[tuple[str, str, str]]:
+        # A segment never changes, so it is listed once for as long as it stays in use.
+        listings = self._listings = {name: self._listings.get(name) or self._folder.names(name) for name in segments}
+        return [
+            (f"{segment}/{name}", *name.removeprefix("part=").partition(".")[::2])
+            for segment, names in listings.items()
+            for name in names
+            if name.startswith("part=")
+        ]
+
+    def _current_rows(self, segments: Iterable[str]) -> DataFrame:
+        """All rows as they now stand. Only homes that have edits are joined with them."""
+        edited = {home for _, kind, home in self._listed(segments) if kind in ("edits", "strays")}
+        rows = self._folders(segments, lambda kind, home: kind == "rows" and home not in edited)
+        if not edited:
+            return rows
+        inserts = self._folders(segments, lambda kind, home: kind == "rows" and home in edited)
+        overlaid = _overlay(inserts, self._folders(segments, lambda kind, _: kind in ("edits", "strays")), "left")
+        return overlaid.where("change = 'insert'").unionByName(rows.select(*overlaid.columns))
+
+    def _cities(self, segments: Iterable[str]) -> DataFrame:
+        states = self._folders(segments, lambda kind, _: kind == "cities")
+        return greatest_per_key(states, ["city"], ["version", "first_stored", "sound"])
+
+    def _unknown(self, segments: Iterable[str], readings: DataFrame, count: int, homes: set[str]) -> DataFrame:
+        """The readings whose id is not stored. For a small batch the stored ids are not shuffled."""
+        known = self._folders(segments, lambda kind, home: kind in ("ids", "strays") or home in homes or home == "untimed")
+        if count > _SMALL_BATCH:
+            return readings.join(stored_ids(known), "id", "left_anti")
+        repeated = known.select("id").join(F.broadcast(readings.select("id")), "id", "left_semi")
+        return readings.join(F.broadcast(repeated), "id", "left_anti")
+
+    def _reached(self, segments: Iterable[str], touched: DataFrame, homes: set[str] | None) -> DataFrame:
+        """The current rows within a batch's reach, from these homes or else from all."""
+
+        def is_read(home: str) -> bool:
+            return home != "untimed" if homes is None else home in homes
+
+        inserts = self._folders(segments, lambda kind, home: kind == "rows" and is_read(home))
+        edits = self._folders(segments, lambda kind, home: kind == "strays" or kind == "edits" and is_read(home))
+        unedited = within_reach(inserts.select("id", *_EDIT_COLUMNS), touched).join(edits, "id", "left_anti")
+        return unedited.unionByName(within_reach(_latest(edits).where("change != 'delete'"), touched))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        complete = rows.unionByName(self._scan([]), allowMissingColumns=True)
+        ordered = complete.withColumn("part", F.expr(_FOLDER)).sortWithinPartitions("part", "city")
+        ordered.write.parquet(path, partitionBy="part")
 
     def _combined(self, segments: Sequence[str]) -> DataFrame:
-        return _overlay(*self._inserts_and_edits(segments), "full")
+        inserts = self._folders(segments, lambda kind, _: kind == "rows")
+        folded = _overlay(inserts, self._folders(segments, lambda kind, _: kind in ("edits", "strays")), "full")
+        is_insert = F.col("change") == "insert"
+        rehomed = folded.withColumns(
+            {
+                "home": F.when(is_insert, _home(_rows_per_week(inserts))).otherwise(F.col("home")),
+                "strayed": F.when(~is_insert, F.col("strayed")),
+            }
+        )
+        ids = self._folders(segments, lambda kind, _: kind == "ids").select("id")
+        return _stacked(rehomed, id=ids, city=self._cities(segments))

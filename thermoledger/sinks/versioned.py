@@ -165,6 +165,10 @@ class RankedTable(VersionedTable):
         self._keys = keys
         self._rank = rank
 
+    def every_row(self) -> DataFrame:
+        """The stored rows, outranked ones included. Unlike :meth:`read`, this needs no shuffle."""
+        return self._scan(list(self.current().segments))
+
     def _combined(self, segments: Sequence[str]) -> DataFrame:
         rows = self._scan(segments)
         if len(segments) < 2:

@@ -1,4 +1,7 @@
-"""Folders on the storage that the whole cluster shares (HDFS, an object store or a local disk)."""
+"""Folders on the storage that the whole cluster shares.
+
+Commits rely on atomic renames, which HDFS and mounted disks have and S3-style object stores lack.
+"""
 
 from __future__ import annotations
 
@@ -34,11 +37,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist yet."""
-        if not self.has(""):
+    def names(self, within: str = "") -> list[str]:
+        """The names of the entries of the folder, or of a subfolder; none if it does not exist yet."""
+        if not self.has(within):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._entry(""))]
+        return [status.getPath().getName() for status in self._fs.listStatus(self._entry(within))]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, found without fetching the others."""
@@ -48,6 +51,9 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
+    def file_count(self, name: str) -> int:
+        return self._fs.getContentSummary(self._entry(name)).getFileCount() if self.has(name) else 0
+
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._entry(name))
 
@@ -124,7 +130,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared Parquet table and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, lets each consumer prune
-    columns, and gives the optimizer the true size to choose joins by.
+    columns, and gives the optimizer the true size to choose joins by. Adaptive execution can also
+    split a hot key in a join with such a table, which it cannot in a join with an aggregate.
     """
     return _written(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
 
