@@ -27,6 +27,14 @@ SCHEMAS = {
     "population_updates": {"city": _TEXT, "country": _TEXT, "population_m": _NUMBER, "updated_at_ts": _TEXT},
     "population_files": {"file_name": _TEXT, "body": _TEXT, "modified_at": _TIME},
     "history_lookups": {"lookup_id": pa.int64(), "city": _TEXT, "asked_for": _TIME},
+    "broker_records": {
+        "topic": _TEXT,
+        "partition_id": pa.int32(),
+        "partition_offset": pa.int64(),
+        "msg_key": _TEXT,
+        "value": pa.binary(),
+        "received_at": _TIME,
+    },
 }
 
 _CITIES = ["HOT TOWN"] * 6 + [" hot  town ", "ÅRHUS", "århус", "twin", "o'neil-on-sea", "tab\tname"]
@@ -181,6 +189,10 @@ def write_awkward_archive(folder: Path, empty: bool = False) -> str:
         "population_files": _files(rng),
         "history_lookups": _lookups(rng),
     }
+    tables["broker_records"] = [
+        message | {"topic": "temperatures" if n % 7 else "other", "partition_id": n % 3, "partition_offset": n // 3}
+        for n, message in enumerate(tables["station_messages"])
+    ]
     for table, rows in tables.items():
         write_table(folder / f"{table}.parquet", table, [] if empty else rows)
     return str(folder)

@@ -31,6 +31,26 @@ def delay(message: dict) -> int:
     return (message["received_at"] - message["timestamp"]) // timedelta(seconds=1)
 
 
+def _schema_of(files):
+    def kind(value):
+        if type(value) is int and -(2**63) <= value < 2**63:
+            return "bigint"
+        names = {bool: "boolean", list: "array", dict: "struct", str: "string"}
+        return names.get(type(value), "double")
+
+    seen = [
+        {"field": field, "value": value}
+        for file in files
+        for item in bf.json_objects(file["body"]) or []
+        for field, value in item.items()
+    ]
+    for (field,), rows in grouped(seen, "field").items():
+        kinds = [kind(value) for value in column(rows, "value") if value is not None]
+        mixed = "double" if set(kinds) == {"bigint", "double"} else "string"
+        data_type = kinds[0] if len(set(kinds)) == 1 else mixed
+        yield {"field": field, "data_type": data_type, "filled": len(kinds)}
+
+
 @cache
 def expected(archive: str) -> Expected:
     return Expected(archive)
@@ -46,6 +66,7 @@ class Expected:
         self.history = table("reading_history")
         self.updates = table("population_updates")
         self.files = table("population_files")
+        self.records = table("broker_records")
         self.messages = []
         for message in table("station_messages"):
             text = bf.text_of(message["value"])
@@ -153,23 +174,26 @@ class Expected:
                 yield {"file_name": file["file_name"], "readable": items is not None, **bf.typed_update(item)}
 
     def population_schema_inference(self):
-        def kind(value):
-            if type(value) is int and -(2**63) <= value < 2**63:
-                return "bigint"
-            names = {bool: "boolean", list: "array", dict: "struct", str: "string"}
-            return names.get(type(value), "double")
+        return _schema_of(self.files)
 
-        seen = [
-            {"field": field, "value": value}
-            for file in self.files
-            for item in bf.json_objects(file["body"]) or []
-            for field, value in item.items()
-        ]
-        for (field,), rows in grouped(seen, "field").items():
-            kinds = [kind(value) for value in column(rows, "value") if value is not None]
-            mixed = "double" if set(kinds) == {"bigint", "double"} else "string"
-            data_type = kinds[0] if len(set(kinds)) == 1 else mixed
-            yield {"field": field, "data_type": data_type, "filled": len(kinds)}
+    def population_drift_stream(self):
+        started = min((file["modified_at"] for file in self.files if bf.json_objects(file["body"])), default=AS_OF)
+        schema = {r["field"]: r["data_type"] for r in _schema_of(f for f in self.files if f["modified_at"] <= started)}
+        for file in self.files:
+            objects, own = bf.json_objects(file["body"]), {r["field"]: r["data_type"] for r in _schema_of([file])}
+            for field in {None} if objects is None else {*schema, *own}:
+                values = [item.get(field) for item in objects or []]
+                wanted, found = schema.get(field), own.get(field)
+                fits = wanted in (found, "string") or (wanted, found) == ("double", "bigint")
+                findings = {
+                    "unreadable": objects is None,
+                    "new_field": wanted is None,
+                    "wrong_type": not fits and any(value is not None for value in values),
+                    "missing": None in values,
+                }
+                if finding := next(filter(findings.get, findings), None):
+                    types = {"expected_type": wanted, "found_type": found}
+                    yield {"file_name": file["file_name"], "field": field, "finding": finding, **types}
 
     def population_dimension_stream(self):
         return _each(bf.winning_updates(self.read_population_files()), "country", "city_p", "population")
@@ -240,6 +264,13 @@ class Expected:
         rejected = (message for message in self.messages if message["reject_reason"])
         return _each(rejected, "msg_offset", "received_at", "reject_reason", "raw_xml")
 
+    def broker_quarantine_stream(self):
+        for record in self.records:
+            text = bf.text_of(record["value"])
+            if record["topic"] == "temperatures" and (reason := bf.parsed(text)["reject_reason"]):
+                position = {"msg_partition": record["partition_id"], "msg_offset": record["partition_offset"]}
+                yield position | {"received_at": record["received_at"], "reject_reason": reason, "raw_xml": text}
+
     def enriched_readings_stream(self):
         return bf.enriched(_each(self.valid, "msg_offset", *READING), bf.winning_updates(self.updates))
 
@@ -251,6 +282,17 @@ class Expected:
     def history_merge(self):
         return bf.merged(self.history, self._texts)
 
+    def history_database_takeover(self):
+        for row in self.history_merge():
+            stored = self._stored.get(row["id"])
+            change = "unchanged" if stored and pick(stored, *LINKS) == pick(row, *LINKS) else "updated"
+            yield pick(row, "id", *READING, *LINKS) | {"change": change if stored else "inserted"}
+
+    def history_archive(self):
+        for row in self.history:
+            moves = row["active_to"] and row["active_to"] <= utc("2024-01-08") and not row["active_flag"]
+            yield row | {"place": "archive" if moves else "history", "day": row["active_to"].date() if moves else None}
+
     def history_stream_restart(self):
         return _each(self.history_merge(), "id", *READING, *LINKS)
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import os
+import re
 import subprocess
 import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests.support import celsius, messages
+from thermoledger import storage
 from thermoledger.functions import markup
-from thermoledger.operators import baselines, history
+from thermoledger.operators import history, maintenance
 from thermoledger.plans import jobs
+from thermoledger.settings import Topic
 from thermoledger.sinks.history_table import HistoryTable
-from thermoledger.sources.archive import MESSAGE_SCHEMA
-from thermoledger.sources.topic import watch_parquet
+from thermoledger.sources.topic import subscribe
 from thermoledger.streaming.exports import EnrichedReadings
 from thermoledger.streaming.history import start_history_stream
 from thermoledger.streaming.queries import run_through, running
@@ -46,6 +48,23 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def plans_of_job(spark, samples, monkeypatch, capsys):
+    """A job's formatted plan, together with those of the tables that it stores on the way."""
+    written = storage._written
+
+    def explained_first(rows, path):
+        rows.explain("formatted")
+        return written(rows, path)
+
+    def plans(name: str) -> str:
+        jobs()[name](spark, f"{samples}/sf0.001").explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(storage, "_written", explained_first)
+    return plans
+
+
 @pytest.fixture
 def stuck_clock(spark):
     """A history of one city in which nine rows in ten share one time."""
@@ -64,11 +83,11 @@ def hot_topic(spark, tmp_path):
     text = celsius("hot", "2024-01-29T09:00:00", 1)
     rows = spark.range(20_000, numPartitions=8).selectExpr("id AS msg_offset", f"binary('{text}') AS value")
     rows.write.parquet(str(tmp_path / "topic"))
-    return watch_parquet(spark, str(tmp_path / "topic"), MESSAGE_SCHEMA)
+    return subscribe(spark, Topic("folder", str(tmp_path), "topic", "earliest"), str(tmp_path / "subscription"))
 
 
-def test_copies_of_a_payload_are_combined_before_any_shuffle(spark, plan_of):
-    plan = plan_of(jobs()["history_new_rows"](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+def test_copies_of_a_payload_are_combined_before_any_shuffle(spark, samples, plan_of):
+    plan = plan_of(jobs()["history_new_rows"](spark, f"{samples}/sf0.001"))
     above_the_scan = plan[: plan.index("FileScan parquet [value")]
     assert "partial_first" in above_the_scan.rpartition("Exchange")[2]
 
@@ -99,6 +118,38 @@ def test_lookups_split_a_question_that_is_asked_again_and_again(as_if_large, stu
     assert "skew=true" in plan_of(answers)
 
 
+def _merged(stored, added):
+    touched = storage.materialize(history.touched_cities(added), "touched")
+    return history.merge_changes(history.within_reach(stored, touched), added, touched)
+
+
+def _reparsed(stored, _):
+    text = celsius("hot", "1970-01-01T00:00:00", 1)
+    readings = {"timestamp": "timestamp_seconds(0)", "celsius": "IF(celsius = 5, 5D, 1D)", "fahrenheit": "33.8D"}
+    columns = {name: F.expr(value) for name, value in readings.items()}
+    return maintenance.reparse_corrections(stored.withColumns(columns | {"raw_xml": F.lit(text)}))
+
+
+@pytest.mark.parametrize(
+    ("operation", "keys", "kind"),
+    [
+        (_merged, ["city"], "Inner"),
+        (lambda stored, _: maintenance.retractions(stored, low=1, high=1e6), ["city"], "LeftSemi"),
+        (_reparsed, ["city"], "LeftSemi"),
+        (history.closed_predecessors, ["city", "active_from"], "Inner"),
+        (lambda stored, _: history.batch_reach(stored, stored), ["city"], "LeftOuter"),
+    ],
+    ids=["merge", "retract", "reparse", "close_previous", "touched_cities"],
+)
+def test_each_join_with_a_hot_key_is_split(as_if_large, stuck_clock, plan_of, operation, keys, kind):
+    new = messages(stuck_clock.sparkSession, [celsius("hot", "1970-01-01T00:00:05", 1)])
+    result = operation(storage.materialize(stuck_clock, "stored"), history.distinct_readings(new))
+    assert result.collect()
+    on = ", ".join(rf"{key}#\d+" for key in keys)
+    joins = re.findall(rf"SortMergeJoin(\S*) \[{on}\], \[{on}\], {kind}", plan_of(result).partition("Initial Plan")[0])
+    assert set(joins) == {"(skew=true)"}
+
+
 def test_enriching_a_stream_splits_a_hot_city(spark, as_if_large, hot_topic, tmp_path, plan_of):
     population = spark.range(2).selectExpr("string(id) AS country", "elt(int(id) + 1, 'Hot', 'Cold') AS city_p")
     job = EnrichedReadings(spark, str(tmp_path))
@@ -131,19 +182,42 @@ def test_history_batches_run_with_adaptive_execution(hot_topic, tmp_path):
         "unchanged_temperature_runs",
     ],
 )
-def test_history_jobs_read_no_stored_payloads_and_form_no_pairs(spark, name, capsys):
-    jobs()[name](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).explain("formatted")
-    plan = capsys.readouterr().out
+def test_history_jobs_read_no_stored_payloads_and_form_no_pairs(plans_of_job, name):
+    plan = plans_of_job(name)
     assert "PushedFilters: [IsNotNull" in plan
-    for unwanted in ("raw_xml", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
+    assert not re.search("ReadSchema: .*raw_xml", plan)
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("name", ["history_point_lookup", "readings_with_population_as_of"])
+def test_as_of_jobs_scan_the_history_once(plans_of_job, name):
+    assert plans_of_job(name).count("reading_history.parquet") == 1
+
+
+def _payload_shuffles(plan: str) -> int:
+    """Exchanges that carry a body, its text, or the ``first`` text of a partial de-duplication."""
+    return len(re.findall(r"\) Exchange\nInput .*(?:raw_xml|value|first)#", plan))
+
+
+@pytest.mark.parametrize(
+    "name", ["conflicting_readings", "history_touched_cities", "history_merge_changes", "history_close_previous"]
+)
+def test_jobs_that_return_no_payloads_shuffle_none(plans_of_job, name):
+    assert _payload_shuffles(plans_of_job(name)) == 0
+
+
+def test_a_backfill_shuffles_payloads_once(plans_of_job, monkeypatch):
+    save = HistoryTable._save
+    monkeypatch.setattr(HistoryTable, "_save", lambda *given: (given[1].explain("formatted"), save(*given)))
+    assert _payload_shuffles(plans_of_job("history_backfill")) == 1
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
-    shipped = cloudpickle.dumps([markup.xml_fields.func, markup.xml_paths.func, baselines._clip_lists.func])
+    shipped = cloudpickle.dumps([markup.xml_fields.func, markup.xml_paths.func])
     worker = (
         "import pickle, sys, pyarrow as pa; sys.modules['thermoledger'] = None;"
-        "fields, paths, clip = pickle.load(sys.stdin.buffer);"
-        "fields(pa.array(['<r/>', '&'])), paths(pa.array(['<r/>', '&'])), clip(pa.array([[1.0]]))"
+        "fields, paths = pickle.load(sys.stdin.buffer);"
+        "fields(pa.array(['<r/>', '&'])), paths(pa.array(['<r/>', '&']))"
     )
     subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -16,12 +18,15 @@ from thermoledger.session import streaming_defaults
 from thermoledger.settings import Database, Settings, Topic
 from thermoledger.sinks.history_database import embedded_database
 from thermoledger.sinks.population_table import PopulationTable
-from thermoledger.sources.archive import UPDATE_SCHEMA
-from thermoledger.sources.population_folder import watch_population_folder
+from thermoledger.sources.archive import FILE_SCHEMA, UPDATE_SCHEMA
+from thermoledger.sources.population_folder import present_files, watch_population_folder
+from thermoledger.sources.replay import Replay
 from thermoledger.sources.topic import from_kafka, kafka_options, subscribe
+from thermoledger.storage import Folder
+from thermoledger.streaming.drift import DriftReport
 from thermoledger.streaming.exports import Quarantine, UniquePayloads
 from thermoledger.streaming.live_view import LiveView, LiveViewChangeFeed
-from thermoledger.streaming.monitors import HourlyTemperatures, SilentCities
+from thermoledger.streaming.monitors import HourlyTemperatures, LatestReadings, SilentCities
 from thermoledger.streaming.population import PopulationStream
 from thermoledger.streaming.queries import run_through, running, writer
 from thermoledger.streaming.service import WeatherService
@@ -115,7 +120,7 @@ def test_the_live_view_keeps_the_latest_recent_reading(spark, world, capsys):
         world.publish(celsius("copenhagen", "2024-01-29T09:00:00", 10), "junk")
         query.processAllAvailable()
 
-    assert set(view.table.read().collect()) == {
+    assert set(view.read().collect()) == {
         ("2024-01-30", None, "Copenhagen", None, 5.0, 41.0),
         ("2024-01-27", "Canada", "London", 1.0, 0.0, 32.0),
         ("2024-01-27", "England", "London", 1.0, 0.0, 32.0),
@@ -132,7 +137,7 @@ def test_a_silent_city_stays_in_the_live_view_unless_it_expires(spark, world, ex
         world.publish(celsius(city, now, 1))
         view = LiveView(world.state, population, utc(now), expire=expire)
         run_through(view.start(messages))
-    assert sorted(row.city for row in view.table.read().collect()) == cities
+    assert sorted(row.city for row in view.read().collect()) == cities
 
 
 def test_without_as_of_the_live_view_follows_the_clock(spark, world):
@@ -141,7 +146,7 @@ def test_without_as_of_the_live_view_follows_the_clock(spark, world):
     for city, days in [("fresh", 1), ("stale", 5)]:
         world.publish(celsius(city, (datetime.now(UTC) - timedelta(days)).isoformat(), 1))
     run_through(view.start(messages))
-    assert [row.city for row in view.table.read().collect()] == ["Fresh"]
+    assert [row.city for row in view.read().collect()] == ["Fresh"]
 
 
 @pytest.mark.parametrize(("start", "offsets"), [("latest", [1]), ("earliest", [0, 1])])
@@ -172,8 +177,8 @@ def test_kafka_is_the_default_source_and_its_records_become_messages(spark):
         "startingOffsets": "latest",
     }
     schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = frame(spark, [(b"station", b"<r/>", "temperatures", 0, 7, utc("2024-01-30T12:00:00"))], schema)
-    assert rows_of(from_kafka(records)) == message_rows(["<r/>"], first_offset=7)
+    records = frame(spark, [(b"station", b"<r/>", "temperatures", 3, 7, utc("2024-01-30T12:00:00"))], schema)
+    assert rows_of(from_kafka(records)) == [message_rows(["<r/>"], first_offset=7)[0] | {"msg_partition": 3}]
 
 
 def test_the_sql_function_works_on_a_stream(spark, world):
@@ -190,19 +195,18 @@ def test_every_message_lands_in_exactly_one_quarantine_output(spark, world):
         world.publish(*batch)
         run_through(job.start(messages))
     assert sorted(row.msg_offset for row in job.rejected().collect()) == [0, 2, 3]
-    assert rows_of(job.clean()) == [
+    assert rows_of(job.clean().where("msg_partition = 0").drop("msg_partition")) == [
         {"msg_offset": 1, "city": "A", "timestamp": utc("2024-01-29T09:00:00"), "celsius": 1.0, "fahrenheit": 33.8}
     ]
 
 
-@pytest.mark.parametrize(("forget_after", "offsets"), [(None, [0, 2]), ("5 days", [0, 2, 3])])
-def test_a_payload_is_remembered_unless_the_state_is_bounded(spark, world, forget_after, offsets):
+def test_a_payload_is_remembered_however_late_it_comes_again(spark, world):
     job = UniquePayloads(spark, world.state)
-    with running(job.start(world.messages(), forget_after)) as query:
+    with running(job.start(world.messages())) as query:
         for text, day in [("a", "01"), ("a", "03"), ("b", "20"), ("a", "21")]:
             world.publish(text, received_at=f"2024-01-{day}")
             query.processAllAvailable()
-    assert sorted(row.msg_offset for row in job.read().collect()) == offsets
+    assert sorted(row.msg_offset for row in job.read().collect()) == [0, 2]
 
 
 def test_a_city_is_silent_only_while_it_is_not_heard(spark, world):
@@ -238,7 +242,7 @@ def test_the_change_feed_repeats_nothing_after_failing_between_its_commits(spark
     messages = world.messages()
     world.publish(celsius("a", "2024-01-29T09:00:00", 1), celsius("b", "2024-01-29T09:00:00", 1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("thermoledger.sinks.versioned.VersionedTable.replace", lambda *_: 1 / 0)
+        patch.setattr("thermoledger.sinks.versioned.RankedTable.append", lambda *_: 1 / 0)
         run_through(start())
     world.drop_file(("A", "land", 2.0, "2024"))
     run_through(start())
@@ -264,7 +268,94 @@ def test_the_service_resumes_and_can_keep_its_history_in_a_database(spark, world
             world.drop_file(("A", "land", 2.0, "2024"))
             service.drain()
         assert_same_rows(service.history.read(), bf.merged([], texts))
-    assert service.live_view.table.read().collect() == [("2024-01-29", "Land", "A", 2.0, 1.0, 33.8)]
+    assert service.live_view.read().collect() == [("2024-01-29", "Land", "A", 2.0, 1.0, 33.8)]
+
+
+def test_files_dated_a_month_back_still_reach_the_service(spark, world, tmp_path):
+    def restore(draft, folder):
+        os.utime(draft, (time.time() - 30 * 86_400,) * 2)
+        draft.rename(folder / draft.name)
+
+    texts = [celsius("a", "2024-01-29T09:00:00", 1), celsius("b", "2024-01-29T09:00:00", 2)]
+    (tmp_path / "old.json").write_text('{"city": "b"}')
+    write_table(tmp_path / "old.parquet", "station_messages", message_rows(texts[1:], first_offset=50))
+    with WeatherService(spark, world.settings()) as service:
+        world.publish(texts[0])
+        world.drop_file(("a", "land", 2.0, "2024"))
+        service.drain()
+        restore(tmp_path / "old.json", world.population_folder)
+        restore(tmp_path / "old.parquet", tmp_path / world.topic.name)
+        service.drain()
+    assert sorted(row.city_p for row in spark.table("statistics").collect()) == ["A", "B"]
+    assert_same_rows(service.history.read(), bf.merged([], texts))
+
+
+def test_a_batch_writes_only_the_cities_that_it_names(spark, world):
+    def newest_rows(table, folder):
+        return spark.read.parquet(f"{world.state}/{folder}/{list(table.current().segments)[-1]}").count()
+
+    places, latest = PopulationStream(spark, f"{world.state}/places"), LatestReadings(spark, f"{world.state}/latest")
+    view, messages = LiveView(f"{world.state}/view", places.table, AS_OF), world.messages()
+    for cities, number in (("abc", 1), ("a", 2)):
+        world.publish(*(celsius(city, f"2024-01-29T0{number}:00:00", number) for city in cities))
+        world.drop_file(*((city, "land", number, f"202{number}") for city in cities.replace("a", "c")))
+        for start in (lambda: places.start(world.updates()), lambda: latest.start(messages), lambda: view.start(messages)):
+            run_through(start())
+    assert newest_rows(places.table, "places/table") == newest_rows(latest.table, "latest/table") == 1
+    assert newest_rows(view.readings, "view/readings") == 1
+    assert spark.table("latest_readings").count() == 3
+    shown = sorted(view.read().select("city", "celsius", "population").collect())
+    assert shown == [("A", 2, None), ("B", 1, 1), ("C", 1, 2)]
+
+
+def test_unreadable_files_are_counted_in_the_progress(spark, world):
+    world.drop_file(body='{"city": "cut o')
+    world.drop_file(body='{"city": "a", "nested": ' + "[" * 1200 + "]" * 1200 + "}")
+    world.drop_file(("a", "land", 2.0, "2024"))
+    query = PopulationStream(spark, world.state).start(world.updates())
+    run_through(query)
+    assert query.recentProgress[0].observedMetrics["population_files"].unreadable == 2
+
+
+def test_the_drift_report_keeps_its_schema_across_restarts_and_sees_empty_files(spark, world):
+    world.drop_file(body='{"city": "a", "size": 1.5}')
+    run_through(DriftReport(spark, world.state).start(str(world.population_folder)))
+    world.drop_file(body='[{"city": 7, "size": 2}, {"size": 3, "Size": null}]')
+    (world.population_folder / "a b+%é.json").write_text('{"city": "a", "size": "large"}')
+    (world.population_folder / "empty 1.json").touch()
+    report = DriftReport(spark, world.state)
+    run_through(report.start(str(world.population_folder)))
+    assert sorted(report.table.read().collect()) == [
+        ("2.json", "Size", "new_field", None, "string"),
+        ("2.json", "city", "missing", "string", "bigint"),
+        ("a b+%é.json", "size", "wrong_type", "double", "string"),
+        ("empty 1.json", None, "unreadable", None, None),
+    ]
+
+
+def test_a_replay_fails_if_executors_write_where_it_cannot_see(spark, tmp_path, monkeypatch):
+    files = frame(spark, [(f"{n}.json", f"[{n}]", AS_OF) for n in range(3)], FILE_SCHEMA)
+    monkeypatch.setattr(Folder, "mounted_path", lambda _: str(tmp_path / "another disk"))
+    with pytest.raises(OSError, match="0 of 3 files"):
+        Replay.of_files(files, str(tmp_path), 1)
+
+    monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    on_remote_storage = Replay.of_files(files, str(tmp_path), 1)
+    assert list(on_remote_storage) == [0]
+    bodies = present_files(spark, on_remote_storage.watched_folder).collect()
+    assert sorted(file.body.strip() for file in bodies) == ["[0]", "[1]", "[2]"]
+
+
+def test_a_subscription_starts_after_the_end_of_each_partition(spark, world, tmp_path):
+    def publish(name, *positions):
+        rows = frame(spark, positions, "msg_partition INT, msg_offset BIGINT")
+        rows.write.parquet(str(tmp_path / world.topic.name / name))
+
+    publish("before", (0, 2**40), (1, 5))
+    messages = world.messages()
+    publish("after", (0, 2**40 + 1), (1, 6), (2, 0))
+    found = sorted((row["msg_partition"], row["msg_offset"]) for row in world.drained(messages))
+    assert found == [(0, 2**40 + 1), (1, 6), (2, 0)]
 
 
 def test_the_service_ends_with_the_error_of_a_failed_stream(spark, world):

@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from thermoledger.operators.maintenance import audit
 from thermoledger.plans import jobs
 from thermoledger.session import open_session
 from thermoledger.settings import Settings
+from thermoledger.sinks.history_archive import HistoryArchive
 from thermoledger.sinks.history_table import HistoryTable
 from thermoledger.streaming.service import WeatherService
 
@@ -57,6 +59,7 @@ def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
     """Read ``name=value`` texts as the type of each parameter's default."""
     _, _, *optional = inspect.signature(job).parameters.values()
     defaults = {parameter.name: parameter.default for parameter in optional}
+    defaults |= {parameter.name: datetime.min for parameter in optional if parameter.annotation == "datetime | None"}
     values = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:
@@ -82,11 +85,13 @@ def _maintain_history(arguments: argparse.Namespace) -> None:
     table = HistoryTable(spark, arguments.table)
     if arguments.task in _HISTORY_INPUTS:
         getattr(table, arguments.task)(spark.read.parquet(arguments.input))
-    elif table.current().number:
+    elif not table.current().number:
+        raise SystemExit(f"there is no history table in {arguments.table}")
+    elif arguments.task == "archive":
+        HistoryArchive(spark, arguments.target).take_from(table, arguments.cutoff)
+    else:
         _, task = _HISTORY_TASKS[arguments.task]
         _emit(task(table), arguments.output)
-    else:
-        raise SystemExit(f"there is no history table in {arguments.table}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
         tasks.add_parser(name, help=purpose).add_argument("input", help="Parquet file or folder")
     for name, (purpose, _) in _HISTORY_TASKS.items():
         tasks.add_parser(name, help=purpose, parents=[reporting])
+    archive = tasks.add_parser("archive", help="move rows that ended long ago to an archive")
+    archive.add_argument("target", help="folder of the archive")
+    archive.add_argument("cutoff", type=datetime.fromisoformat, help="rows that ended by this UTC time move")
     return parser
 
 

@@ -2,7 +2,8 @@
 
 A file is readable if it is one strict JSON object, or one array of nothing but objects. Bodies are
 parsed as ``VARIANT`` rather than with a fixed schema, because that keeps the JSON type of every
-value: a population written as text is not mistaken for a number.
+value: a population written as text is not mistaken for a number. Spark's JSON parser refuses
+nesting or numbers beyond about a thousand levels or digits, so such files count as unreadable.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ def read_updates(files: DataFrame) -> DataFrame:
     """Replace ``body`` with ``readable`` and the fields of each update in it.
 
     An unreadable file gives one row of nulls. A field that is absent or of the wrong type is null.
+    This turns ``spark.sql.variant.allowDuplicateKeys`` on for the session and leaves it on.
     """
     return (
         _objects(files)
@@ -67,11 +69,7 @@ def read_updates(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(files: DataFrame) -> DataFrame:
-    """Every top-level ``field`` of the readable files, its ``data_type`` and how often it is ``filled``.
-
-    Integers mixed with other numbers are doubles. Any other mixture, or only nulls, is a string.
-    """
+def _field_types(objects: DataFrame, *keys: str) -> DataFrame:
     kinds = F.col("kinds")
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -79,10 +77,42 @@ def infer_schema(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _objects(files)
-        .select(F.explode("object").alias("field", "value"))
-        .select("field", _kind(F.col("value")).alias("kind"))
-        .groupBy("field")
+        objects.select(*keys, F.explode("object").alias("field", "value"))
+        .select(*keys, "field", _kind(F.col("value")).alias("kind"))
+        .groupBy(*keys, "field")
         .agg(F.collect_set("kind").alias("kinds"), F.count("kind").alias("filled"))
-        .select("field", data_type.alias("data_type"), "filled")
+        .select(*keys, "field", data_type.alias("data_type"), "filled")
+    )
+
+
+def infer_schema(files: DataFrame) -> DataFrame:
+    """Every top-level ``field`` of the readable files, its ``data_type`` and how often it is ``filled``.
+
+    Integers mixed with other numbers are doubles. Any other mixture, or only nulls, is a string.
+    This turns ``spark.sql.variant.allowDuplicateKeys`` on for the session and leaves it on.
+    """
+    return _field_types(_objects(files))
+
+
+def departures(files: DataFrame, schema: DataFrame) -> DataFrame:
+    """(path, field, finding, expected_type, found_type) for files that do not fit an inferred schema.
+
+    A file is ``unreadable`` as a whole, or a field is a ``new_field``, has the ``wrong_type`` or is
+    ``missing`` from one of its objects. A string field accepts anything, and a double one integers.
+    The files are read several times.
+    """
+    objects = _objects(files)
+    sizes = objects.groupBy("path").agg(F.count("object").alias("objects"))
+    fields = schema.agg(F.collect_list(F.struct("field", F.col("data_type").alias("expected_type")))).scalar()
+    expected = sizes.withColumn("fields", F.when(F.col("objects") > 0, fields))
+    expected = expected.select("path", "objects", F.inline_outer("fields"))
+    found = _field_types(objects, "path").withColumnRenamed("data_type", "found_type")
+    fits = F.expr("expected_type IN (found_type, 'string') OR expected_type = 'double' AND found_type = 'bigint'")
+    finding = (
+        F.when(F.col("objects") == 0, "unreadable")
+        .when(F.isnull("expected_type"), "new_field")
+        .when((F.col("filled") > 0) & ~fits, "wrong_type")
+        .when(F.coalesce("filled", F.lit(0)) < F.col("objects"), "missing")
     )
+    judged = expected.join(found, ["path", "field"], "full").withColumn("finding", finding)
+    return judged.where("finding IS NOT NULL").select("path", "field", "finding", "expected_type", "found_type")

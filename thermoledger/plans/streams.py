@@ -10,30 +10,35 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from itertools import islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoledger.operators.history import LINKS_CHANGED, VALUE_COLUMNS
+from thermoledger.operators.population_files import read_updates as updates_in
 from thermoledger.plans.defaults import TOPIC_AS_OF
 from thermoledger.plans.population import read_population_files
 from thermoledger.session import streaming_defaults
-from thermoledger.settings import Settings, Topic
+from thermoledger.settings import Database, Settings, Topic
+from thermoledger.sinks.history_database import HistoryDatabase, chosen_database
 from thermoledger.sinks.history_table import HistoryTable
 from thermoledger.sinks.population_table import PopulationTable
 from thermoledger.sources.archive import (
     UPDATE_SCHEMA,
+    read_broker_topic,
     read_files,
     read_history,
     read_messages,
     read_updates,
 )
 from thermoledger.sources.population_folder import watch_population_folder
-from thermoledger.sources.replay import Replay
+from thermoledger.sources.replay import Replay, replayed_name
 from thermoledger.sources.topic import subscribe, watch_parquet
-from thermoledger.storage import work_folder
+from thermoledger.storage import materialize, work_folder
+from thermoledger.streaming.drift import DriftReport
 from thermoledger.streaming.exports import EnrichedReadings, Quarantine, UniquePayloads
 from thermoledger.streaming.history import HistoryStore, start_history_stream
 from thermoledger.streaming.live_view import LiveView, LiveViewChangeFeed
@@ -87,9 +92,9 @@ def weather_service(
                 for _ in leg:
                     service.drain()
 
-    statistics = service.population.table.read().withColumnRenamed("city_p", "city")
+    statistics = service.population.read().withColumnRenamed("city_p", "city")
     history = service.history.read().drop("timestamp")
-    live = service.live_view.table.read().withColumnRenamed("timestamp", "day")
+    live = service.live_view.read().withColumnRenamed("timestamp", "day")
     return (
         statistics.withColumn("output", F.lit("statistics"))
         .unionByName(history.withColumn("output", F.lit("history")), allowMissingColumns=True)
@@ -131,7 +136,7 @@ def topic_subscription(
         F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"),
     )
-    shown = view.table.read().selectExpr("city", "timestamp AS live_day", "celsius AS live_celsius")
+    shown = view.read().selectExpr("city", "timestamp AS live_day", "celsius AS live_celsius")
     return stored.join(shown, "city", "left")
 
 
@@ -147,6 +152,33 @@ def population_dimension_stream(
     return spark.table("statistics")
 
 
+def _first_update_time(files: DataFrame) -> datetime:
+    """When the first file that holds an update was dropped. Without such a file any moment will do."""
+    micros = updates_in(files).where("readable").agg(F.min(F.unix_micros("modified_at"))).first()[0]
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+
+
+def population_drift_stream(
+    spark: SparkSession,
+    archive: str,
+    started_at: datetime | None = None,
+    deliveries: int = 2,
+    folder: str | None = None,
+) -> DataFrame:
+    """Report the population files that are unreadable or depart from the schema found at start-up.
+
+    Start-up is at ``started_at``, by default as soon as the folder holds an update.
+    """
+    files = read_files(spark, archive)
+    with _workspace(spark, folder) as root:
+        replay = Replay.of_files(files, root, deliveries, started_at or _first_update_time(files))
+        next(replay)
+        report = DriftReport(spark, root)
+        run_through(report.start(replay.watched_folder), replay)
+    names = files.select("file_name", replayed_name().alias("replayed"))
+    return names.join(report.table.read().withColumnRenamed("file_name", "replayed"), "replayed").drop("replayed")
+
+
 def latest_population_stream(
     spark: SparkSession, archive: str, deliveries: int = 3, folder: str | None = None
 ) -> DataFrame:
@@ -211,6 +243,33 @@ def history_stream_restart(
     return table.read().drop("raw_xml")
 
 
+def history_database_takeover(
+    spark: SparkSession,
+    archive: str,
+    database: Database | None = None,
+    deliveries: int = 2,
+    folder: str | None = None,
+) -> DataFrame:
+    """Adopt a database table of readings, stream the messages into it, and show each row's ``change``.
+
+    If the database lacks the table, the archived history is first put there as an earlier service
+    would have left it. Without ``database`` or ``POSTGRESQL_URL`` the database is an embedded one.
+    """
+    stored = read_history(spark, archive)
+    with chosen_database(spark, database) as target, _workspace(spark, folder) as root:
+        table = HistoryDatabase(spark, target)
+        if not table.exists():
+            table.create_bare()
+            table.load(stored)
+        table.adopt()
+        messages, replay = _replayed_topic(spark, archive, root, deliveries)
+        run_through(start_history_stream(messages, table, f"{root}/checkpoint", _AT_ONCE), replay)
+        final = materialize(table.read().drop("raw_xml"), "database-rows")
+    before = stored.selectExpr("id", "true AS stored", "active_to AS old_active_to", "active_flag AS old_active_flag")
+    change = F.when(F.isnull("stored"), "inserted").when(F.expr(LINKS_CHANGED), "updated").otherwise("unchanged")
+    return final.join(before.hint("merge"), "id", "left").select("id", change.alias("change"), *VALUE_COLUMNS)
+
+
 def live_view_stream(
     spark: SparkSession,
     archive: str,
@@ -223,7 +282,7 @@ def live_view_stream(
         messages, replay = _replayed_topic(spark, archive, root, deliveries)
         view = LiveView(root, _stored_population(spark, archive, root), as_of)
         run_through(view.start(messages), replay)
-    return view.table.read()
+    return view.read()
 
 
 def live_view_restart(
@@ -243,7 +302,7 @@ def live_view_restart(
         view = LiveView(root, population, as_of)
         run_through(view.start(messages), replay)
         view.catch_up()
-    return view.table.read()
+    return view.read()
 
 
 def live_view_change_feed(
@@ -284,7 +343,7 @@ def silent_cities_stream(
         messages, replay = _replayed_topic(spark, archive, root, deliveries)
         job = SilentCities(spark, root)
         run_through(job.start(messages), replay)
-    return job.table.read()
+    return job.read()
 
 
 def hourly_temperature_stream(
@@ -307,6 +366,18 @@ def quarantine_stream(
         job = Quarantine(spark, root)
         for leg in (islice(replay, 1), replay):
             run_through(job.start(messages), leg)
+    return job.rejected().drop("msg_partition")
+
+
+def broker_quarantine_stream(
+    spark: SparkSession, archive: str, topic: str = Topic.name, deliveries: int = 2, folder: str | None = None
+) -> DataFrame:
+    """Quarantine one topic of a broker with partitions, and return each reject with its partition and offset."""
+    with _workspace(spark, folder) as root:
+        source = Topic("folder", f"{root}/topics", topic)
+        replay = Replay.of_messages(read_broker_topic(spark, archive, topic), source, deliveries)
+        job = Quarantine(spark, root)
+        run_through(job.start(subscribe(spark, source, f"{root}/subscription")), replay)
     return job.rejected()
 
 
@@ -319,7 +390,7 @@ def unique_payload_stream(
         job = UniquePayloads(spark, root)
         for leg in (islice(replay, 1), replay):
             run_through(job.start(messages), leg)
-    return job.read()
+    return job.read().drop("msg_partition")
 
 
 def enriched_readings_stream(
@@ -332,4 +403,4 @@ def enriched_readings_stream(
         job = EnrichedReadings(spark, root)
         for leg in (islice(replay, 1), replay):
             run_through(job.start(messages, population), leg)
-    return job.read()
+    return job.read().drop("msg_partition")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from thermoledger.storage import runs_in_one_process
 
@@ -50,21 +50,21 @@ def streaming_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
+    with overridden(spark, {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}):
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for a block that uses them several times. Lost blocks are recomputed."""
-    rows.persist()
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the duration of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoledger.operators.history import HISTORY_SCHEMA
 
 MESSAGE_SCHEMA = "msg_offset BIGINT, msg_key STRING, value BINARY, received_at TIMESTAMP_LTZ"
+RECORD_SCHEMA = (
+    "topic STRING, partition_id INT, partition_offset BIGINT, msg_key STRING, value BINARY, received_at TIMESTAMP_LTZ"
+)
 UPDATE_SCHEMA = "city STRING, country STRING, population_m DOUBLE, updated_at_ts STRING"
 FILE_SCHEMA = "file_name STRING, body STRING, modified_at TIMESTAMP_LTZ"
 LOOKUP_SCHEMA = "lookup_id BIGINT, city STRING, asked_for TIMESTAMP_LTZ"
@@ -21,6 +24,13 @@ def read_messages(spark: SparkSession, archive: str) -> DataFrame:
     return _read(spark, archive, "station_messages", MESSAGE_SCHEMA)
 
 
+def read_broker_topic(spark: SparkSession, archive: str, topic: str) -> DataFrame:
+    """One topic of a broker's log, as messages whose offsets are unique within their ``msg_partition``."""
+    records = _read(spark, archive, "broker_records", RECORD_SCHEMA)
+    renamed = {"partition_id": "msg_partition", "partition_offset": "msg_offset"}
+    return records.where(records.topic == topic).drop("topic").withColumnsRenamed(renamed)
+
+
 def read_history(spark: SparkSession, archive: str) -> DataFrame:
     """A history written earlier, possibly by other tools or by hand."""
     return _read(spark, archive, "reading_history", HISTORY_SCHEMA)

@@ -3,18 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermoledger.functions.payloads import payload_text
 from thermoledger.operators.population_files import read_updates
+from thermoledger.sources.topic import ANY_FILE_AGE
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.select("path", payload_text("content").alias("body"))
+
+
+def present_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and whole ``body`` of the files now under a folder."""
+    return _as_text(spark.read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the folder's files, present and future, however old.
+
+    Spark gives no row for an empty file, and takes names that start with ``_`` or ``.`` as hidden.
+    """
+    stream = spark.readStream.options(**ANY_FILE_AGE)
+    return _as_text(stream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
+
+
 def watch_population_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the typed updates in the folder's files, present and future.
+    """A stream of the typed updates in the folder's files, whose JSON may span lines.
 
-    Files are read whole, so their JSON may span lines. Unreadable ones are passed over.
+    Unreadable files are passed over. The query's progress counts them in the observed metric
+    ``population_files``, and :class:`~thermoledger.streaming.drift.DriftReport` names them.
     """
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    updates = read_updates(files.select(payload_text("content").alias("body")))
-    return updates.where("readable").drop("readable")
+    updates = read_updates(watch_files(spark, folder).select("body"))
+    counted = updates.observe("population_files", F.count_if(~F.col("readable")).alias("unreadable"))
+    return counted.where("readable").drop("readable")

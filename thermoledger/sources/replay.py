@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from thermoledger.functions.times import instant
 from thermoledger.settings import Topic
 from thermoledger.storage import Folder
 
@@ -32,9 +34,10 @@ class Replay:
 
     @classmethod
     def of_messages(cls, messages: DataFrame, topic: Topic, deliveries: int) -> Replay:
-        """Messages for a folder topic, in the order of their offsets."""
+        """Messages for a folder topic, in the order of their offsets, or of arrival if they have partitions."""
         spark = messages.sparkSession
-        count, delivery = _equal_ranges(messages, F.col("msg_offset"), deliveries)
+        position = F.unix_micros("received_at") if "msg_partition" in messages.columns else F.col("msg_offset")
+        count, delivery = _equal_ranges(messages, position, deliveries)
         rows_per_core = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
         replay = cls(Folder(spark, topic.address), topic.name, deliveries)
         replay._stage(messages.withColumn("delivery", delivery), "parquet", max(rows_per_core, _MIN_ROWS_PER_FILE))
@@ -49,18 +52,24 @@ class Replay:
         return replay
 
     @classmethod
-    def of_files(cls, files: DataFrame, folder: str, deliveries: int) -> Replay:
-        """Population files, each ``body`` as a file of its own, in the order they were dropped."""
-        _, delivery = _equal_ranges(files, F.unix_micros("modified_at"), deliveries)
+    def of_files(cls, files: DataFrame, folder: str, deliveries: int, first_until: datetime | None = None) -> Replay:
+        """Population files, each ``body`` under its :func:`replayed_name`, in the order they were dropped.
+
+        With ``first_until``, the first delivery is exactly the files modified by then.
+        """
+        count, delivery = _equal_ranges(files, F.unix_micros("modified_at"), deliveries)
+        if first_until:
+            delivery = F.when(F.col("modified_at") <= instant(first_until), 0).otherwise(delivery + 1)
+            deliveries += 1
         replay = cls(Folder(files.sparkSession, folder), "population-files", deliveries)
-        replay._stage_bodies(files.withColumn("delivery", delivery))
+        replay._stage_bodies(files.withColumn("delivery", delivery), count)
         return replay
 
     def _stage(self, rows: DataFrame, file_format: str, rows_per_file: int = 0) -> None:
         path = self._folder.path_of(self._staged)
         rows.write.save(path, file_format, partitionBy="delivery", maxRecordsPerFile=rows_per_file)
 
-    def _stage_bodies(self, files: DataFrame) -> None:
+    def _stage_bodies(self, files: DataFrame, count: int) -> None:
         mounted, staged = self._folder.mounted_path(), self._staged
         if mounted is None:
             self._stage(files.select("body", "delivery"), "text", rows_per_file=1)
@@ -70,11 +79,13 @@ class Replay:
         # A repeated task writes the same files again.
         def write(rows: Iterator[Row]) -> None:
             for delivery, name, body in rows:
-                path = Path(mounted, staged, f"delivery={delivery}", f"{name}.json")
+                path = Path(mounted, staged, f"delivery={delivery}", name)
                 path.parent.mkdir(parents=True, exist_ok=True)
                 path.write_bytes(body.encode())
 
-        files.select("delivery", F.sha1("file_name"), "body").foreachPartition(write)
+        files.select("delivery", replayed_name(), "body").foreachPartition(write)
+        if (found := self._folder.file_count(staged)) != count:
+            raise OSError(f"{found} of {count} files arrived in {mounted}; every executor must share that folder")
 
     def __iter__(self) -> Replay:
         return self
@@ -87,6 +98,11 @@ class Replay:
         return number
 
 
+def replayed_name() -> Column:
+    """A name for an archived ``file_name`` that any file system accepts and that Spark does not take as hidden."""
+    return F.concat(F.sha1("file_name"), F.lit(".json"))
+
+
 def _equal_ranges(rows: DataFrame, position: Column, ranges: int) -> tuple[int, Column]:
     """The number of rows, and which of several equally wide ranges holds a row's position."""
     count, low, high = rows.agg(F.count("*"), F.min(position), F.max(position)).first()

@@ -11,12 +11,16 @@ from thermoledger.settings import Topic
 from thermoledger.sources.archive import MESSAGE_SCHEMA
 from thermoledger.storage import Folder
 
+# By default Spark silently ignores files modified over a week before the newest one that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 _START_FILE = "start.json"
 
 
 def subscribe(spark: SparkSession, topic: Topic, progress_folder: str) -> DataFrame:
-    """The topic's messages as a stream: ``msg_offset``, ``msg_key``, ``value``, ``received_at``.
+    """The topic's messages as a stream: msg_offset, msg_key, value, received_at and msg_partition.
 
+    Offsets are unique within a partition; messages in a folder that name none are in partition 0.
     ``progress_folder`` is lasting storage, where a folder subscription notes where it began.
     """
     if topic.source == "kafka":
@@ -36,31 +40,36 @@ def kafka_options(topic: Topic) -> dict[str, str]:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Their offsets are unique only within a Kafka partition."""
+    """Kafka records as messages."""
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         "value",
         F.col("timestamp").alias("received_at"),
+        F.col("partition").alias("msg_partition"),
     )
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)
+    """A stream of the rows of the Parquet files that appear anywhere under a folder, however old."""
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE | options).parquet(folder, recursiveFileLookup=True)
 
 
 def _subscribe_to_folder(spark: SparkSession, topic: Topic, progress: Folder) -> DataFrame:
     if topic.start not in ("earliest", "latest"):
         raise ValueError(f"a folder topic starts at 'earliest' or 'latest', not {topic.start!r}")
     folder = f"{topic.address}/{topic.name}"
+    schema, unpartitioned = f"{MESSAGE_SCHEMA}, msg_partition INT", {"msg_partition": 0}
     if not progress.has(_START_FILE):
-        last_skipped = None
+        ends = []
         if topic.start == "latest":
-            backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(folder, recursiveFileLookup=True)
-            last_skipped = backlog.agg(F.max("msg_offset")).first()[0]
-        progress.publish_text(_START_FILE, json.dumps({"after_offset": last_skipped}))
-
-    last_skipped = json.loads(progress.read_text(_START_FILE))["after_offset"]
-    messages = watch_parquet(spark, folder, MESSAGE_SCHEMA, **topic.options)
-    return messages if last_skipped is None else messages.where(F.col("msg_offset") > last_skipped)
+            backlog = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).fillna(unpartitioned)
+            ends = backlog.groupBy("msg_partition").max("msg_offset").collect()
+        progress.publish_text(_START_FILE, json.dumps({"after_offsets": ends}))
+
+    ends = json.loads(progress.read_text(_START_FILE))["after_offsets"]
+    messages = watch_parquet(spark, folder, schema, **topic.options).fillna(unpartitioned)
+    if not ends:
+        return messages
+    last_skipped = F.create_map(*(F.lit(number) for end in ends for number in end))[F.col("msg_partition")]
+    return messages.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))

@@ -2,6 +2,7 @@
 
 They use Spark's file sink, which logs the files of each batch atomically. Reading the folder
 through Spark therefore gives every row exactly once, whatever failures and restarts there were.
+A row names its message by ``msg_partition`` and ``msg_offset``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from thermoledger.operators.readings import (
 from thermoledger.streaming.queries import writer
 from thermoledger.streaming.repeats import first_deliveries
 
+_POSITION = ("msg_partition", "msg_offset")
+_POSITION_SCHEMA = "msg_partition INT, msg_offset BIGINT"
+
 
 class _Export:
     name: str
@@ -47,14 +51,14 @@ class Quarantine(_Export):
 
     name = "quarantine"
     schema = (
-        f"msg_offset BIGINT, received_at TIMESTAMP_LTZ, {READING_SCHEMA}, reject_reason STRING, "
+        f"{_POSITION_SCHEMA}, received_at TIMESTAMP_LTZ, {READING_SCHEMA}, reject_reason STRING, "
         "raw_xml STRING, outcome STRING"
     )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         rejected = F.col("reject_reason").isNotNull()
         rows = parse_messages(messages).select(
-            "msg_offset",
+            *_POSITION,
             "received_at",
             *READING_COLUMNS,
             "reject_reason",
@@ -64,25 +68,24 @@ class Quarantine(_Export):
         return self._append(rows, "outcome")
 
     def clean(self) -> DataFrame:
-        return self.read().where("outcome = 'clean'").select("msg_offset", *READING_COLUMNS)
+        return self.read().where("outcome = 'clean'").select(*_POSITION, *READING_COLUMNS)
 
     def rejected(self) -> DataFrame:
         quarantined = self.read().where("outcome = 'quarantine'")
-        return quarantined.select("msg_offset", "received_at", "reject_reason", "raw_xml")
+        return quarantined.select(*_POSITION, "received_at", "reject_reason", "raw_xml")
 
 
 class UniquePayloads(_Export):
     """Passes each exact payload on once, parsed.
 
-    A repeat may come any time later, so the state keeps every id unless ``forget_after`` is given.
+    A repeat may come any time later, so the state keeps every id.
     """
 
     name = "unique_payloads"
-    schema = f"id STRING, msg_offset BIGINT, {READING_SCHEMA}"
+    schema = f"id STRING, {_POSITION_SCHEMA}, {READING_SCHEMA}"
 
-    def start(self, messages: DataFrame, forget_after: str | None = None) -> StreamingQuery:
-        parsed = parse_messages(messages).select("id", "msg_offset", "received_at", *READING_COLUMNS)
-        return self._append(first_deliveries(parsed, forget_after).drop("received_at"))
+    def start(self, messages: DataFrame) -> StreamingQuery:
+        return self._append(first_deliveries(parse_messages(messages).select("id", *_POSITION, *READING_COLUMNS)))
 
 
 class EnrichedReadings(_Export):
@@ -90,11 +93,11 @@ class EnrichedReadings(_Export):
 
     name = "enriched_readings"
     schema = (
-        "msg_offset BIGINT, timestamp TIMESTAMP_LTZ, country STRING, city STRING, "
+        f"{_POSITION_SCHEMA}, timestamp TIMESTAMP_LTZ, country STRING, city STRING, "
         "population DOUBLE, celsius DOUBLE, fahrenheit DOUBLE"
     )
 
     def start(self, messages: DataFrame, population: DataFrame) -> StreamingQuery:
         """``population`` is read for every batch, so pass a stored table and not a computation."""
         enriched = with_population(valid_readings(messages), population)
-        return self._append(enriched.select("msg_offset", *VIEW_COLUMNS))
+        return self._append(enriched.select(*_POSITION, *VIEW_COLUMNS))

@@ -12,24 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermoledger.functions.times import RECENT_DAYS, instant
 from thermoledger.operators import live, population
-from thermoledger.operators.readings import READING_COLUMNS, valid_readings
+from thermoledger.operators.readings import READING_COLUMNS, READING_SCHEMA, valid_readings
 from thermoledger.operators.timeline import greatest_per_key
-from thermoledger.session import cached
-from thermoledger.sinks.versioned import VersionedTable
+from thermoledger.session import overridden
+from thermoledger.sinks.versioned import RankedTable, VersionedTable
+from thermoledger.storage import staged
 from thermoledger.streaming.queries import writer
 
+_PRINTED_ROWS = 20
 
-def print_view(view: DataFrame) -> None:
-    view.show(20, truncate=False)
+# Readings and populations share only the city, so one aggregate ranks each kind by its own rule.
+_FEED_KEYS = ("city", "is_reading", "country")
+_FEED_RANK = (*live.READING_RANK, *population.UPDATE_RANK)
+_FEED_STATE = f"{READING_SCHEMA}, is_reading BOOLEAN, country STRING, population DOUBLE, updated_at_ts STRING"
 
 
 class LiveView:
-    """Keeps each city's latest recent reading, with its country and population, in ``table``.
+    """Each city's latest recent reading, with its country and population.
 
-    The stream's state is one reading per city, and recency is judged when a reading arrives, so a
-    city that falls silent stays unless ``expire`` is set. Each refresh joins that state to
-    ``population_table`` as it then stands, stores the result and hands it to ``show``. ``as_of``
-    stands in for the current time.
+    A batch stores only the cities that it names, and :meth:`read` joins all of them to
+    ``population_table`` as it then stands. Recency is judged when a reading arrives, so a city that
+    falls silent stays unless ``expire`` is set. ``as_of`` stands in for the current time. Each
+    refresh prints up to 20 rows, or hands the whole view to ``show`` if that is given.
     """
 
     def __init__(
@@ -39,40 +43,59 @@ class LiveView:
         as_of: datetime | None = None,
         recent_days: int = RECENT_DAYS,
         expire: bool = False,
-        show: Callable[[DataFrame], None] = print_view,
+        show: Callable[[DataFrame], None] | None = None,
     ):
-        self.table = VersionedTable(population_table.spark, f"{folder}/table", live.VIEW_SCHEMA)
+        spark = population_table.spark
+        self.readings = RankedTable(spark, f"{folder}/readings", READING_SCHEMA, ["city"], live.READING_RANK)
         self._checkpoint = f"{folder}/checkpoint"
         self._population = population_table
-        self._as_of = as_of
         self._recent_days = recent_days
-        self._expire = expire
+        self._is_recent = live.is_recent(instant(as_of), recent_days)
+        self._is_shown = self._is_recent if expire else F.lit(True)
         self._show = show
+        self._shown_population: int | None = None
         self._refreshing = threading.RLock()
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        # In complete mode a watermark drops nothing. It adds event times to the progress reports.
+        # With no time among the keys a watermark drops and evicts nothing, so it needs no batches of
+        # its own. It adds event times to the progress reports.
         readings = valid_readings(messages).withWatermark("timestamp", f"{self._recent_days} days")
-        temperatures = live.current_temperatures(readings, instant(self._as_of), self._recent_days, self._expire)
-        return (
-            writer(temperatures, "live_view", self._checkpoint, "complete")
-            .foreachBatch(lambda snapshot, _: self._refresh(snapshot))
-            .start()
-        )
+        latest = live.latest_per_city(readings.where(self._is_recent))
+        with overridden(messages.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return writer(latest, "live_view", self._checkpoint, "update").foreachBatch(self._store).start()
+
+    def read(self) -> DataFrame:
+        """The whole view."""
+        return live.view(live.with_date_text(self.readings.read().where(self._is_shown)), self._population.read())
 
     def catch_up(self) -> None:
         """Refresh without waiting for a reading, if the population table has changed."""
         with self._refreshing:
-            shown = self.table.current()
-            if shown.number and shown.notes["population"] != self._population.current().number:
-                self._refresh(self.table.read(shown).select(*READING_COLUMNS).distinct())
+            if self.readings.current().number and self._shown_population != self._population.current().number:
+                self._refresh(self.readings.read())
 
-    def _refresh(self, temperatures: DataFrame) -> None:
+    def _store(self, changed: DataFrame, _: int) -> None:
         with self._refreshing:
-            version = self._population.current()
-            view = live.view(temperatures, self._population.read(version))
-            self.table.replace(view, population=version.number)
-            self._show(self.table.read())
+            self._refresh(self.readings.append(changed))
+
+    def _refresh(self, newest: DataFrame) -> None:
+        self._shown_population = self._population.current().number
+        if self._show:
+            self._show(self.read())
+            return
+        # Choosing the cities first keeps a few printed rows from costing a join of all cities.
+        cities = self._some_cities(newest)
+        if len(cities) < _PRINTED_ROWS:
+            cities += self._some_cities(self.readings.every_row())
+        self.read().where(F.col("city").isin(cities)).show(_PRINTED_ROWS, truncate=False)
+
+    def _some_cities(self, readings: DataFrame) -> list[str]:
+        return [row.city for row in readings.where(self._is_shown).take(_PRINTED_ROWS)]
+
+
+def _view_of(state: DataFrame) -> DataFrame:
+    temperatures = live.with_date_text(state.where("is_reading").select(*READING_COLUMNS))
+    return live.view(temperatures, state.where("NOT is_reading").withColumnRenamed("city", "city_p"))
 
 
 class LiveViewChangeFeed:
@@ -80,7 +103,8 @@ class LiveViewChangeFeed:
 
     Readings and population updates flow through one query, so either causes a refresh. ``change``
     is ``insert``, ``update`` or ``delete``; a row is deleted when a city that matched no country
-    gets one. Applying the feed in the order of ``refresh`` rebuilds the view.
+    gets one. Applying the feed in the order of ``refresh`` rebuilds the view. Only the cities that
+    a batch names are compared.
     """
 
     def __init__(
@@ -92,32 +116,27 @@ class LiveViewChangeFeed:
     ):
         schema = f"refresh BIGINT, change STRING, {live.VIEW_SCHEMA}"
         self.table = VersionedTable(spark, f"{folder}/table", schema)
-        self._view = VersionedTable(spark, f"{folder}/view", live.VIEW_SCHEMA)
+        self._state = RankedTable(spark, f"{folder}/state", _FEED_STATE, _FEED_KEYS, _FEED_RANK)
         self._checkpoint = f"{folder}/checkpoint"
         self._is_recent = live.is_recent(instant(as_of), recent_days)
 
     def start(self, messages: DataFrame, updates: DataFrame) -> StreamingQuery:
         readings = valid_readings(messages).where(self._is_recent).select(*READING_COLUMNS)
-        # The two kinds of row share no column, so one aggregate ranks each kind by its own rule.
-        state = greatest_per_key(
-            readings.unionByName(population.by_place(updates), allowMissingColumns=True),
-            ["city", *population.PLACE],
-            [*live.READING_RANK, *population.UPDATE_RANK],
-        )
-        return (
-            writer(state, "live_view_changes", self._checkpoint, "complete")
-            .foreachBatch(self._refresh)
-            .start()
-        )
-
-    def _refresh(self, snapshot: DataFrame, refresh: int) -> None:
-        with cached(snapshot) as state:
-            temperatures = live.with_date_text(state.where("city IS NOT NULL").select(*READING_COLUMNS))
-            view = live.view(temperatures, state.where("city IS NULL"))
-            # The feed is committed first. If the query fails before the view follows, the repeated
-            # batch finds its number in the feed and only stores the view.
+        places = population.by_place(updates).withColumnRenamed("city_p", "city")
+        both = readings.unionByName(places, allowMissingColumns=True).withColumn("is_reading", F.isnotnull("timestamp"))
+        state = greatest_per_key(both, _FEED_KEYS, _FEED_RANK)
+        return writer(state, "live_view_changes", self._checkpoint, "update").foreachBatch(self._refresh).start()
+
+    def _refresh(self, batch: DataFrame, refresh: int) -> None:
+        with staged(batch, "changed-cities") as changed:
+            # The feed is committed first. If the query fails before the state follows, the repeated
+            # batch finds its number in the feed and only stores the state.
             if self.table.current().notes.get("refresh") != refresh:
-                changes = live.view_changes(self._view.read(), view)
-                numbered = changes.withColumn("refresh", F.lit(refresh).cast("bigint"))
+                stored = self._state.every_row().join(changed.select("city"), "city", "left_semi")
+                before, after = (
+                    _view_of(greatest_per_key(rows, _FEED_KEYS, _FEED_RANK))
+                    for rows in (stored, stored.unionByName(changed))
+                )
+                numbered = live.view_changes(before, after).withColumn("refresh", F.lit(refresh).cast("bigint"))
                 self.table.append(numbered, refresh=refresh)
-            self._view.replace(view)
+            self._state.append(changed)

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoledger.functions.times import HOUR, MICROS, RECENT_DAYS, micros_between, utc_hour
 from thermoledger.operators.live import READING_RANK, is_recent, latest_per_city
 from thermoledger.operators.readings import READING_SCHEMA, parse_messages, valid_readings
-from thermoledger.session import cached
-from thermoledger.sinks.versioned import RankedTable, VersionedTable
-from thermoledger.streaming.queries import publish_snapshots, writer
+from thermoledger.sinks.versioned import RankedTable
+from thermoledger.streaming.queries import publish_updates, writer
 from thermoledger.streaming.repeats import first_deliveries
 
 
@@ -22,21 +21,21 @@ class LatestReadings:
     """
 
     def __init__(self, spark: SparkSession, folder: str, recent_days: int = RECENT_DAYS):
-        self.table = VersionedTable(spark, f"{folder}/table", READING_SCHEMA)
+        self.table = RankedTable(spark, f"{folder}/table", READING_SCHEMA, ["city"], READING_RANK)
         self._checkpoint = f"{folder}/checkpoint"
         self._recent_days = recent_days
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         admitted = valid_readings(messages).where(is_recent("received_at", self._recent_days))
         latest = latest_per_city(admitted)
-        return publish_snapshots(latest, self.table, "latest_readings", self._checkpoint)
+        return publish_updates(latest, self.table, self.table.read, "latest_readings", self._checkpoint)
 
 
 class SilentCities:
-    """Keeps the cities not heard for over ``hours`` in ``table``; SQL sees it as ``silent_cities``.
+    """Tells which cities were not heard for over ``hours``; SQL sees them as ``silent_cities``.
 
     The clock is the newest arrival time of any message, so a pause of the whole topic raises no
-    alarm. A city leaves the table as soon as it sends a valid reading again.
+    alarm. A city leaves the list as soon as it sends a valid reading again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 72):
@@ -44,7 +43,7 @@ class SilentCities:
             "city STRING, last_heard TIMESTAMP_LTZ, timestamp TIMESTAMP_LTZ, celsius DOUBLE, "
             "fahrenheit DOUBLE"
         )
-        self.table = VersionedTable(spark, f"{folder}/table", schema)
+        self._heard = RankedTable(spark, f"{folder}/table", schema, ["city"], ["last_heard", *READING_RANK])
         self._checkpoint = f"{folder}/checkpoint"
         self._hours = hours
 
@@ -56,13 +55,12 @@ class SilentCities:
             .agg(F.max("received_at").alias("last_heard"), F.max(F.struct(*READING_RANK)).alias("last"))
             .select("city", "last_heard", "last.*")
         )
-        return publish_snapshots(heard, self.table, "silent_cities", self._checkpoint, self._store)
+        return publish_updates(heard, self._heard, self.read, "silent_cities", self._checkpoint)
 
-    def _store(self, snapshot: DataFrame) -> None:
-        with cached(snapshot) as heard:
-            silence = micros_between("last_heard", heard.agg(F.max("last_heard")).scalar())
-            is_silent = F.col("city").isNotNull() & (silence > self._hours * HOUR * MICROS)
-            self.table.replace(heard.where(is_silent))
+    def read(self) -> DataFrame:
+        heard = self._heard.read()
+        silence = micros_between("last_heard", heard.agg(F.max("last_heard")).scalar())
+        return heard.where(F.col("city").isNotNull() & (silence > self._hours * HOUR * MICROS))
 
 
 class HourlyTemperatures:

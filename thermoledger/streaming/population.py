@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoledger.operators import population
-from thermoledger.sinks.versioned import VersionedTable
-from thermoledger.streaming.queries import publish_snapshots
+from thermoledger.sinks.population_table import PopulationTable
+from thermoledger.streaming.queries import publish_updates
 
 
 class PopulationStream:
     """Keeps each place's latest population in ``table``, which SQL sees under ``name``.
 
-    The state is one row per place. No update is too late and no place expires.
+    The state is one row per place, and a batch writes only the places that it names.
+    No update is too late and no place expires.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str = "statistics"):
-        self.table = VersionedTable(spark, f"{folder}/table", population.POPULATION_SCHEMA)
+        self.table = PopulationTable(spark, f"{folder}/table")
         self.name = name
         self._checkpoint = f"{folder}/checkpoint"
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*population.PLACE, "population")
+
     def start(self, updates: DataFrame) -> StreamingQuery:
-        return publish_snapshots(population.latest(updates), self.table, self.name, self._checkpoint)
+        return publish_updates(population.winning_updates(updates), self.table, self.read, self.name, self._checkpoint)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from thermoledger.sinks.versioned import VersionedTable
+from thermoledger.sinks.versioned import RankedTable
 
 
 def writer(stream: DataFrame, name: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
@@ -16,25 +16,21 @@ def writer(stream: DataFrame, name: str, checkpoint: str, mode: str = "append")
     return stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
 
 
-def publish_snapshots(
-    aggregate: DataFrame,
-    table: VersionedTable,
-    name: str,
-    checkpoint: str,
-    store: Callable[[DataFrame], None] | None = None,
+def publish_updates(
+    aggregate: DataFrame, table: RankedTable, read: Callable[[], DataFrame], name: str, checkpoint: str
 ) -> StreamingQuery:
-    """Store a streaming aggregate whole after each batch and expose it to SQL under ``name``.
+    """Store the rows of a streaming aggregate that each batch changes, and expose ``read()`` to SQL as ``name``.
 
-    Unlike Spark's memory sink, the rows stay distributed, and they are there at once after a
-    restart. ``store`` replaces the plain write if the snapshot needs more work first.
+    A key's row must only ever rise in the table's rank. Unlike with Spark's memory sink, the rows
+    stay distributed, and they are there at once after a restart.
     """
 
-    def publish(snapshot: DataFrame, _: int) -> None:
-        (store or table.replace)(snapshot)
-        table.read().createOrReplaceTempView(name)
+    def publish(changed: DataFrame, _: int) -> None:
+        table.append(changed)
+        read().createOrReplaceTempView(name)
 
-    table.read().createOrReplaceTempView(name)
-    return writer(aggregate, name, checkpoint, "complete").foreachBatch(publish).start()
+    read().createOrReplaceTempView(name)
+    return writer(aggregate, name, checkpoint, "update").foreachBatch(publish).start()
 
 
 @contextmanager
