@@ -299,8 +299,8 @@ def test_a_batch_writes_only_the_cities_that_it_names(spark, world):
     for cities, number in (("abc", 1), ("a", 2)):
         world.publish(*(celsius(city, f"2024-01-29T0{number}:00:00", number) for city in cities))
         world.drop_file(*((city, "land", number, f"202{number}") for city in cities.replace("a", "c")))
-        for start in (lambda: places.start(world.updates()), lambda: latest.start(messages), lambda: view.start(messages)):
-            run_through(start())
+        for job, source in ((places, world.updates()), (latest, messages), (view, messages)):
+            run_through(job.start(source))
     assert newest_rows(places.table, "places/table") == newest_rows(latest.table, "latest/table") == 1
     assert newest_rows(view.readings, "view/readings") == 1
     assert spark.table("latest_readings").count() == 3

@@ -84,7 +84,8 @@ def _clipping_pass(values: DataFrame, cities: DataFrame) -> DataFrame:
     )
     mean, reach = F.col("mean_celsius"), _DEVIATIONS * F.col("stddev_celsius") + _MARGIN
     centred = F.expr("centre BETWEEN coldest AND warmest")
-    clips = centred & is_finite("stddev_celsius") & ((F.col("coldest") < mean - reach) | (F.col("warmest") > mean + reach))
+    has_outlier = (F.col("coldest") < mean - reach) | (F.col("warmest") > mean + reach)
+    clips = centred & is_finite("stddev_celsius") & has_outlier
     return measured.select(
         *("city", "total", "kept", "mean_celsius", "stddev_celsius"),
         (F.col("rounds") + clips.cast("int")).alias("rounds"),

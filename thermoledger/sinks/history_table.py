@@ -230,7 +230,8 @@ class HistoryTable(VersionedTable):
 
     def _unknown(self, segments: Iterable[str], readings: DataFrame, count: int, homes: set[str]) -> DataFrame:
         """The readings whose id is not stored. For a small batch the stored ids are not shuffled."""
-        known = self._folders(segments, lambda kind, home: kind in ("ids", "strays") or home in homes or home == "untimed")
+        homes = {*homes, "untimed"}
+        known = self._folders(segments, lambda kind, home: kind in ("ids", "strays") or home in homes)
         if count > _SMALL_BATCH:
             return readings.join(stored_ids(known), "id", "left_anti")
         repeated = known.select("id").join(F.broadcast(readings.select("id")), "id", "left_semi")
