@@ -23,7 +23,7 @@ from thermoledger.llm.batches import Batches, offsets_of, scramble
 from thermoledger.llm.ngram_tables import Bucket, OrderTables, Unigrams, estimate_orders, ngrams_of
 from thermoledger.llm.parcels import PARCELS, deal, forwarded, in_chunks, per_bucket
 from thermoledger.llm.scratch import Scratch
-from thermoledger.llm.vocabulary import Vocabulary, blocks_in, grouped, tallied, tokenize
+from thermoledger.llm.vocabulary import Vocabulary, blocks_in, summed, tallied, tokenize
 
 # Partial scores travel as whole multiples of this.
 _SCORE_UNIT = 2.0**-32
@@ -49,13 +49,13 @@ def _evaluate(asked: DataFrame, orders: list[OrderTables], unigrams: Unigrams, s
                 yield marked(next_layout.ask([column[missed] for column in ngrams[1:]], numbers[missed]), True)
             else:
                 factors[missed] *= unigrams.probabilities(ngrams[-1][missed])
-            groups, places = grouped([numbers])
-            sums = np.rint(np.bincount(groups, np.log10(factors)) / _SCORE_UNIT).astype(np.int64)
-            yield marked(deal([numbers[places], sums], scramble(numbers[places]), layout.buckets), False)
+            numbers, sums = summed([numbers], np.log10(factors))
+            losses = np.rint(-sums / _SCORE_UNIT).astype(np.int64)
+            yield marked(deal([numbers, losses], scramble(numbers), layout.buckets), False)
 
     arrived = forwarded(asked, layout.buckets)
     answers = per_bucket(arrived, answer, f"{PARCELS}, missed boolean", tables.ngrams, tables.contexts)
-    answers = scratch.write(answers, "answers")
+    answers = scratch.write_packed(answers, "answers")
     return [answers, *_evaluate(answers.where("missed"), shorter, unigrams, scratch)] if shorter else [answers]
 
 
@@ -74,7 +74,7 @@ class KatzModel:
 
 
 def _encoded(vocabulary: Vocabulary, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    encoded = scratch.write(vocabulary.encode(blocks), "encoded")
+    encoded = scratch.write_packed(vocabulary.encode(blocks), "encoded")
     scratch.drop(blocks)
     return encoded
 
@@ -87,8 +87,8 @@ def _model_scores(model: KatzModel, blocks: DataFrame, scratch: Scratch) -> Data
             yield layout.ask(ngrams_of(block, layout.order), np.repeat(block.numbers, block.lengths))
 
     def add_up(_: int, payloads: Iterator[bytes]) -> Batches:
-        numbers, sums = tallied(payloads)
-        yield pa.record_batch({"number": numbers, "score": sums * _SCORE_UNIT})
+        numbers, losses = tallied(payloads)
+        yield pa.record_batch({"number": numbers, "score": -losses * _SCORE_UNIT})
 
     asked = blocks.select("payload").mapInArrow(ask, PARCELS)
     answers = _evaluate(asked, model.orders, Unigrams(model.vocabulary.counts), scratch)

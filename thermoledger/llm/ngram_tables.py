@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoledger.llm.batches import Batches, places_within, scramble
+from thermoledger.llm.batches import Batches, offsets_of, scramble
 from thermoledger.llm.parcels import PARCELS, Columns, all_records, deal, forwarded, in_chunks, parcel, per_bucket
 from thermoledger.llm.scratch import Scratch
 from thermoledger.llm.vocabulary import (
@@ -32,6 +32,7 @@ from thermoledger.llm.vocabulary import (
     extend_keys,
     grouped,
     record_keys,
+    summed,
     tallied,
 )
 
@@ -65,8 +66,11 @@ def _denominators(totals: np.ndarray, kept: np.ndarray) -> np.ndarray:
 
 def ngrams_of(block: Block, order: int) -> Columns:
     """For every token, the tokens before it (START beyond the document's beginning) and itself."""
-    places = places_within(block.lengths)
-    return [np.where(places >= back, np.roll(block.tokens, back), START) for back in reversed(range(order))]
+    columns, firsts = [block.tokens], offsets_of(block.lengths)[:-1]
+    while len(columns) < order:
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][firsts] = START
+    return columns
 
 
 def _where(columns: Columns, chosen: np.ndarray) -> Columns:
@@ -91,8 +95,8 @@ class Unigrams:
         return np.where(ids == UNKNOWN, denominator - kept, _discounted(self.words.of(ids), factors)) / denominator
 
     def frequent(self, limit: float) -> Columns:
-        ids = FIRST_WORD + np.arange(self.words.words[self.words.counts > limit].sum())
-        return [ids, self.words.of(ids)]
+        counts = self.words.counts.repeat(self.words.words * (self.words.counts > limit))
+        return [FIRST_WORD + np.arange(len(counts)), counts]
 
 
 @dataclass(frozen=True)
@@ -107,12 +111,12 @@ class Layout:
 
     def ask(self, ngrams: Columns, asker: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
         """Parcels that take (asker, *more, *ngram) to a bucket that can answer for the n-gram."""
-        context = record_keys(ngrams[:-1])
-        whole = extend_keys(context, ngrams[-1])
-        spread = _find(self.contexts[: self.order - 1], context) >= 0
+        hashes = record_keys(ngrams[:-1])
+        spread = np.flatnonzero(_find(self.contexts[: self.order - 1], hashes) >= 0)
+        words = ngrams[-1][spread]
+        hashes[spread] = whole = extend_keys(hashes[spread], words)
         anywhere = np.logical_or.reduce([column == UNKNOWN for column in ngrams[:-1]])
-        anywhere[spread] = (ngrams[-1][spread] == UNKNOWN) | (_find(self.ngrams[: self.order], whole[spread]) >= 0)
-        hashes = np.where(spread, whole, context)
+        anywhere[spread] = (words == UNKNOWN) | (_find(self.ngrams[: self.order], whole) >= 0)
         hashes[anywhere] = scramble(asker[anywhere])
         return deal([asker, *more, *ngrams], hashes, self.buckets)
 
@@ -154,24 +158,26 @@ def _count(blocks: DataFrame, order: int, spread: Columns, buckets: int, limit:
 
     def send(batches: Batches) -> Batches:
         for block in blocks_in(batches):
-            ngrams = _where(ngrams_of(block, order), np.repeat(block.training > 0, block.lengths))
-            groups, places = grouped(ngrams)
-            ngrams = _where(ngrams, places)
-            keys = record_keys(ngrams[:-1])
-            hashes = np.where(_find(spread_contexts, keys) >= 0, extend_keys(keys, ngrams[-1]), keys)
-            yield deal([*ngrams, np.bincount(groups)], hashes, buckets)
+            training = block.training > 0
+            own = block._replace(lengths=block.lengths[training], tokens=block.tokens[training.repeat(block.lengths)])
+            *ngrams, counts = summed(ngrams_of(own, order), np.ones(len(own.tokens), np.int64))
+            hashes = record_keys(ngrams[:-1])
+            everywhere = np.flatnonzero(_find(spread_contexts, hashes) >= 0)
+            hashes[everywhere] = extend_keys(hashes[everywhere], ngrams[-1][everywhere])
+            yield deal([*ngrams, counts], hashes, buckets)
 
     def add_up(bucket: int, payloads: Iterator[bytes]) -> Batches:
-        *ngrams, counts = tallied(payloads)
-        groups, _ = grouped(ngrams[:-1])
-        found = _find(spread_contexts, record_keys(ngrams[:-1]))
-        totals = np.where(found >= 0, spread_totals[found], np.bincount(groups, counts).astype(np.int64)[groups])
+        tally = tallied(payloads)
+        # In the order of their contexts, the contexts and totals take little space.
+        by_context, starts = grouped(record_keys(tally[:-2]))
+        *ngrams, counts = _where(tally, by_context)
+        found = _find(spread_contexts, record_keys(_where(ngrams[:-1], starts)))
+        totals = np.where(found >= 0, spread_totals[found], np.add.reduceat(counts, starts))
+        totals = totals.repeat(np.diff(starts, append=len(counts)))
         for target, own in ((bucket, counts <= limit), (_EVERY_BUCKET, counts > limit)):
             if own.any():
                 kinds = np.bincount(np.minimum(counts[own], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
                 chosen = np.flatnonzero(own & (counts >= min_count))
-                # In the order of their contexts, the contexts and totals take next to no space.
-                chosen = chosen[np.argsort(groups[chosen].astype(np.int32))]
                 yield parcel(target, _where([*ngrams, counts, totals], chosen)).append_column("kinds", [kinds])
 
     sent = forwarded(blocks.select("payload").mapInArrow(send, PARCELS), buckets)
@@ -181,11 +187,9 @@ def _count(blocks: DataFrame, order: int, spread: Columns, buckets: int, limit:
 def _context_sums(counted: DataFrame, factors: np.ndarray, lower: OrderTables | Unigrams, buckets: int) -> DataFrame:
     """Parcels of partial sums per context: discounted counts, and the same words' lower-order probabilities."""
 
-    def summed(context: Columns, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray) -> pa.RecordBatch:
-        groups, places = grouped(context)
-        sums = [np.bincount(groups, values).view(np.int64) for values in (_discounted(counts, factors), shorter)]
-        context = _where(context, places)
-        return deal([*context, totals[places], *sums], record_keys(context), buckets)
+    def partial(context: Columns, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray) -> pa.RecordBatch:
+        *context, totals, kept, shorter = summed([*context, totals], _discounted(counts, factors), shorter)
+        return deal([*context, totals, kept.view(np.int64), shorter.view(np.int64)], record_keys(context), buckets)
 
     def stored(batches: Batches) -> Iterator[Columns]:
         return in_chunks(payload.as_py() for batch in batches for payload in batch["payload"])
@@ -194,7 +198,7 @@ def _context_sums(counted: DataFrame, factors: np.ndarray, lower: OrderTables |
 
         def sum_in_place(batches: Batches) -> Batches:
             for *context, words, counts, totals in stored(batches):
-                yield summed(context, counts, totals, lower.probabilities(words))
+                yield partial(context, counts, totals, lower.probabilities(words))
 
         return counted.select("payload").mapInArrow(sum_in_place, PARCELS)
 
@@ -208,7 +212,7 @@ def _context_sums(counted: DataFrame, factors: np.ndarray, lower: OrderTables |
         # A suffix is at least as frequent as its n-gram, so the lower order knows it.
         bucket = Bucket(layout, *tables)
         for first, counts, totals, *suffix in in_chunks(payloads):
-            yield summed([first, *suffix[:-1]], counts, totals, bucket.look_up(suffix)[1])
+            yield partial([first, *suffix[:-1]], counts, totals, bucket.look_up(suffix)[1])
 
     asked = forwarded(counted.select("payload").mapInArrow(ask, PARCELS), buckets)
     return per_bucket(asked, answer, PARCELS, lower.ngrams, lower.contexts)
@@ -219,9 +223,8 @@ def _backoff_weights(sums: DataFrame, order: int, spread: Columns) -> DataFrame:
 
     def weigh(bucket: int, payloads: Iterator[bytes]) -> Batches:
         *context, totals, kept, shorter = all_records(payloads, order + 2)
-        groups, places = grouped(context)
-        kept, shorter = (np.bincount(groups, values.view(np.float64)) for values in (kept, shorter))
-        context, denominators = _where(context, places), _denominators(totals[places], kept)
+        *context, totals, kept, shorter = summed([*context, totals], kept.view(np.float64), shorter.view(np.float64))
+        denominators = _denominators(totals, kept)
         weights = (denominators - kept) / denominators / np.maximum(1 - shorter, np.finfo(float).eps)
         frequent = _find(spread[:-1], record_keys(context)) >= 0
         for target, own in ((bucket, ~frequent), (_EVERY_BUCKET, frequent)):
@@ -245,11 +248,11 @@ def estimate_orders(
     lower, frequent, tables = unigrams, unigrams.frequent(limit), []
     for order, min_count in enumerate(min_counts, start=2):
         spread = [np.append(column, value) for column, value in zip(frequent, [*[START] * (order - 1), documents])]
-        counted = scratch.write(_count(blocks, order, spread, buckets, limit, min_count), f"{order}-grams")
+        counted = scratch.write_packed(_count(blocks, order, spread, buckets, limit, min_count), f"{order}-grams")
         kinds = counted.agg(*(F.sum(F.col("kinds")[count]) for count in range(MAX_DISCOUNTED + 2))).first()
         factors = good_turing(np.array([kind or 0 for kind in kinds]))
         sums = forwarded(_context_sums(counted, factors, lower, buckets), buckets)
-        weighed = scratch.write(_backoff_weights(sums, order, spread), f"{order}-gram-contexts")
+        weighed = scratch.write_packed(_backoff_weights(sums, order, spread), f"{order}-gram-contexts")
 
         ngrams, frequent = _split_off_frequent(counted, order + 1)
         contexts, frequent_contexts = _split_off_frequent(weighed, order + 1)

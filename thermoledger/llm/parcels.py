@@ -6,7 +6,9 @@ numbers, compressed byte position by byte position, which takes about two bytes
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 
@@ -14,42 +16,69 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
+from zstandard import ZstdCompressionParameters, ZstdCompressor, ZstdDecompressor
 
 from thermoledger.llm.batches import Batches, map_groups, run_bounds
 
 PARCELS = "bucket long, payload binary"
-RECORDS_AT_ONCE = 750_000
+RECORDS_PER_BUCKET = 750_000
+_RECORDS_AT_ONCE = 1_100_000
 # A task addresses at most this many ranges of buckets, so parcels stay large however many buckets there are.
 _FAN_OUT = 256
 
+# The C library's options for when to map and when to return memory.
+_MMAP_THRESHOLD, _TRIM_THRESHOLD = -3, -1
+
 Columns = list[np.ndarray]
 
 
+def _reuse_freed_memory() -> None:
+    """Stop the worker from returning each chunk's arrays to the system; mapping them anew rivals the work itself."""
+    if platform.system() == "Linux" and (option := getattr(ctypes.CDLL(None), "mallopt", None)):
+        option(_MMAP_THRESHOLD, 32 << 20)
+        option(_TRIM_THRESHOLD, 256 << 20)
+
+
+def _byte_planes(column: np.ndarray, order: np.ndarray | slice) -> tuple[int, list[np.ndarray]]:
+    """A column's least value, and each byte position of what its values exceed that by."""
+    values = column.view(np.uint64) if column.itemsize == 8 else column.astype(np.uint64)
+    base, top = (values.min(), values.max()) if len(values) else (0, 0)
+    narrow = (values - base).astype(np.min_scalar_type(top - base))[order]
+    return int(base), [(narrow >> shift).astype(np.uint8) for shift in range(0, int(top - base).bit_length(), 8)]
+
+
+def _compressor() -> Callable[[np.ndarray], bytes]:
+    # Byte planes have skewed values but few long repeats, so hardly any time goes to seeking those.
+    return ZstdCompressor(compression_params=ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)).compress
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of integers, of any lengths, as bytes."""
-    compress, packed = ZstdCompressor(level=1).compress, []
-    for column in columns:
-        values = np.asarray(column).astype("<u8")
-        base = int(values.min()) if len(values) else 0
-        values -= np.uint64(base)
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        octets = values.view(np.uint8)
-        packed.append((len(values), base, [compress(octets[place::8].copy()) for place in range(width)]))
-    return pickle.dumps(packed)
+    compress, split = _compressor(), (_byte_planes(column, slice(None)) for column in columns)
+    return pickle.dumps([(len(own), base, list(map(compress, planes))) for own, (base, planes) in zip(columns, split)])
 
 
-def unpack(payload: bytes) -> Columns:
+def _concatenated(packed: list[list[tuple]]) -> Columns:
+    _reuse_freed_memory()
     decompress, columns = ZstdDecompressor().decompress, []
-    for size, base, planes in pickle.loads(payload):
-        values = np.zeros(size, "<u8")
-        for place, plane in enumerate(planes):
-            values.view(np.uint8)[place::8] = np.frombuffer(decompress(plane), np.uint8)
-        values += np.uint64(base)
+    for parts in zip(*packed):
+        sizes, bases, planes = zip(*parts)
+        width = max(map(len, planes))
+        excess = np.zeros(sum(sizes), np.min_scalar_type(256**width - 1))
+        for place in reversed(range(width)):
+            octets = b"".join(decompress(own[place]) if place < len(own) else bytes(n) for n, own in zip(sizes, planes))
+            excess <<= 8
+            excess |= np.frombuffer(octets, np.uint8)
+        values = np.repeat(np.array(bases, np.uint64), sizes)
+        values += excess
         columns.append(values.view(np.int64))
     return columns
 
 
+def unpack(payload: bytes) -> Columns:
+    return _concatenated([pickle.loads(payload)])
+
+
 def _first_span(buckets: int) -> int:
     span = 1
     while span * _FAN_OUT < buckets:
@@ -58,34 +87,39 @@ def _first_span(buckets: int) -> int:
 
 
 def _addressed(columns: Sequence[np.ndarray], bucket: np.ndarray, span: int) -> pa.RecordBatch:
-    order = np.argsort((bucket // span % _FAN_OUT).astype(np.uint8), kind="stable")
-    columns = [column[order] for column in (bucket, *columns)]
-    bounds = run_bounds(columns[0] // span)
-    payloads = [pack(*(column[first:end] for column in columns)) for first, end in pairwise(bounds)]
-    return pa.record_batch({"bucket": columns[0][bounds[:-1]] // span * span, "payload": pa.array(payloads, "binary")})
+    """One parcel per range of ``span`` buckets. Its first column says where in that range each record goes."""
+    ranges = bucket // span
+    order = np.argsort(ranges.astype(np.uint8), kind="stable")
+    split = [_byte_planes(column, order) for column in (bucket - ranges * span, *columns)]
+    compress, bounds = _compressor(), run_bounds(ranges.astype(np.uint8)[order])
+    payloads = [
+        pickle.dumps([(end - first, base, [compress(plane[first:end]) for plane in planes]) for base, planes in split])
+        for first, end in pairwise(bounds.tolist())
+    ]
+    return pa.record_batch({"bucket": ranges[order[bounds[:-1]]] * span, "payload": pa.array(payloads, "binary")})
 
 
 def deal(columns: Sequence[np.ndarray], hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels that take each record to the bucket of its hash."""
-    return _addressed(columns, (hashes.view(np.uint64) % np.uint64(buckets)).view(np.int64), _first_span(buckets))
+    hashes = hashes.view(np.uint64)
+    return _addressed(columns, (hashes - hashes // buckets * buckets).view(np.int64), _first_span(buckets))
 
 
 def parcel(bucket: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One parcel of records that are in their bucket already."""
-    return pa.record_batch({"bucket": [bucket], "payload": [pack(np.full(len(columns[0]), bucket), *columns)]})
+    return pa.record_batch({"bucket": [bucket], "payload": [pack(np.zeros(len(columns[0]), np.int64), *columns)]})
 
 
 def _chunks(payloads: Iterable[bytes]) -> Iterator[Columns]:
-    payloads = iter(payloads)
-    for first in payloads:
-        held, size = [], 0
-        for payload in chain([first], payloads):
-            held.append(unpack(payload))
-            size += len(held[-1][0])
-            if size >= RECORDS_AT_ONCE:
-                break
-        held = [np.concatenate(parts) for parts in zip(*held)]
-        yield held
+    held, size = [], 0
+    for packed in map(pickle.loads, payloads):
+        held.append(packed)
+        size += packed[0][0]
+        if size >= _RECORDS_AT_ONCE:
+            yield _concatenated(held)
+            held, size = [], 0
+    if held:
+        yield _concatenated(held)
 
 
 def in_chunks(payloads: Iterable[bytes]) -> Iterator[Columns]:
@@ -94,7 +128,8 @@ def in_chunks(payloads: Iterable[bytes]) -> Iterator[Columns]:
 
 
 def all_records(payloads: Iterable[bytes], width: int) -> Columns:
-    return [np.concatenate(parts) for parts in zip([np.empty(0, np.int64)] * width, *in_chunks(payloads))]
+    """The first ``width`` columns of all the parcels' records."""
+    return _concatenated(list(map(pickle.loads, payloads)))[1 : width + 1] or [np.empty(0, np.int64)] * width
 
 
 def forwarded(parcels: DataFrame, buckets: int) -> DataFrame:
@@ -104,9 +139,9 @@ def forwarded(parcels: DataFrame, buckets: int) -> DataFrame:
         lanes = parcels.withColumn("lane", F.col("bucket") + F.pmod(F.xxhash64("payload"), F.lit(span)))
         span //= _FAN_OUT
 
-        def forward(_: int, batches: Batches, span: int = span) -> Batches:
-            for bucket, *columns in _chunks(payload.as_py() for batch in batches for payload in batch["payload"]):
-                yield _addressed(columns, bucket, span)
+        def forward(lane: int, batches: Batches, span: int = span) -> Batches:
+            for place, *columns in _chunks(payload.as_py() for batch in batches for payload in batch["payload"]):
+                yield _addressed(columns, lane - lane % (span * _FAN_OUT) + place, span)
 
         parcels = map_groups(lanes, "lane", forward, PARCELS)
     return parcels

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoledger.storage import Folder, work_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Small row groups, checked often, keep writers and readers small even when single values are megabytes.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+# Values that are large and compressed already gain nothing from encodings, and fill a page in a few rows.
+_PACKED_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled#payload": False,
+    "parquet.page.size.row.check.min": 4,
+}
 
 
 @contextmanager
@@ -37,15 +43,18 @@ class Scratch:
         self._folder = Folder(spark, work_folder(spark, job))
         self._names: dict[DataFrame, str] = {}
 
-    def write(self, rows: DataFrame, purpose: str) -> DataFrame:
+    def write(self, rows: DataFrame, purpose: str, **options) -> DataFrame:
         name = self._folder.new_name(purpose)
         path = self._folder.path_of(name)
         with _releasing_shuffles(self._spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+            rows.write.options(**_PARQUET_OPTIONS | options).parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._names[table] = name
         return table
 
+    def write_packed(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return self.write(rows, purpose, **_PACKED_OPTIONS)
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`write` returned and that nothing will read again."""
         for table in tables:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from thermoledger.llm.batches import (
     hashed_vocabulary,
     larger_tables,
     offsets_of,
+    run_bounds,
     scramble,
     split_words,
     text_slices,
@@ -30,7 +32,7 @@ from thermoledger.llm.columns import whole_text
 from thermoledger.llm.ordering import with_sum_before
 from thermoledger.llm.parcels import (
     PARCELS,
-    RECORDS_AT_ONCE,
+    RECORDS_PER_BUCKET,
     Columns,
     all_records,
     deal,
@@ -45,7 +47,9 @@ from thermoledger.llm.scratch import Scratch
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 MAX_BUCKETS = 1 << 18
 _END_HASH = np.uint64(0)
+_KEY_FACTOR = 0x9E3779B97F4A7C15
 _BLOCK_BYTES = 5 << 20
+_LISTED_IDS = 1 << 18
 
 
 class Block(NamedTuple):
@@ -67,23 +71,37 @@ def blocks_in(batches: Batches) -> Iterator[Block]:
 
 
 def record_keys(columns: Columns) -> np.ndarray:
-    """A 64-bit hash of each record."""
-    keys = scramble(columns[0])
-    for column in columns[1:]:
-        keys = extend_keys(keys, column)
-    return keys
+    """A 64-bit hash of each record; one-to-one for a single column."""
+    return reduce(extend_keys, columns, np.uint64(_KEY_FACTOR))
 
 
 def extend_keys(keys: np.ndarray, column: np.ndarray) -> np.ndarray:
-    return scramble(keys + column.view(np.uint64) + np.uint64(1 << 63))
+    keys = keys + column.view(np.uint64)
+    keys *= _KEY_FACTOR
+    keys ^= keys >> 29
+    return keys
+
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in that order each group starts."""
+    # Sorting values is much faster than finding an order, so each key lends its low bits to its place.
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys & ~low_bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = (order & low_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    return order, run_bounds(ordered)[:-1]
 
-def grouped(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The group number of each record, and the place of one record per group."""
-    groups, distinct = pd.factorize(record_keys(columns))
-    places = np.empty(len(distinct), np.int64)
-    places[groups] = np.arange(len(groups))
-    return groups, places
+
+def summed(columns: Columns, *values: np.ndarray) -> Columns:
+    """The distinct records, followed by the sums of the values over each."""
+    order, starts = grouped(record_keys(columns))
+    places = order[starts]
+    return [*(column[places] for column in columns), *(np.add.reduceat(own[order], starts) for own in values)]
 
 
 def tallied(payloads: Iterator[bytes]) -> Columns:
@@ -91,8 +109,7 @@ def tallied(payloads: Iterator[bytes]) -> Columns:
     tally: Columns = []
     for chunk in in_chunks(payloads):
         *columns, counts = [np.concatenate(parts) for parts in zip(tally, chunk)] or chunk
-        groups, places = grouped(columns)
-        tally = [*(column[places] for column in columns), np.bincount(groups, counts).astype(np.int64)]
+        tally = summed(columns, counts)
     return tally
 
 
@@ -108,6 +125,16 @@ class WordCounts:
         return int(self.counts @ self.words)
 
     def of(self, ids: np.ndarray) -> np.ndarray:
+        counts = self._listed.take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= _LISTED_IDS)
+        counts[rare] = self._searched(ids[rare])
+        return counts
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return self._searched(np.arange(_LISTED_IDS))
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
         first_ids = FIRST_WORD + offsets_of(self.words)[:-1]
         return np.append(0, self.counts)[np.searchsorted(first_ids, ids, side="right")]
 
@@ -144,7 +171,7 @@ def tokenize(docs: DataFrame, training: Column, scratch: Scratch) -> tuple[DataF
 
     document = "struct<number long, doc_id long, training boolean, n_tokens long>"
     schema = f"block long, documents array<{document}>, words binary, payload binary"
-    blocks = scratch.write(rows.mapInArrow(cut_blocks, schema), "blocks")
+    blocks = scratch.write_packed(rows.mapInArrow(cut_blocks, schema), "blocks")
     return scratch.write(blocks.select(F.inline("documents")), "documents"), blocks
 
 
@@ -159,7 +186,7 @@ class Vocabulary:
     @classmethod
     def count(cls, blocks: DataFrame, tokens: int, scratch: Scratch) -> Vocabulary:
         partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(max(tokens // RECORDS_AT_ONCE, partitions), MAX_BUCKETS)
+        buckets = min(max(tokens // RECORDS_PER_BUCKET, partitions), MAX_BUCKETS)
 
         def send(batches: Batches) -> Batches:
             for batch in batches:
@@ -182,7 +209,7 @@ class Vocabulary:
         buckets = self.buckets
 
         def offer(batches: Batches) -> Batches:
-            for words in larger_tables(batches, RECORDS_AT_ONCE):
+            for words in larger_tables(batches, RECORDS_PER_BUCKET):
                 hashes = words["hash"].to_numpy()
                 yield deal([hashes, words["id"].to_numpy()], hashes, buckets)
 
