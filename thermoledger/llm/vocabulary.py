@@ -185,8 +185,8 @@ class Vocabulary:
 
     @classmethod
     def count(cls, blocks: DataFrame, tokens: int, scratch: Scratch) -> Vocabulary:
-        partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(max(tokens // RECORDS_PER_BUCKET, partitions), MAX_BUCKETS)
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        buckets = min(max(tokens // RECORDS_PER_BUCKET, cores), MAX_BUCKETS)
 
         def send(batches: Batches) -> Batches:
             for batch in batches:
