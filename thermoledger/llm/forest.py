@@ -33,10 +33,10 @@ class Forest:
             return cls(("1D",))
         spark = examples.sparkSession
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")
-        model = learner.fit(examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double")))
+        vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
         # The saved form is the public way to read the leaves' class counts.
         path = f"{work_folder(spark, 'forest')}/model"
-        model.save(path)
+        learner.fit(vectors).save(path)
         nodes: dict[int, dict[int, Row]] = {tree: {} for tree in range(trees)}
         for row in spark.read.parquet(f"{path}/data").collect():
             nodes[row.treeID][row.nodeData.id] = row.nodeData

@@ -51,30 +51,31 @@ def locate_matches(rows: DataFrame, patterns: Mapping[str, tuple[str, str]], *ke
 
     found = together([F.when(text.rlike(clue), together(arrays)) for clue, arrays in by_clue.items()])
     in_turn = Window.partitionBy("key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum("step").over(in_turn)
     return (
         rows.select("key", *keep, F.inline(found))
         .distinct()
-        .withColumn("end", end)
-        .select("key", *keep, "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
+        .withColumn("end", F.sum("step").over(in_turn))
+        .withColumn("start", F.col("end") - F.length("value"))
+        .select("key", *keep, "kind", "start", "end", "value", "before", "after")
     )
 
 
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each span. Where spans overlap, every character of each goes."""
 
+    def mark(span: Column) -> Column:
+        return F.struct(span["start"].alias("at"), F.printf(F.lit("[%S]"), span["kind"]).alias("piece"))
+
     def replaced(characters: Column) -> Column:
         hidden = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
         shown = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(characters) - 1), hidden)
         kept = F.transform(shown, lambda at: F.struct(at.alias("at"), characters[at].alias("piece")))
-        marks = F.transform(
-            spans, lambda span: F.struct(span["start"].alias("at"), F.printf(F.lit("[%S]"), span["kind"]).alias("piece"))
-        )
-        return F.array_join(F.sort_array(F.concat(kept, marks))["piece"], "")
+        return F.array_join(F.sort_array(F.concat(kept, F.transform(spans, mark)))["piece"], "")
 
     return F.when(F.size(spans) > 0, let(F.split(text, ""), replaced)).otherwise(text)

@@ -46,6 +46,7 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _PHONE_CUES = "phone|tel|telephone|mobile|cell|fax|call|telefon|téléphone|teléfono"
 _MAIL_CUES = "e-?mail|mailto|contact|write|reach|correo|courriel"
+_COUNTER_CUES = "version|order|invoice|isbn|serial|part|ticket|build|sku"
 
 # Possessive repeats and look-behinds keep matching linear and off the stack; they change no match.
 BASE_KINDS = {
@@ -69,7 +70,10 @@ LEARNED_KINDS = {
     ),
     "national_id": Kind("[0-9]", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", 0.3, "ssn|social security|taxpayer|tin"),
     "iban": Kind(
-        "[0-9]", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?\b", 0.2, "iban|account|konto|compte|cuenta"
+        "[0-9]",
+        r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?\b",
+        0.2,
+        "iban|account|konto|compte|cuenta",
     ),
     "birth_date": Kind(
         "[0-9]",
@@ -181,7 +185,7 @@ def labelers() -> dict[str, Column]:
         "gazetteer_end": _vote(_matching(known_end)),
         "gazetteer_impersonal": _vote(against=_matching(impersonal)),
         "context_cue": _vote(_by_kind(cued)),
-        "context_counter_cue": _vote(against=_just_before("version|order|invoice|isbn|serial|part|ticket|build|sku", 1)),
+        "context_counter_cue": _vote(against=_just_before(_COUNTER_CUES, 1)),
     }
 
 
