@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from thermoledger.session import overridden
+
 
 @pytest.fixture(autouse=True, scope="module")
 def several_small_tasks(spark):
@@ -13,12 +15,8 @@ def several_small_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with overridden(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -3,25 +3,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.brute_force import mix_targets
 from tests.llm.corpus import documents, odd_rows, ordered, prose, table_of, words
 from thermoledger.llm.mixing import mix_sources, plan_mix
 
-
-def brute_force_targets(sizes):
-    sources = sorted(sizes, key=lambda source: (source is None, source))
-    weights, budget, targets = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sources)}, sum(sizes.values()), {}
-    while weights:
-        shares = {source: budget * weight / sum(weights.values()) for source, weight in weights.items()}
-        above = [source for source in weights if shares[source] > 3 * sizes[source]]
-        if not above:
-            return targets | shares
-        for source in above:
-            targets[source] = 3 * sizes[source]
-            budget -= targets[source]
-            del weights[source]
-    return targets
-
-
 ROWS = [
     *((n, prose(n, 20 + n % 50), "hot" if n % 2 else f"s{n % 14}") for n in range(900)),
     (1000, prose(0, 3), "Tiny"),
@@ -34,7 +19,7 @@ def test_sources_meet_their_targets_with_whole_epochs_first(spark):
     sizes = defaultdict(int)
     for _, text, source in ROWS:
         sizes[source] += len(words(text))
-    targets = brute_force_targets(sizes)
+    targets = mix_targets(sizes)
     mix = plan_mix(documents(spark, ROWS), (5, 2, 1)).collect()
     assert ordered((row.doc_id, row.size) for row in mix) == ordered((n, len(words(text))) for n, text, _ in ROWS)
     for source, size in sizes.items():

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.brute_force import nearest
 from thermoledger.llm.graph_search import search_graph
 from thermoledger.llm.neighbour_graph import build_graph
 
@@ -13,11 +14,6 @@ def embeddings(spark, rows):
     return table.withColumns({name: F.lit("own") for name in ("id", "vector", "node", "query", "score", "rank")})
 
 
-def brute_force(vectors, query, k):
-    scored = [(-float(np.dot(vectors[query], vector)), other) for other, vector in vectors.items() if other != query]
-    return [(other, -cost) for cost, other in sorted(scored)[:k]]
-
-
 def answers(result):
     found = defaultdict(list)
     for row in result.orderBy("query_id", "rank").collect():
@@ -37,7 +33,7 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
 
     found = answers(search_graph(graph, table.where("vec_id % 20 = 0"), k=10, beam_width=48))
     assert sorted(found) == list(range(0, 3000, 20))
-    hits = [len(dict(own).keys() & dict(brute_force(vectors, query, 10))) for query, own in found.items()]
+    hits = [len(dict(own).keys() & dict(nearest(vectors, query, 10))) for query, own in found.items()]
     assert np.mean(hits) >= 9
     for query, own in found.items():
         assert len(own) == 10 and own == sorted(own, key=lambda pair: (-pair[1], pair[0]))
@@ -50,7 +46,7 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [*usable.items(), (1, [1.0, 0.0]), (7, [3.0]), (None, [1.0, 1.0]), *enumerate(unusable, start=10)]
     table, vectors = embeddings(spark, rows), usable | {7: [3.0, 0.0]}
     graph = build_graph(table)
-    assert answers(search_graph(graph, table, k=20)) == {query: brute_force(vectors, query, 20) for query in vectors}
+    assert answers(search_graph(graph, table, k=20)) == {query: nearest(vectors, query, 20) for query in vectors}
     outside = embeddings(spark, [(5, [-1.0, 0.25])])
     assert answers(search_graph(graph, outside, k=2, skip_own_id=False)) == {5: [(5, 2.0), (-4, 0.25)]}
 

@@ -1,22 +1,10 @@
-from collections import Counter
-
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, keeps_own_columns, odd_rows, ordered, prose, table_of, words
+from tests.llm.brute_force import quality_measures
+from tests.llm.corpus import documents, keeps_own_columns, odd_rows, ordered, prose, table_of
 from thermoledger.llm.quality import MEASURES, QualityRules, drop_low_quality, judge_quality
 
 
-def brute_force(text):
-    found = words(text)
-    lines = [line for line in (text or "").split("\n") if words(line)]
-    windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
-    counts = Counter(windows)
-    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(found) < 20 or 100 * repeated > 30 * len(found)
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def test_measures_equal_brute_force(spark):
     twelve = prose(1, 12)
     rows = [
@@ -32,8 +20,8 @@ def test_measures_equal_brute_force(spark):
     ]
     result = judge_quality(documents(spark, rows).withColumn("KEPT", F.lit("replaced")))
     found = table_of(result, "doc_id", *MEASURES, "base_failed")
-    assert found == ordered((doc_id, *brute_force(text)) for doc_id, text, _ in rows)
-    assert table_of(result.where("doc_id BETWEEN 1 AND 4"), "doc_id", "kept") == [(1, False), (2, True), (3, True), (4, False)]
+    assert found == ordered((doc_id, *quality_measures(text)) for doc_id, text, _ in rows)
+    assert table_of(result.where("doc_id BETWEEN 1 AND 4 AND kept"), "doc_id") == [(2,), (3,)]
     assert keeps_own_columns(result)
 
 

@@ -4,38 +4,15 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import documents, lowered, odd_rows, ordered, prose, table_of, words
+from tests.llm.brute_force import components, distance, fingerprint, signed
+from tests.llm.corpus import documents, odd_rows, ordered, prose, table_of
 from thermoledger.llm.components import component_roots
 from thermoledger.llm.pigeonhole import allocate_thresholds, default_partitions, group_correlated_bits, near_pairs
 from thermoledger.llm.scratch import Scratch
 from thermoledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
-def signed(value):
-    return value - (value >> 63 << 64)
-
-
-def distance(left, right):
-    return ((left ^ right) % 2**64).bit_count()
-
-
-def fingerprint(text):
-    found = words(lowered(text))
-    shingles = [found[start : start + 4] for start in range(max(len(found) - 3, bool(found)))]
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
-
-
-def components(nodes, edges):
-    group = {node: frozenset([node]) for node in nodes}
-    for left, right in edges:
-        united = group[left] | group[right]
-        group.update(dict.fromkeys(united, united))
-    return group
-
-
 def test_groups_equal_brute_force(spark):
     drifting, rows = prose(1, 400).split(), []
     for doc_id in range(120):

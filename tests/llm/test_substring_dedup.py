@@ -1,26 +1,14 @@
-from collections import Counter
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, keeps_own_columns, odd_rows, ordered, prose, table_of, words
 from thermoledger.llm import substring_dedup
 from thermoledger.llm.automaton import SuffixAutomaton
 from thermoledger.llm.substring_dedup import remove_repeated_spans
 
 
-def brute_force(rows, width):
-    def windows(found):
-        return [tuple(found[start : start + width]) for start in range(len(found) - width + 1)]
-
-    counts = Counter(window for _, text, _ in rows for window in windows(words(text)))
-    for doc_id, text, _ in rows:
-        found = words(text)
-        gone = {start + step for start, window in enumerate(windows(found)) if counts[window] > 1 for step in range(width)}
-        yield doc_id, len(found), len(gone), [word for place, word in enumerate(found) if place not in gone]
-
-
 def outcome(result):
     return ordered((row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in result.collect())
 
@@ -55,12 +43,12 @@ def test_equals_brute_force_however_much_is_broadcast(spark, monkeypatch, broadc
         *odd_rows(),
     ]
     result = remove_repeated_spans(documents(spark, rows), shard_words=500, broadcast_words=broadcast_words)
-    assert outcome(result) == ordered(brute_force(rows, 35))
+    assert outcome(result) == ordered(without_repeats(rows, 35))
 
 
 def test_dense_repeats_over_a_tiny_vocabulary(spark):
     rows = [(n, prose(n, 150, vocabulary=3), "a") for n in range(40)]
-    assert outcome(remove_repeated_spans(documents(spark, rows), 9, 2000, 5000)) == ordered(brute_force(rows, 9))
+    assert outcome(remove_repeated_spans(documents(spark, rows), 9, 2000, 5000)) == ordered(without_repeats(rows, 9))
 
 
 def test_spacing_spans_and_other_columns_are_kept(spark):

@@ -57,6 +57,11 @@ def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    return F.xxhash64(*(_named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def carry(rows: DataFrame, /, **working: Column) -> DataFrame:
     """Add working columns, and set the caller's own aside under names that cannot clash with any."""
     return rows.select(

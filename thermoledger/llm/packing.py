@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoledger.llm.columns import carry, restore
+from thermoledger.llm.columns import carry, restore, row_hash
 from thermoledger.llm.ordering import with_sum_before
 from thermoledger.llm.scratch import Scratch
 
@@ -139,17 +139,17 @@ def _slot_runs(patterns: list[Pattern]) -> pa.Table:
     return pa.table(dict(zip(names, np.array(runs, np.int64).reshape(-1, len(names)).T)))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row of ``pieces`` with its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     ``length`` must lie between 1 and ``capacity``. Pieces of one length take their slots by a hash of
-    the ``order`` columns, so reruns agree and neighbours are shuffled. Repeated rows each get a slot,
-    nulls in other columns do no harm, and an empty table stays empty. Columns named like the
-    results are replaced.
+    their content, so reruns agree and neighbours are shuffled. Repeated rows each get a slot, nulls
+    in other columns do no harm, and an empty table stays empty. Columns named like the results are
+    replaced.
     """
     spark = pieces.sparkSession
     scratch = Scratch(spark, "packing")
-    rows = scratch.write(carry(pieces, length=F.col("length").cast("long"), turn=F.xxhash64(*order)), "pieces")
+    rows = scratch.write(carry(pieces, length=F.col("length").cast("long"), turn=row_hash(pieces)), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

@@ -136,7 +136,8 @@ def forwarded(parcels: DataFrame, buckets: int) -> DataFrame:
     """Split what :func:`deal` addressed to ranges until each parcel names one bucket: a shuffle per 256-fold."""
     span = _first_span(buckets)
     while span > 1:
-        lanes = parcels.withColumn("lane", F.col("bucket") + F.pmod(F.xxhash64("payload"), F.lit(span)))
+        # The lane follows from the sending task alone, so a repeated task sends each record the same way.
+        lanes = parcels.withColumn("lane", F.col("bucket") + F.spark_partition_id() % span)
         span //= _FAN_OUT
 
         def forward(lane: int, batches: Batches, span: int = span) -> Batches:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoledger.session import overridden
 from thermoledger.storage import Folder, work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then frees a write's shuffle files when it ends, rather than at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 # Values that are large and compressed already gain nothing from encodings, and fill a page in a few rows.
 _PACKED_OPTIONS = {
@@ -20,17 +19,6 @@ _PACKED_OPTIONS = {
 }
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 class Scratch:
     """One job's intermediate tables. Those that it does not drop go when the application ends.
 
@@ -46,7 +34,7 @@ class Scratch:
     def write(self, rows: DataFrame, purpose: str, **options) -> DataFrame:
         name = self._folder.new_name(purpose)
         path = self._folder.path_of(name)
-        with _releasing_shuffles(self._spark):
+        with overridden(self._spark, _RELEASE_SHUFFLES):
             rows.write.options(**_PARQUET_OPTIONS | options).parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._names[table] = name
