@@ -50,3 +50,15 @@ def test_a_history_table_is_maintained_in_place(spark, tables, tmp_path):
     cities = spark.read.parquet(report).collect()
     assert all(city.sound for city in cities)
     assert sum(city.versions for city in cities) == sum(bool(r["city"]) for r in expected(tables).history_merge())
+
+
+def test_drift_judges_the_files_that_came_since_its_last_run(spark, tables, tmp_path, monkeypatch):
+    watched = tmp_path / "population"
+    watched.mkdir()
+    monkeypatch.setenv("GEO_DATA_LOCATION", str(watched))
+    monkeypatch.setenv("STATE_FOLDER", str(tmp_path / "state"))
+    # The second file is cut off on purpose.
+    for name, body in (("good", '{"city": "a"}'), ("cut", '{"city": ')):
+        (watched / f"{name}.json").write_text(body)
+        cli.main(["drift", "--output", str(tmp_path / name)])
+    assert spark.read.parquet(str(tmp_path / "cut")).collect() == [("cut.json", None, "unreadable", None, None)]

@@ -14,7 +14,7 @@ from tests import brute_force as bf
 from tests.awkward_archive import write_table
 from tests.support import assert_same_rows, celsius, frame, message_rows, rows_of, utc
 from thermoledger.operators.readings import decode, register_parse_function
-from thermoledger.session import streaming_defaults
+from thermoledger.session import overridden, streaming_defaults
 from thermoledger.settings import Database, Settings, Topic
 from thermoledger.sinks.history_database import embedded_database
 from thermoledger.sinks.population_table import PopulationTable
@@ -324,7 +324,8 @@ def test_the_drift_report_keeps_its_schema_across_restarts_and_sees_empty_files(
     (world.population_folder / "a b+%é.json").write_text('{"city": "a", "size": "large"}')
     (world.population_folder / "empty 1.json").touch()
     report = DriftReport(spark, world.state)
-    run_through(report.start(str(world.population_folder)))
+    with overridden(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        run_through(report.start(str(world.population_folder)))
     assert sorted(report.table.read().collect()) == [
         ("2.json", "Size", "new_field", None, "string"),
         ("2.json", "city", "missing", "string", "bigint"),

@@ -16,7 +16,9 @@ from thermoledger.session import open_session
 from thermoledger.settings import Settings
 from thermoledger.sinks.history_archive import HistoryArchive
 from thermoledger.sinks.history_table import HistoryTable
-from thermoledger.streaming.service import WeatherService
+from thermoledger.streaming.drift import DriftReport
+from thermoledger.streaming.queries import run_through
+from thermoledger.streaming.service import WeatherService, state_folder
 
 _HISTORY_INPUTS = {
     "load": "replace the table with an existing history",
@@ -51,6 +53,13 @@ def _serve(arguments: argparse.Namespace) -> None:
             service.wait()
 
 
+def _report_drift(arguments: argparse.Namespace) -> None:
+    spark, settings = open_session(arguments.local), Settings().with_environment()
+    report = DriftReport(spark, f"{state_folder(spark, settings)}/drift")
+    run_through(report.start(settings.population_folder))
+    _emit(report.table.read(), arguments.output)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
 
@@ -105,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--drain", action="store_true", help="stop once everything published is processed")
     serve.set_defaults(action=_serve)
 
+    drift = commands.add_parser("drift", help="report the service's unreadable or odd files", parents=[reporting])
+    drift.set_defaults(action=_report_drift)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
 
     run = commands.add_parser("run", help="run a job over an archive", parents=[reporting])

@@ -21,6 +21,10 @@ from thermoledger.streaming.population import PopulationStream
 from thermoledger.streaming.queries import running
 
 
+def state_folder(spark: SparkSession, settings: Settings) -> str:
+    return settings.state_folder or f"{checkpoint_root(spark)}/weather-service"
+
+
 class WeatherService:
     """Runs its three streams for the duration of a ``with`` block.
 
@@ -34,7 +38,7 @@ class WeatherService:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._settings = settings
-        self._folder = settings.state_folder or f"{checkpoint_root(spark)}/weather-service"
+        self._folder = state_folder(spark, settings)
         self._queries: list[StreamingQuery] = []
         self._started = ExitStack()
 
