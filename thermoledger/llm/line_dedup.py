@@ -51,7 +51,7 @@ def _with_removals(docs: DataFrame, site: str, min_sites: int, keep_first: bool,
         found = found.where(F.col("key.id") != F.col("first_id"))
     removals = scratch.write(found.groupBy("key").agg(F.collect_set("position").alias("positions")), "removals")
     scratch.drop(lines, boilerplate)
-    return rows.join(removals, "key", "left").withColumn("text", without_lines(F.col("text"), F.col("positions")))
+    return without_lines(rows, removals)
 
 
 def remove_boilerplate(

@@ -25,11 +25,17 @@ def line_rows(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def without_lines(text: Column, positions: Column) -> Column:
-    """The text without the lines at these positions (from 0). Null positions leave it as it is."""
+def without_lines(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Join rows to their removals by ``key``, and take the lines at those ``positions`` out of ``text``.
+
+    The removals grow with the corpus and compress too well for their file size to tell, so they
+    are never broadcast.
+    """
+    text, positions = F.col("text"), F.col("positions")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    return F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    shortened = F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    return rows.join(removals.hint("merge"), "key", "left").withColumn("text", shortened)

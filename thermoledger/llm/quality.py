@@ -115,9 +115,8 @@ def _judged(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     words, removed = F.col("n_words"), F.coalesce("removed", F.lit(0))
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     depleted = (removed > 0) & (words - removed < F.greatest(F.lit(rules.min_words_left), words * rules.min_share_left))
-    return measured.join(removals, "key", "left").withColumns(
+    return without_lines(measured, removals).withColumns(
         {
-            "text": without_lines(F.col("text"), F.col("positions")),
             "base_failed": failed,
             "kept": ~failed & ~depleted,
             "depleted": depleted,
