@@ -20,7 +20,7 @@ from thermoledger.llm.neighbour_graph import NeighbourGraph, as_bytes, matrix_of
 from thermoledger.llm.scratch import Scratch
 
 _SHARD_BYTES = 32 << 20
-_ENTRY_POINTS = 32
+_ENTRY_POINTS = 8
 _QUERIES_AT_ONCE = 64
 # The score is negated, so that sorting puts the nearest first and gives ties to the smaller node.
 _BEAM = "array<struct<cost double, node long>>"
@@ -60,7 +60,8 @@ def _score(requests: DataFrame, vectors: DataFrame, shards: int, width: int) ->
                 shard = pa.Table.from_batches(held).select(["node", "vector"]).sort_by("node")
                 nodes, matrix = shard["node"].to_numpy(), matrix_of(shard["vector"])
             held, asking, found = [], batch.slice(stored), []
-            for vector, worst, wanted in zip(matrix_of(asking["vector"]), asking["worst"].to_numpy(), asking["candidates"]):
+            limits = asking["worst"].to_numpy()
+            for vector, worst, wanted in zip(matrix_of(asking["vector"]), limits, asking["candidates"]):
                 wanted = np.sort(wanted.values.to_numpy())
                 costs = -np.einsum("ij,j->i", matrix[np.searchsorted(nodes, wanted)], vector)
                 good = np.flatnonzero(costs <= worst)
@@ -77,14 +78,14 @@ def _score(requests: DataFrame, vectors: DataFrame, shards: int, width: int) ->
     return answers.groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
-def _first_requests(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+def _empty_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     """A search starts from fixed, scattered nodes, and from the query's own vector if the graph has it."""
     entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POINTS)]
     return queries.join(graph.nodes, "vector", "left").select(
         "query",
         "vector",
         F.array().cast(_BEAM).alias("beam"),
-        F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries)))).alias("candidates"),
+        F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries)))).alias("fresh"),
     )
 
 
@@ -92,25 +93,28 @@ def _final_beams(graph: NeighbourGraph, queries: DataFrame, width: int, scratch:
     cores = queries.sparkSession.sparkContext.defaultParallelism
     shards = max(graph.size * graph.dimensions * 8 // _SHARD_BYTES + 1, cores)
     vectors = scratch.write(_sharded_vectors(graph, shards), "shards")
-    links = with_reverse_edges(graph.edges, 2 * graph.degree).groupBy("node").agg(F.collect_set("other").alias("links"))
+    # A link from each node to itself gets the entry points scored along with their neighbours.
+    links = with_reverse_edges(graph.edges, 2 * graph.degree).select("node", "other")
+    links = links.union(graph.nodes.select("node", "node")).groupBy("node").agg(F.collect_set("other").alias("links"))
     links = scratch.write(links, "links")
 
-    requests, steps = scratch.write(_first_requests(graph, queries), "starts"), []
-    while True:
-        worst = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(float("inf")))
-        found = _score(requests.withColumn("worst", worst), vectors, shards, width)
+    searching, steps = scratch.write(_empty_beams(graph, queries), "beams"), []
+    while not steps or not searching.isEmpty():
+        frontier = searching.select("query", F.explode("fresh").alias("node")).join(links, "node")
+        reached = frontier.groupBy("query").agg(F.flatten(F.collect_list("links")).alias("reached"))
+        requests = searching.join(reached, "query").withColumns(
+            {
+                "candidates": F.array_except("reached", "beam.node"),
+                "worst": F.coalesce(F.get("beam", width - 1)["cost"], F.lit(float("inf"))),
+            }
+        )
         merged = F.slice(F.sort_array(F.flatten(F.array_compact(F.array("beam", "found")))), 1, width)
-        searching = steps[-1].where("size(fresh) > 0") if steps else requests
-        beams = searching.join(found, "query", "left").withColumn("merged", merged)
+        beams = searching.join(_score(requests, vectors, shards, width), "query", "left").withColumn("merged", merged)
         beams = beams.selectExpr("query", "vector", "merged AS beam", "array_except(merged.node, beam.node) AS fresh")
         steps.append(scratch.write(beams, "beams"))
-
         searching = steps[-1].where("size(fresh) > 0")
-        if searching.isEmpty():
-            return reduce(DataFrame.union, steps).where("size(fresh) = 0")
-        frontier = searching.select("query", F.explode("fresh").alias("node")).join(links, "node")
-        reached = frontier.groupBy("query").agg(F.flatten(F.collect_list("links")).alias("reached"))
-        requests = searching.join(reached, "query").withColumn("candidates", F.array_except("reached", "beam.node"))
+    scratch.drop(vectors, links)
+    return reduce(DataFrame.union, steps).where("size(fresh) = 0")
 
 
 def search_graph(

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoledger.llm.batches import Batches, run_bounds
+from thermoledger.llm.batches import Batches, run_bounds, scramble
 from thermoledger.llm.scratch import Scratch
 
 _FIRST_GROUP_PER_DEGREE = 8
 _FIRST_GROUPINGS = 2
+_CODE_LEVELS = 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     vector = F.col("vector")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return (
-        rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+        rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>"))
+        .toDF("id", "vector")
         .where(F.isnotnull("id") & finite & F.exists(vector, lambda value: value != 0))
         .groupBy("id")
         .agg(F.max(vector).alias("vector"))
@@ -60,18 +62,34 @@ def as_bytes(vector: Column, dimensions: int) -> Column:
     return F.arrow_udf(convert, "binary")(vector)
 
 
-def matrix_of(vectors: pa.Array | pa.ChunkedArray, dtype: str = "<f8") -> np.ndarray:
-    return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), dtype).reshape(len(vectors), -1)
+def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), "<f8").reshape(len(vectors), -1)
 
 
-def best_per_node(edges: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
+def _code_type(dimensions: int) -> np.dtype:
+    """A vector in a quarter of the bytes. Whole numbers also give a pair the same score in every group."""
+    return np.dtype([("scale", "<f8"), ("steps", "<i2", (dimensions,))])
+
+
+def _as_code(vector: Column, largest: float) -> Column:
+    def convert(vectors: pa.Array) -> pa.Array:
+        matrix = matrix_of(vectors)
+        scales, codes = np.abs(matrix).max(axis=1), np.empty(len(matrix), _code_type(matrix.shape[1]))
+        codes["scale"], codes["steps"] = scales / largest, np.rint(matrix / scales[:, None] * _CODE_LEVELS)
+        return pa.array([code.tobytes() for code in codes], pa.binary())
+
+    return F.arrow_udf(convert, "binary")(vector)
+
+
+def _best_per_node(edges: DataFrame, count: int) -> DataFrame:
+    """Each node's edges to its ``count`` best others. Every task drops the rest before the shuffle."""
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
     return edges.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def with_reverse_edges(edges: DataFrame, count: int) -> DataFrame:
     """The edges, and turned around the ``count`` best of those that lead to each node."""
-    return edges.unionByName(best_per_node(edges.withColumns({"node": F.col("other"), "other": F.col("node")}), count))
+    return edges.unionByName(_best_per_node(edges.withColumns({"node": F.col("other"), "other": F.col("node")}), count))
 
 
 def _whole_groups(batches: Batches) -> Batches:
@@ -86,59 +104,70 @@ def _whole_groups(batches: Batches) -> Batches:
     yield from rest
 
 
-def _introductions(groups: DataFrame, degree: int) -> DataFrame:
+def _introductions(groups: DataFrame, dimensions: int, degree: int) -> DataFrame:
     """From (pivot, node, fresh, code, floor), the edges within each group that beat a node's worst.
 
     Two members that are both not ``fresh`` have met before.
     """
 
+    def within(nodes: np.ndarray, fresh: np.ndarray, floor: np.ndarray, scales: np.ndarray, steps: np.ndarray) -> tuple:
+        scores = steps @ steps.T * np.outer(scales, scales)
+        better = (scores > floor[:, None]) & (fresh[:, None] | fresh) & (nodes[:, None] != nodes)
+        if len(nodes) > 2 * degree:
+            # A node keeps only its best, so a large first group need not offer it more.
+            np.put_along_axis(better, np.argpartition(-scores, degree, axis=1)[:, degree + 1 :], False, axis=1)
+        left, right = np.nonzero(better)
+        return nodes[left], nodes[right], scores[left, right]
+
     def introduce(batches: Batches) -> Batches:
         for batch in _whole_groups(batches):
-            nodes, fresh, floor = (batch[name].to_numpy(zero_copy_only=False) for name in ("node", "fresh", "floor"))
-            vectors, found = matrix_of(batch["code"], "<f4"), []
-            for first, end in pairwise(run_bounds(batch["pivot"].to_numpy()).tolist()):
-                own = slice(first, end)
-                scores = vectors[own] @ vectors[own].T
-                better = (scores > floor[own, None]) & (fresh[own, None] | fresh[own]) & (nodes[own, None] != nodes[own])
-                if end - first > 2 * degree:
-                    best = np.zeros_like(better)
-                    np.put_along_axis(best, np.argpartition(-scores, degree, axis=1)[:, : degree + 1], True, axis=1)
-                    better &= best
-                left, right = np.nonzero(better)
-                found.append((nodes[own][left], nodes[own][right], scores[left, right]))
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "other", "score"])
+            codes = np.frombuffer(b"".join(batch["code"].to_numpy(zero_copy_only=False)), _code_type(dimensions))
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("node", "fresh", "floor")]
+            columns += [codes["scale"], codes["steps"].astype(float)]
+            groups = pairwise(run_bounds(batch["pivot"].to_numpy()).tolist())
+            found = [within(*(column[first:end] for column in columns)) for first, end in groups]
+            nodes, others, scores = map(np.concatenate, zip(*found))
+            _, once = np.unique(scramble(nodes) + others.view(np.uint64), return_index=True)
+            yield pa.record_batch({"node": nodes[once], "other": others[once], "score": scores[once]})
 
     gathered = groups.repartition("pivot").sortWithinPartitions("pivot", "node")
-    return gathered.mapInArrow(introduce, "node long, other long, score float").withColumn("fresh", F.lit(True))
+    return gathered.mapInArrow(introduce, "node long, other long, score double").withColumn("fresh", F.lit(True))
+
+
+def _edges_of(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.inline("edges"))
 
 
-def _best_distinct(edges: DataFrame, degree: int) -> DataFrame:
-    distinct = edges.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-    return best_per_node(distinct, degree)
+def _graph_of(codes: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
+    """(node, code, edges, floor) with each node's best distinct edges; ``floor`` is the score to beat."""
+    best = _best_per_node(edges, degree).groupBy("node", "other", "score").agg(F.min("fresh").alias("fresh"))
+    lists = best.groupBy("node").agg(F.collect_list(F.struct("other", "score", "fresh")).alias("edges"))
+    floor = F.when(F.size("edges") == degree, F.array_min("edges.score")).otherwise(float("-inf"))
+    return codes.join(lists, "node", "left").withColumn("floor", floor)
 
 
-def _descend(codes: DataFrame, size: int, degree: int, settled: float, scratch: Scratch) -> DataFrame:
+def _descend(codes: DataFrame, size: int, dimensions: int, degree: int, settled: float, scratch: Scratch) -> DataFrame:
     groups = size // (_FIRST_GROUP_PER_DEGREE * degree) + 1
     pivots = (F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in range(_FIRST_GROUPINGS))
-    strangers = codes.select(F.explode(F.array(*pivots)).alias("pivot"), "node", "code").withColumns(
-        {"fresh": F.lit(True), "floor": F.lit(float("-inf")).cast("float")}
-    )
-    edges = scratch.write(_best_distinct(_introductions(strangers, degree), degree), "edges")
+    strangers = codes.withColumn("pivot", F.explode(F.array(*pivots)))
+    strangers = strangers.withColumns({"fresh": F.lit(True), "floor": F.lit(float("-inf"))})
+    graph = scratch.write(_graph_of(codes, _introductions(strangers, dimensions, degree), degree), "graph")
 
-    while edges.where("fresh").count() > settled * size * degree:
-        floor = F.when(F.count("*") == degree, F.min("score"))
-        known = codes.join(edges.groupBy("node").agg(floor.alias("floor")), "node", "left")
-        known = scratch.write(known.fillna(float("-inf"), ["floor"]), "floors")
+    while (edges := _edges_of(graph)).where("fresh").count() > settled * size * degree:
         circles = with_reverse_edges(edges, degree).selectExpr("node AS pivot", "other AS node", "fresh")
-        offered = _introductions(circles.join(known, "node"), degree)
-        improved = _best_distinct(edges.withColumn("fresh", F.lit(False)).unionByName(offered), degree)
-        previous, edges = edges, scratch.write(improved, "edges")
-        scratch.drop(previous, known)
+        offered = _introductions(circles.join(graph.drop("edges"), "node"), dimensions, degree)
+        improved = _graph_of(codes, edges.withColumn("fresh", F.lit(False)).unionByName(offered), degree)
+        previous, graph = graph, scratch.write(improved, "graph")
+        scratch.drop(previous)
     return edges.drop("fresh")
 
 
 def build_graph(
-    rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", degree: int = 24, settled: float = 0.25
+    rows: DataFrame,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    degree: int = 24,
+    settled: float = 0.25,
 ) -> NeighbourGraph:
     """Index all :func:`usable_vectors`. Passes go on until one changes at most the share ``settled`` of edges.
 
@@ -153,12 +182,7 @@ def build_graph(
     ).first()
     nodes = scratch.write(distinct.select("node", as_bytes(F.col("vector"), dimensions).alias("vector")), "nodes")
     scratch.drop(vectors, distinct)
-
-    def shorten(full: pa.Array) -> pa.Array:
-        """Single precision is enough to find the edges; scaling keeps it from overflowing."""
-        return pa.array([row.tobytes() for row in (matrix_of(full) / largest).astype("<f4")], pa.binary())
-
-    codes = scratch.write(nodes.select("node", F.arrow_udf(shorten, "binary")("vector").alias("code")), "codes")
-    edges = _descend(codes, size, degree, settled, scratch)
+    codes = scratch.write(nodes.select("node", _as_code(F.col("vector"), largest).alias("code")), "codes")
+    edges = _descend(codes, size, dimensions, degree, settled, scratch)
     scratch.drop(codes)
     return NeighbourGraph(members, nodes, edges, size, dimensions, degree)
