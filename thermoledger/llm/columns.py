@@ -41,10 +41,9 @@ def row_key(*also: Column) -> Column:
 
     Repeated rows share their key. Keys sort by id, null last.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(whole_text(), *also).alias("content"),
-    )
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.xxhash64(whole_text(), *also))
+    # With the nullable fields of a stored key, a join of the two needs no cast and so no further shuffle.
+    return key.cast("struct<id: long, content: long>")
 
 
 def one_per_key(rows: DataFrame) -> DataFrame:
