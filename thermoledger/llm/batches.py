@@ -66,6 +66,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20) ->
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // max_bytes)):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
