@@ -26,6 +26,7 @@ _HISTOGRAM_BITS = 11
 # A probe is a shuffled row, which costs about as much as verifying this many candidates.
 _PROBE_COST = 16
 _PROBES_AT_ONCE = 500_000
+_ASKERS_PER_TASK = 500_000
 _TILE = 256
 
 
@@ -158,7 +159,9 @@ def _probes(fingerprints: DataFrame, plan: list[_Partition], total: int, distanc
                             {"part": np.full(len(keys), number), "key": keys, "fingerprint": some.repeat(len(flips))}
                         )
 
-    return fingerprints.mapInArrow(probe, "part long, key long, fingerprint long")
+    # Probes outnumber fingerprints many times over, so the size of the stored files is no guide to the work.
+    tasks = max(total // _ASKERS_PER_TASK, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    return fingerprints.repartition(tasks, "fingerprint").mapInArrow(probe, "part long, key long, fingerprint long")
 
 
 def _index(fingerprints: DataFrame, plan: list[_Partition]) -> DataFrame:
