@@ -18,7 +18,8 @@ from thermoledger.llm.batches import Batches, list_array, offsets_of, places_wit
 from thermoledger.llm.columns import whole_text
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 1_300_000
+_CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 1000
 _WORD_END = "\n"
 
@@ -41,27 +42,33 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return _binary(np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array([len(ids) for ids in encoded]))
 
 
-def _encode_words(tokenizer: Tokenizer, words: np.ndarray) -> np.ndarray:
-    """Each word's ids as bytes. One call for many words, told apart by a token between them, is fastest."""
-    [encoding] = tokenizer.encode_batch_fast([_WORD_END.join(words) + _WORD_END], add_special_tokens=False)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Each word's ids. One call for many words, told apart by a token between them, is fastest."""
+    text = _WORD_END.join(words.to_numpy(zero_copy_only=False)) + _WORD_END
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
     ids = np.array(encoding.ids, ID_TYPE)
     ends = ids == tokenizer.token_to_id(_WORD_END)
-    return _binary(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1).to_numpy(zero_copy_only=False)
+    return _binary(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
 
-def _encode_by_word(tokenizer: Tokenizer, cache: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    """Like :func:`_encode_texts`, but the tokenizer sees a word only if the cache lacks it."""
+def _encode_by_word(tokenizer: Tokenizer, cache: list[pa.RecordBatch], texts: pa.Array) -> pa.Array:
+    """Like :func:`_encode_texts`, but the tokenizer sees a word only if the cache of (word, ids) lacks it."""
     words, lengths = split_words(texts)
     coded = words.dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-    known = np.fromiter(map(cache.get, vocabulary), object, len(vocabulary))
-    missing = np.flatnonzero(pa.array(known, pa.binary()).is_null())
-    for first in range(0, len(missing), _WORDS_PER_CALL):
-        places = missing[first : first + _WORDS_PER_CALL]
-        known[places] = _encode_words(tokenizer, vocabulary[places])
-        if len(cache) < _CACHED_WORDS:
-            cache.update(zip(vocabulary[places], known[places]))
-    return pc.binary_join(list_array(lengths, pa.array(known, pa.binary()).take(coded.indices)), b"")
+    cached = pa.Table.from_batches(cache, _CACHE_SCHEMA)
+    places = pc.index_in(cached["word"], coded.dictionary)
+    found = places.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(coded.dictionary)), found)
+
+    new_words = coded.dictionary.take(missing)
+    calls = (new_words.slice(first, _WORDS_PER_CALL) for first in range(0, len(missing), _WORDS_PER_CALL))
+    new_ids = pa.chunked_array([_encode_words(tokenizer, some) for some in calls], pa.binary()).combine_chunks()
+    if len(missing) and len(cached) < _CACHED_WORDS:
+        cache.append(pa.record_batch([new_words, new_ids], _CACHE_SCHEMA))
+
+    ids = pa.concat_arrays([*cached["ids"].filter(places.is_valid()).chunks, new_ids])
+    rows = np.argsort(np.concatenate([found, missing]))[coded.indices.to_numpy()]
+    return pc.binary_join(list_array(lengths, ids.take(rows)), b"")
 
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
@@ -71,7 +78,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     if not _ignores_spacing(tokenizer):
         return partial(_encode_texts, tokenizer)
     tokenizer.add_special_tokens([_WORD_END])
-    return partial(_encode_by_word, tokenizer, {})
+    return partial(_encode_by_word, tokenizer, [])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
