@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import nearest
 from thermoledger.llm.graph_search import search_graph
 from thermoledger.llm.neighbour_graph import build_graph
+from thermoledger.llm.recall import RecallTarget, sampled_recall
 
 
 def embeddings(spark, rows):
@@ -40,6 +41,27 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
         assert [score for _, score in own] == pytest.approx([vectors[query] @ vectors[n] for n, _ in own], rel=1e-12)
 
 
+def test_a_beam_that_finds_too_little_is_widened(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(800, 48))))
+    table = embeddings(spark, [(number, vector.tolist()) for number, vector in vectors.items()])
+    graph, queries = build_graph(table, degree=10), table.where("vec_id % 20 = 0")
+
+    def recall(target):
+        found = answers(search_graph(graph, queries, k=10, beam_width=16, target=target))
+        return np.mean([len(dict(own).keys() & dict(nearest(vectors, n, 10))) for n, own in found.items()]) / 10
+
+    assert recall(RecallTarget()) >= 0.9 and "recall stays" not in caplog.text
+    assert recall(RecallTarget(max_beam_width=16)) < 0.9 and "recall stays" in caplog.text
+
+
+def test_measured_recall_counts_ties_as_found(spark):
+    graph = build_graph(embeddings(spark, list(enumerate([[3.0, 0.0], [2.0, 1.0], [2.0, 2.0], [1.0, 3.0]]))))
+    right, up = np.eye(2, dtype="<f8")
+    rows = [(0, right.tobytes(), [(-3.0, 0), (-2.0, 2)]), (1, up.tobytes(), [(-3.0, 3), (-1.0, 1)])]
+    beams = spark.createDataFrame(rows, "query long, vector binary, beam array<struct<cost double, node long>>")
+    assert sampled_recall(graph, beams, count=2, sample_size=10) == 0.75
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 0.0], -4: [1.0, 5.0], 5: [-2.0, -0.0], 6: [1e100, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]

@@ -3,10 +3,15 @@
 Each query keeps the best nodes that it has seen. A step joins the beam's new nodes with their edges,
 sends the candidates to the shards that hold their vectors, and merges the scores into the beam. A
 query is done when a step brings it nothing better. Neither graph, vectors nor queries are broadcast.
+
+A beam of fixed width finds less as the graph grows. So recall is measured after the search, which
+goes on from where it stood with a wider beam if it found too little.
 """
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -17,8 +22,11 @@ from pyspark.sql import functions as F
 
 from thermoledger.llm.batches import Batches, list_array, map_groups, run_bounds, scramble
 from thermoledger.llm.neighbour_graph import NeighbourGraph, as_bytes, matrix_of, usable_vectors, with_reverse_edges
+from thermoledger.llm.recall import RecallTarget, sampled_recall
 from thermoledger.llm.scratch import Scratch
 
+_log = logging.getLogger(__name__)
+
 _SHARD_BYTES = 32 << 20
 _ENTRY_POINTS = 8
 _QUERIES_AT_ONCE = 64
@@ -26,6 +34,15 @@ _QUERIES_AT_ONCE = 64
 _BEAM = "array<struct<cost double, node long>>"
 
 
+@dataclass(frozen=True)
+class _SearchTables:
+    """A graph as the steps read it: (node, links), and (shard, node, vector) in this many shards."""
+
+    links: DataFrame
+    vectors: DataFrame
+    shards: int
+
+
 def _shard_of(nodes: np.ndarray, shards: int) -> np.ndarray:
     return (scramble(nodes) % np.uint64(shards)).view(np.int64)
 
@@ -89,18 +106,21 @@ def _empty_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     )
 
 
-def _final_beams(graph: NeighbourGraph, queries: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+def _search_tables(graph: NeighbourGraph, scratch: Scratch) -> _SearchTables:
+    cores = graph.nodes.sparkSession.sparkContext.defaultParallelism
     shards = max(graph.size * graph.dimensions * 8 // _SHARD_BYTES + 1, cores)
     vectors = scratch.write(_sharded_vectors(graph, shards), "shards")
     # A link from each node to itself gets the entry points scored along with their neighbours.
     links = with_reverse_edges(graph.edges, 2 * graph.degree).select("node", "other")
     links = links.union(graph.nodes.select("node", "node")).groupBy("node").agg(F.collect_set("other").alias("links"))
-    links = scratch.write(links, "links")
+    return _SearchTables(scratch.write(links, "links"), vectors, shards)
 
-    searching, steps = scratch.write(_empty_beams(graph, queries), "beams"), []
+
+def _settled_beams(searching: DataFrame, tables: _SearchTables, width: int, scratch: Scratch) -> DataFrame:
+    """Follow the links of the beams' ``fresh`` nodes until no beam has any."""
+    steps = []
     while not steps or not searching.isEmpty():
-        frontier = searching.select("query", F.explode("fresh").alias("node")).join(links, "node")
+        frontier = searching.select("query", F.explode("fresh").alias("node")).join(tables.links, "node")
         reached = frontier.groupBy("query").agg(F.flatten(F.collect_list("links")).alias("reached"))
         requests = searching.join(reached, "query").withColumns(
             {
@@ -109,14 +129,34 @@ def _final_beams(graph: NeighbourGraph, queries: DataFrame, width: int, scratch:
             }
         )
         merged = F.slice(F.sort_array(F.flatten(F.array_compact(F.array("beam", "found")))), 1, width)
-        beams = searching.join(_score(requests, vectors, shards, width), "query", "left").withColumn("merged", merged)
+        found = _score(requests, tables.vectors, tables.shards, width)
+        beams = searching.join(found, "query", "left").withColumn("merged", merged)
         beams = beams.selectExpr("query", "vector", "merged AS beam", "array_except(merged.node, beam.node) AS fresh")
         steps.append(scratch.write(beams, "beams"))
         searching = steps[-1].where("size(fresh) > 0")
-    scratch.drop(vectors, links)
     return reduce(DataFrame.union, steps).where("size(fresh) = 0")
 
 
+def _final_beams(
+    graph: NeighbourGraph, queries: DataFrame, count: int, width: int, target: RecallTarget, scratch: Scratch
+) -> DataFrame:
+    """Beams that are wide enough to hold the target share of each query's ``count`` nearest nodes."""
+    tables = _search_tables(graph, scratch)
+    beams = scratch.write(_empty_beams(graph, queries), "beams")
+    while True:
+        beams = _settled_beams(beams, tables, width, scratch)
+        recall = sampled_recall(graph, beams, count, target.sample_size)
+        _log.info("recall is %.3f with a beam of %d", recall, width)
+        if recall >= target.recall:
+            break
+        if width >= min(graph.size, target.max_beam_width):
+            _log.warning("recall stays at %.3f with a beam of %d; build the graph with a higher degree", recall, width)
+            break
+        beams, width = beams.withColumn("fresh", F.col("beam.node")), min(2 * width, target.max_beam_width)
+    scratch.drop(tables.vectors, tables.links)
+    return beams
+
+
 def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -125,17 +165,18 @@ def search_graph(
     vector_column: str = "embedding",
     beam_width: int = 256,
     skip_own_id: bool = True,
+    target: RecallTarget = RecallTarget(),
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` largest inner products found, in double precision.
 
     Ties go to the smaller id. Only :func:`usable_vectors` ask or are found, and other columns are
-    ignored. A wider beam finds more of the true neighbours at more cost; measure recall on a sample
-    of queries when the data changes in kind or size.
+    ignored. The beam starts at ``beam_width`` and widens for all queries until ``target`` is met. If
+    the widest beam misses it, a warning gives the recall and the best answers found are returned.
     """
     scratch = Scratch(queries.sparkSession, "graph-search")
     asking = usable_vectors(queries, id_column, vector_column)
     asking = asking.select(F.col("id").alias("query"), as_bytes(F.col("vector"), graph.dimensions).alias("vector"))
-    beams = _final_beams(graph, asking, max(beam_width, k + 1), scratch)
+    beams = _final_beams(graph, asking, k + 1, max(beam_width, k + 1), target, scratch)
 
     # However many rows share a vector, only the first few of them can be in an answer.
     place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
