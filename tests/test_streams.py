@@ -376,6 +376,14 @@ def test_streaming_defaults_respect_and_restore_the_session(spark):
     assert spark.conf.getAll == before
 
 
+def test_the_checkpoint_manager_changes_only_for_progress_on_a_local_disk(spark, tmp_path):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    with streaming_defaults(spark, str(tmp_path)):
+        assert "FileSystemBased" in spark.conf.get(setting)
+    with streaming_defaults(spark):
+        assert spark.conf.get(setting, None) is None
+
+
 def test_the_environment_overrides_settings():
     # The hosts and the password are made up for the test.
     environment = {

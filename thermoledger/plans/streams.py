@@ -55,8 +55,9 @@ _AT_ONCE = "0 seconds"
 
 @contextmanager
 def _workspace(spark: SparkSession, folder: str | None) -> Iterator[str]:
-    with streaming_defaults(spark):
-        yield folder or work_folder(spark, "replay")
+    root = folder or work_folder(spark, "replay")
+    with streaming_defaults(spark, root):
+        yield root
 
 
 def _replayed_topic(

@@ -7,10 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from thermoledger.storage import runs_in_one_process
+from thermoledger.storage import Folder, runs_in_one_process
 
 _DEFAULT_PARTITIONS = 200
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Settings worth having when a session starts. No result depends on them.
 RECOMMENDED_SETTINGS = {
@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One merge generates more than the default 100 classes, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Generated classes are cached per class loader, and isolation gives every stream a new one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate of a task clears a whole page, by default up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every column slows down building each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,22 +38,27 @@ def open_session(local: bool = False) -> SparkSession:
 
 
 @contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def streaming_defaults(spark: SparkSession, folder: str | None = None) -> Iterator[None]:
     """Fill in, for the duration of the block, streaming settings that the session leaves unset.
 
     State goes to RocksDB because it grows with the cities or payloads and must not live on the
     heap. A stateful query keeps its first number of partitions for good, so it gets one per core,
-    but no fewer than Spark's default on a cluster, which may still grow.
+    but no fewer than Spark's default on a cluster, which may still grow. ``folder`` is where the
+    streams keep their progress.
     """
     cores = spark.sparkContext.defaultParallelism
     tasks = str(cores if runs_in_one_process(spark) else max(cores, _DEFAULT_PARTITIONS))
     wanted = {
         "spark.sql.shuffle.partitions": tasks,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if folder and runs_in_one_process(spark) and Folder(spark, folder).mounted_path():
+        # On a local disk the default manager starts several processes for every rename.
+        manager = f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        wanted["spark.sql.streaming.checkpointFileManagerClass"] = manager
     with overridden(spark, {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}):
         yield
 

@@ -61,6 +61,12 @@ _FOLDER = """CASE change
     WHEN 'city' THEN 'cities'
     ELSE IF(strayed, 'strays.', 'edits.') || home
 END"""
+# Ids and payloads never repeat, and nothing filters on the range of payloads in a file.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary#id": False,
+    "parquet.enable.dictionary#raw_xml": False,
+    "parquet.column.statistics.enabled#raw_xml": False,
+}
 
 
 def _rows_per_week(rows: DataFrame) -> dict[int | None, int]:
@@ -251,7 +257,7 @@ class HistoryTable(VersionedTable):
     def _save(self, rows: DataFrame, path: str) -> None:
         complete = rows.unionByName(self._scan([]), allowMissingColumns=True)
         ordered = complete.withColumn("part", F.expr(_FOLDER)).sortWithinPartitions("part", "city")
-        ordered.write.parquet(path, partitionBy="part")
+        ordered.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy="part")
 
     def _combined(self, segments: Sequence[str]) -> DataFrame:
         inserts = self._folders(segments, lambda kind, _: kind == "rows")

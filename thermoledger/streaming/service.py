@@ -67,7 +67,7 @@ class WeatherService:
             lambda: self.live_view.start(messages),
         )
         with ExitStack() as started:
-            started.enter_context(streaming_defaults(spark))
+            started.enter_context(streaming_defaults(spark, self._folder))
             self._queries = [started.enter_context(running(start())) for start in starters]
             self._started = started.pop_all()
         return self
