@@ -51,5 +51,15 @@ def test_template_lines_go_per_host_and_depleted_documents_are_rejected(spark):
     assert table_of(kept, "doc_id", "text") == ordered(expected)
 
 
+def test_the_line_limit_does_not_grow_with_the_host(spark):
+    menu, quotation = prose(100, 30), prose(101, 30)
+    rows = [(n, f"{menu}\n{prose(n, 40 if n else 5)}", "large") for n in range(11)]
+    rows += [(n, f"{quotation}\n{prose(n, 40)}", "large") for n in range(11, 21)]
+    others = spark.range(100, 50_100).selectExpr("id AS doc_id", "concat('page ', id) AS text", "'large' AS source")
+    docs = documents(spark, rows).select(others.columns).union(others)
+    found = table_of(judge_quality(docs).where("doc_id < 100"), "doc_id", "n_lines_removed", "kept")
+    assert found == ordered((n, int(n < 11), n > 0) for n in range(21))
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).count() == 0

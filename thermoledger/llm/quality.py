@@ -25,15 +25,14 @@ _SYMBOL = r"[#*$%&|<>]"
 class QualityRules:
     """A document fails if it is short or repetitive, and is depleted if little is left without template lines.
 
-    A line is a template on a host if more than ``max_line_documents`` of its documents have it, and
-    those are more than ``max_line_share`` of the host's documents.
+    A line is a template on a host if more than ``max_line_documents`` of its documents have it,
+    however many documents the host has.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 10
-    max_line_share: float = 0.001
     min_words_left: int = 10
     min_share_left: float = 0.3
 
@@ -87,14 +86,8 @@ def _template_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Per document key, the positions of its host's template lines and the words in them."""
     scratch = Scratch(rows.sparkSession, "quality")
     lines = scratch.write(line_rows(rows, "key", "host"), "lines")
-    documents = F.count_distinct("key.content")
-    frequent = lines.groupBy("host", "line_hash").agg(documents.alias("documents"))
-    frequent = frequent.where(F.col("documents") > rules.max_line_documents)
-    hosts = scratch.write(lines.groupBy("host").agg(documents.alias("host_documents")), "hosts")
-    templates = scratch.write(
-        frequent.join(hosts, "host").where(F.col("documents") > F.col("host_documents") * rules.max_line_share),
-        "templates",
-    )
+    counted = lines.groupBy("host", "line_hash").agg(F.count_distinct("key.content").alias("documents"))
+    templates = scratch.write(counted.where(F.col("documents") > rules.max_line_documents), "templates")
     found = lines.join(templates, ["host", "line_hash"], "left_semi").select("key", "position", "line_words")
     removals = scratch.write(
         found.distinct()
@@ -102,7 +95,7 @@ def _template_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
         .agg(F.collect_list("position").alias("positions"), F.sum("line_words").alias("removed")),
         "removals",
     )
-    scratch.drop(lines, hosts, templates)
+    scratch.drop(lines, templates)
     return removals
 
 
