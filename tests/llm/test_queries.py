@@ -59,7 +59,7 @@ def test_repeated_span_removal(spark, folder, rows):
 
 def test_language_model_scores(spark, folder, rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _, _ in rows}
-    model = brute_force.TextbookKatz([text for doc_id, text, _ in rows if not held_out[doc_id]], 3, False)
+    model = brute_force.TextbookKatz([text for doc_id, text, _ in rows if not held_out[doc_id]], 3, True)
     counts = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
     found = typed(queries.language_model_scores(spark, folder), f"{counts}, base_score double, score double")
     assert np.allclose(found, ordered((n, held_out[n], *model.row(text)) for n, text, _ in rows), rtol=1e-9, atol=0)

@@ -124,15 +124,15 @@ def _scored(model: KatzModel, documents: DataFrame, blocks: DataFrame, scratch:
 
 
 def train_and_score(
-    docs: DataFrame, training: Column, order: int = 3, keep_singletons: bool = False
+    docs: DataFrame, training: Column, order: int = 3, keep_singletons: bool = True
 ) -> tuple[KatzModel, DataFrame]:
     """Train on the rows of ``docs`` (doc_id, text) for which ``training`` is true, and score all rows.
 
     The scores are (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score): ``score``
     is the text's log10 probability, and ``base_score`` that of an add-0.1 unigram model to compare
-    with. Tokens are words, with A to Z lowered, and one end token. Every n-gram is counted. As Katz
-    proposes, one of three or more words that was seen only once is discounted to zero, so its mass
-    goes to backoff, unless ``keep_singletons`` is set.
+    with. Tokens are words, with A to Z lowered, and one end token. Every n-gram is counted and stored
+    with its Good-Turing discount. Turning ``keep_singletons`` off gives a smaller, less accurate model,
+    in which the mass of an n-gram of three or more words that was seen only once goes to backoff.
 
     A null or empty text is just the end token. Each repeated row counts and is scored, ids may be
     null, and other columns are ignored. Without training rows every token is unknown and scores are 0.

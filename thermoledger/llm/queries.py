@@ -51,7 +51,7 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a trigram model that nine tenths of the documents train."""
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    _, scores = train_and_score(read_documents(spark, folder), training)
+    _, scores = train_and_score(read_documents(spark, folder), training, keep_singletons=True)
     return scores
 
 
