@@ -1,4 +1,5 @@
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -54,6 +55,16 @@ def test_a_beam_that_finds_too_little_is_widened(spark, caplog):
     assert recall(RecallTarget(max_beam_width=16)) < 0.9 and "recall stays" in caplog.text
 
 
+def test_the_target_is_met_where_a_wide_beam_and_the_links_fall_short(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(4200, 4))))
+    table = embeddings(spark, [(number, vector.tolist()) for number, vector in vectors.items()])
+    graph = build_graph(table, degree=2, settled=1)
+    unlinked = replace(graph, edges=graph.edges.limit(0))
+    found = answers(search_graph(unlinked, table.where("vec_id < 3"), k=5, beam_width=4096))
+    for query in range(3):
+        assert dict(found[query]) == pytest.approx(dict(nearest(vectors, query, 5)))
+
+
 def test_measured_recall_counts_ties_as_found(spark):
     graph = build_graph(embeddings(spark, list(enumerate([[3.0, 0.0], [2.0, 1.0], [2.0, 2.0], [1.0, 3.0]]))))
     right, up = np.eye(2, dtype="<f8")

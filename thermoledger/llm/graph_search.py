@@ -143,16 +143,22 @@ def _final_beams(
     """Beams that are wide enough to hold the target share of each query's ``count`` nearest nodes."""
     tables = _search_tables(graph, scratch)
     beams = scratch.write(_empty_beams(graph, queries), "beams")
+    widest = min(graph.size, target.max_beam_width or graph.size)
     while True:
         beams = _settled_beams(beams, tables, width, scratch)
         recall = sampled_recall(graph, beams, count, target.sample_size)
         _log.info("recall is %.3f with a beam of %d", recall, width)
         if recall >= target.recall:
             break
-        if width >= min(graph.size, target.max_beam_width):
+        if width >= graph.size:
+            # The beams hold all that links lead to. Starting from every node finds the rest, exactly.
+            every_node = graph.nodes.agg(F.collect_list("node").alias("fresh"))
+            beams = _settled_beams(beams.drop("fresh").crossJoin(every_node), tables, width, scratch)
+            break
+        if width >= widest:
             _log.warning("recall stays at %.3f with a beam of %d; build the graph with a higher degree", recall, width)
             break
-        beams, width = beams.withColumn("fresh", F.col("beam.node")), min(2 * width, target.max_beam_width)
+        beams, width = beams.withColumn("fresh", F.col("beam.node")), min(2 * width, widest)
     scratch.drop(tables.vectors, tables.links)
     return beams
 
@@ -171,7 +177,8 @@ def search_graph(
 
     Ties go to the smaller id. Only :func:`usable_vectors` ask or are found, and other columns are
     ignored. The beam starts at ``beam_width`` and widens for all queries until ``target`` is met. If
-    the widest beam misses it, a warning gives the recall and the best answers found are returned.
+    a beam as wide as the graph misses it, the nodes that no link leads to are scored too. Only a
+    ``max_beam_width`` set by the caller ends the search short of the target, with a warning.
     """
     scratch = Scratch(queries.sparkSession, "graph-search")
     asking = usable_vectors(queries, id_column, vector_column)

@@ -19,14 +19,15 @@ from thermoledger.llm.neighbour_graph import NeighbourGraph, matrix_of
 
 @dataclass(frozen=True)
 class RecallTarget:
-    """A search doubles its beam, up to ``max_beam_width``, until ``sample_size`` queries show this ``recall``.
+    """A search doubles its beam until ``sample_size`` queries show this ``recall``.
 
-    The default leaves room for the sample's error above a true recall of 0.9.
+    The default leaves room for the sample's error above a true recall of 0.9. A caller who would
+    rather lose recall than time can set ``max_beam_width``.
     """
 
     recall: float = 0.92
     sample_size: int = 256
-    max_beam_width: int = 4096
+    max_beam_width: int | None = None
 
 
 def _exact_costs(nodes: DataFrame, asked: np.ndarray, count: int) -> dict[int, float]:
