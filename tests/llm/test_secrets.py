@@ -6,7 +6,7 @@ import string
 import pytest
 
 from tests.llm.corpus import documents, keeps_own_columns, odd_rows, prose, table_of
-from thermoledger.llm.secrets import find_candidates, mask_secrets, scan_secrets, train_filter
+from thermoledger.llm.secrets import features, find_candidates, mask_secrets, scan_secrets, train_filter
 
 
 def planted(seed):
@@ -65,6 +65,38 @@ def test_key_blocks_and_url_passwords_are_candidates(spark):
     assert table_of(find_candidates(documents(spark, rows)), "value") == [(block,), ("s3cr3tpw99",)]
 
 
+def test_the_whole_value_of_a_secret_word_is_a_candidate(spark):
+    # Made up for the test: (text before, value, text after).
+    cases = [
+        ("password=", "P@ssw0rd!2024", ""),
+        ("é😀 password=", "hunter2", ". Next"),
+        ("password=", "abcdefghij@123", " next"),
+        ("pwd=", "a,b;c", ", next"),
+        ("token:  ", "k3Jd9Qm2Zx7L", "\nnext"),
+        ("TOKEN:\t", "k3Jd9Qm2Zx7L", ""),
+        (f"secret{' ' * 300}={' ' * 300}", "x", ""),
+        ('{"key":1,"password": "', r"two \"words\", @ more.", '"}'),
+        ("'passphrase' => '", "a b", "';"),
+        ('password="', "un@closed", ""),
+        ("Password=", "p@ss", ";Server=db"),
+        ("note: password=", "P@ss", ""),
+        ("note: pwd=", "P4ssw@rd", ""),
+        ("SPRING_DATASOURCE_PASSWORD=", "p@ss", ""),
+        ("Authorization: Bearer ", "abc", ""),
+        ("https://x-access-token:", "p@ss", "@host/x"),
+    ]
+    texts = [*map("".join, cases), 'password="" and token:\nnone']
+    found = find_candidates(documents(spark, [(n, text, "s") for n, text in enumerate(texts)]))
+    assert all(texts[row.doc_id][row.start : row.end] == row.value for row in found.collect())
+    introduced = table_of(found.where(features()["secret_word_before"]), "doc_id", "start", "value")
+    assert set(introduced) == {(7, 7, "1"), *((n, len(lead), value) for n, (lead, value, _) in enumerate(cases))}
+
+
+def test_masking_goes_past_an_at_sign(spark, forest):
+    masked = mask_secrets(documents(spark, [(1, "a password=\tk3Jd9Qm2Zx7L@p0Vb b", "app/main.py")]), forest)
+    assert table_of(masked, "text") == [("a password=\t[SECRET] b",)]
+
+
 def test_without_findings_nothing_is_filtered(spark):
     nothing = find_candidates(documents(spark, [])).selectExpr("*", "true AS is_secret")
     forest = train_filter(nothing)

@@ -7,7 +7,7 @@ length, character transitions, dictionary coverage, path and neighbouring words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoledger.llm.columns import carry, let, restore, row_key, whole_text
@@ -30,13 +30,31 @@ HARMLESS_WORDS = r"commit|sha\d*|md5|checksum|digest|hash|etag|uuid|(?:request|t
 EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 
 _TOKEN = "[A-Za-z0-9+/_-]"
+_SIGN = r"""["']?\h*+[=:](?:[=>]++(?=[\h"']))?+"""
+# What stands between a name and its value, up to an opening quote.
+_LEAD = rf"{_SIGN}\h*+(?i:bearer\h++)?+"
+# The end of a secret word that is being assigned to. The cheap conditions come first.
+_NAME_END = rf"(?<=[A-Za-z])(?={_SIGN})(?<=(?i:{SECRET_WORDS}))"
+_NEXT_FIELD = r"""["']?[,;]["']?[\w.-]++["']?[=:]"""
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
+_UNQUOTED = (
+    rf"""(?!(?:""|'')(?!["'])|{_NEXT_FIELD})"""
+    rf"""\S*?[^\s"',;.](?=["',;.]*+(?!\S)|{_NEXT_FIELD}|{_NAME_END})"""
+)
+_PLAIN = r"""[^\s"',;@]"""
 _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        # The value of an assignment, or the password in a URL.
-        r"""(?=[^\s"'/=:])(?<=[=:] ?["']?)[^\s"',;@]{7,}[^\s"',;@.]""",
+        # The password in a URL, which ends at the last @ before the host.
+        r""":(?<=://[^\s/:]{0,255}:)[^\s/"']+(?=@)""",
+        # The whole value assigned to a secret word, however short.
+        rf"{_NAME_END}{_LEAD}(?:{_QUOTED}|{_UNQUOTED})",
+        # The value of any other assignment. It stops short of an assignment to a secret word.
+        rf"""(?=[^\s"'/=:])(?<=[=:] ?["']?)(?!{_PLAIN}{{1,7}}{_NAME_END})"""
+        rf"""{_PLAIN}{{7,}}?[^\s"',;@.](?=\.*+(?!{_PLAIN})|{_NAME_END})""",
         # A long token that is more than a word in lower case or with one capital.
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+"
+        rf"(?:{_NAME_END}|={{0,2}})",
     ]
 )
 
@@ -50,7 +68,18 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         whole_text().alias("text"),
     )
     clue = f"[=:]|-----BEGIN|(?<!{_TOKEN}){_TOKEN}{{20}}"
-    return locate_matches(texts, {"secret": (clue, _CANDIDATE)}, "doc_id", "path").drop("kind")
+    found = locate_matches(texts, {"secret": (clue, _CANDIDATE)}, "doc_id", "path")
+    # A lookbehind cannot span any number of blanks, so they are matched, and moved to the context here.
+    lead = F.regexp_extract("value", rf"""^{_LEAD}["']?""", 0)
+    # A long name is a candidate itself, and still introduces its value.
+    name = F.when(F.col("before") == "", F.lag("value").over(Window.partitionBy("key", "kind").orderBy("start")))
+    return found.withColumns(
+        {
+            "start": F.col("start") + F.length(lead),
+            "value": F.substr("value", F.length(lead) + 1),
+            "before": F.concat_ws("", name, "before", lead),
+        }
+    ).drop("kind")
 
 
 def features() -> dict[str, Column]:
