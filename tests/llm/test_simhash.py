@@ -47,6 +47,14 @@ def test_no_pair_is_missed_in_a_crowd(spark, limit, partitions):
     assert set(zip(*found.to_pydict().values())) == expected
 
 
+def test_probes_are_never_broadcast(spark, capsys):
+    scratch = Scratch(spark, "test")
+    stored = scratch.write(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
+    near_pairs(stored, 4, scratch).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_allocation_is_the_cheapest_that_is_exact():
     costs = np.pad(np.random.default_rng(0).exponential(size=(3, 50, 5)).cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
     allocated = allocate_thresholds(costs)

@@ -199,4 +199,5 @@ def near_pairs(fingerprints: DataFrame, distance: int, scratch: Scratch, partiti
     own = F.col("fingerprint")
     verified = F.filter("members", lambda other: (other > own) & (F.bit_count(other.bitwiseXOR(own)) <= distance))
     probes = _probes(fingerprints, plan, total, distance)
-    return probes.join(index, ["part", "key"]).select(own, F.explode(verified).alias("other"))
+    # Spark takes the probes to be as small as the stored fingerprints, and without the hint would broadcast them.
+    return probes.join(index.hint("merge"), ["part", "key"]).select(own, F.explode(verified).alias("other"))
