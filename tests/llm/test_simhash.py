@@ -55,6 +55,19 @@ def test_probes_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_broadcasts_nothing_in_steps_of_unknown_size(spark, monkeypatch, capsys):
+    def explained_first(scratch, rows, purpose):
+        rows.explain()
+        return write(scratch, rows, purpose)
+
+    write = Scratch.write
+    monkeypatch.setattr(Scratch, "write", explained_first)
+    groups = near_duplicate_groups(documents(spark, [(n, prose(n % 10, 40), "a") for n in range(20)]))
+    assert table_of(groups, "doc_id", "component_id") == ordered((n, n % 10) for n in range(20))
+    plans = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "MapInArrow" in plan]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_allocation_is_the_cheapest_that_is_exact():
     costs = np.pad(np.random.default_rng(0).exponential(size=(3, 50, 5)).cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
     allocated = allocate_thresholds(costs)
