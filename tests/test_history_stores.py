@@ -110,6 +110,19 @@ def test_any_order_and_batching_gives_the_same_history(spark, tmp_path, monkeypa
     assert_same_rows(table.read(), bf.merged([], texts))
 
 
+def test_crowded_cities_and_an_overfull_id_filter_change_no_result(spark, table, monkeypatch):
+    monkeypatch.setattr("thermoledger.operators.history._CROWDED_ROWS", 25)
+    monkeypatch.setattr("thermoledger.operators.sieve._WORDS", 1)
+    rng = random.Random(5)
+    texts = [at(rng.choice("aaaabc"), rng.randrange(0, 600, 12), rng.randrange(3)) for _ in range(200)] + ["x", "x"]
+    stored = bf.merged([], texts[:40])
+    stored[0] |= {"id": bf.id_of(texts[-1]).upper()}
+    table.load(history(spark, stored))
+    for batch in (texts[30:130], texts[120:]):
+        table.merge(messages(spark, batch))
+    assert_same_rows(table.read(), bf.merged(stored, texts[30:]))
+
+
 def test_folding_recent_commits_keeps_their_edits_to_older_rows(spark, tmp_path):
     texts = [at(f"city {n}", 0, 1) for n in range(8000)] + [at("city 0", 9, 999)]
     table = HistoryTable(spark, tmp_path, max_segments=2)

@@ -65,6 +65,15 @@ def plans_of_job(spark, samples, monkeypatch, capsys):
     return plans
 
 
+@pytest.fixture
+def reading_shuffles(monkeypatch, capsys):
+    """How many exchanges have carried temperatures since the last call, in all that a history table stores."""
+    written, save = storage._written, HistoryTable._save
+    monkeypatch.setattr(storage, "_written", lambda rows, path: rows.explain("formatted") or written(rows, path))
+    monkeypatch.setattr(HistoryTable, "_save", lambda *given: given[1].explain("formatted") or save(*given))
+    return lambda: len(re.findall(r"\) Exchange\nInput .*celsius#", capsys.readouterr().out))
+
+
 @pytest.fixture
 def stuck_clock(spark):
     """A history of one city in which nine rows in ten share one time."""
@@ -213,6 +222,14 @@ def test_a_backfill_shuffles_payloads_once(plans_of_job, monkeypatch):
     assert _payload_shuffles(plans_of_job("history_backfill")) == 1
 
 
+def test_a_merge_shuffles_each_reading_once(spark, tmp_path, reading_shuffles):
+    table = HistoryTable(spark, tmp_path)
+    table.backfill(messages(spark, [celsius("a", "2024-01-29T01:00:00", 1)]))
+    reading_shuffles()
+    table.merge(messages(spark, [celsius("a", f"2024-01-29T0{hour}:00:00", 1) for hour in (1, 2, 2)]))
+    assert (reading_shuffles(), table.read().count()) == (1, 2)
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([markup.xml_fields.func, markup.xml_paths.func])
     worker = (

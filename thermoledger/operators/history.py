@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoledger.functions.names import place_name
@@ -31,6 +31,10 @@ HISTORY_COLUMNS = ("id", "raw_xml", *VALUE_COLUMNS)
 ON_TIMELINE = "(city IS NOT NULL AND active_from IS NOT NULL)"
 LINKS_CHANGED = "NOT (active_to <=> old_active_to AND active_flag <=> old_active_flag)"
 
+_FORMER_LINKS = {"active_to": "old_active_to", "active_flag": "old_active_flag"}
+# A city is sorted in one task unless it has more rows than this and is among this many largest.
+_CROWDED_ROWS, _CROWDED_CITIES = 10_000, 1000
+
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
     """The ``id`` and ``raw_xml`` of each payload, once however often it was sent."""
@@ -69,6 +73,32 @@ def distinct_readings(messages: DataFrame) -> DataFrame:
     return with_open_interval(parse_messages(messages).select("id", *READING_COLUMNS).distinct())
 
 
+def numbered_readings(messages: DataFrame) -> DataFrame:
+    """Every message's payload and reading, with a ``number`` that is fixed once the rows are stored."""
+    parsed = parse_messages(messages).select("id", "raw_xml", *READING_COLUMNS)
+    return parsed.withColumn("number", F.monotonically_increasing_id())
+
+
+def first_copies(readings: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """Marks one of the stored :func:`numbered_readings` for each payload whose id is not known.
+
+    A row has the ``marks`` of a ``block`` of 64 numbers, one bit each. Only digests and numbers are shuffled.
+    """
+    copies = readings.select("id", "number")
+    if known_ids is not None:
+        # An id of any other form is no message's. A known payload counts as the earliest copy.
+        copies = copies.union(known_ids.where(F.col("id").rlike(r"\A[0-9a-f]{32}\z")).select("id", F.lit(-1)))
+    firsts = copies.groupBy(F.unhex("id")).agg(F.min("number").alias("number")).where("number >= 0")
+    marks = F.expr("bit_or(shiftleft(1L, int(number % 64))) AS marks")
+    return firsts.groupBy(F.expr("number div 64 AS block")).agg(marks)
+
+
+def marked_rows(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The history columns, payloads included, of the numbered rows that :func:`first_copies` marked."""
+    joined = readings.withColumn("block", F.expr("number div 64")).join(marks, "block")
+    return joined.where("getbit(marks, int(number % 64)) = 1").select(*HISTORY_COLUMNS)
+
+
 def with_payloads(changes: DataFrame, messages: DataFrame) -> DataFrame:
     """Give a change set's inserts their ``raw_xml``. This is the one shuffle that the payloads cross."""
     joined = changes.join(distinct_payloads(messages).hint("merge"), "id", "left")
@@ -85,9 +115,41 @@ def relink(rows: DataFrame, known_end: str = "NULL") -> DataFrame:
     The former values move to ``old_active_to`` and ``old_active_flag``. Links only look forward,
     so the rows may be a city's whole timeline or everything from some time on. They may even have
     holes, if the expression ``known_end`` gives the time at which a row's absent successor starts.
-    Ties are collapsed before anything is sorted, which keeps a stuck clock from filling one task.
+    Each row crosses one shuffle. The rows are read beforehand too, to find the crowded cities.
     """
     rows = rows.where(ON_TIMELINE)
+    sizes = rows.groupBy("city").count().where(F.col("count") > _CROWDED_ROWS)
+    crowded = [row.city for row in sizes.orderBy(F.desc("count")).limit(_CROWDED_CITIES).collect()]
+    if not crowded:
+        return _link_in_order(rows, known_end)
+    is_crowded = F.col("city").isin(crowded)
+    spread = _link_by_moment(rows.where(is_crowded), known_end)
+    return _link_in_order(rows.where(~is_crowded), known_end).unionByName(spread)
+
+
+def _link_in_order(rows: DataFrame, known_end: str) -> DataFrame:
+    """Links each city in one pass from its greatest row down. A known end takes part as a row that is then dropped."""
+    # Generating the city anew gives the window its own shuffle, and so leaves Spark free to split a join below it.
+    both = f"stack(2, city, active_from, true, city, {known_end}, false) AS (city, _at, _is_row)"
+    points = (
+        rows.select(*(name for name in rows.columns if name != "city"), F.expr(both))
+        .where("_at IS NOT NULL")
+        .withColumnsRenamed(_FORMER_LINKS)
+    )
+    downwards = Window.partitionBy("city").orderBy(*map(F.desc, ("_at", "_is_row", "celsius", "fahrenheit", "id")))
+    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    greatest = F.first(F.expr("IF(_is_row, id, NULL)")).over(so_far)
+    return (
+        points.withColumns({"_next": F.lag("_at").over(downwards), "_greatest": greatest})
+        .withColumn("active_to", F.min(F.expr("IF(_next > _at, _next, NULL)")).over(so_far))
+        .withColumn("active_flag", F.expr("id <=> IF(active_to IS NULL, _greatest, NULL)"))
+        .where("_is_row")
+        .drop("_at", "_is_row", "_next", "_greatest")
+    )
+
+
+def _link_by_moment(rows: DataFrame, known_end: str) -> DataFrame:
+    """Links cities of any size. Ties are collapsed before anything is sorted, so no stuck clock fills a task."""
     moment = ["city", "active_from"]
     moments = (
         rows.selectExpr(
@@ -100,7 +162,7 @@ def relink(rows: DataFrame, known_end: str = "NULL") -> DataFrame:
     )
     ends = with_neighbours(moments, ["city"], "active_from", active_to=("active_from", 1))
     links = ends.selectExpr(*moment, "active_to", "IF(active_to IS NULL, id, NULL) AS current_id")
-    stored = rows.withColumnsRenamed({"active_to": "old_active_to", "active_flag": "old_active_flag"})
+    stored = rows.withColumnsRenamed(_FORMER_LINKS)
     return join_back(stored, links, moment).withColumn("active_flag", F.expr("id <=> current_id")).drop("current_id")
 
 
@@ -148,11 +210,11 @@ def within_reach(history: DataFrame, touched: DataFrame) -> DataFrame:
 def merge_changes(reached: DataFrame, added: DataFrame, touched: DataFrame) -> DataFrame:
     """The smallest change set that adds new rows to a history: ``insert`` and ``update`` rows.
 
-    ``reached`` is what :func:`within_reach` returns. Payloads are neither read nor returned; see
-    :func:`with_payloads`. All inputs are read several times.
+    ``reached`` is what :func:`within_reach` returns. Stored payloads are not read. Inserts keep the
+    ``raw_xml`` of ``added``; if it has none, see :func:`with_payloads`. All inputs are read several times.
     """
     stored = reached.drop("raw_xml").withColumn("change", F.lit("update"))
-    inserts = added.drop("raw_xml").withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
+    inserts = added.withColumns({"change": F.lit("insert"), "active_flag": F.expr("boolean(NULL)")})
     # A reading before all stored ones ends where those begin, though it reaches none of them.
     beginnings = touched.where("sound").selectExpr("city", "first_stored AS active_from")
     rows = inserts.unionByName(stored, allowMissingColumns=True).unionByName(beginnings, allowMissingColumns=True)

@@ -18,8 +18,8 @@ dated, and removed ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +33,25 @@ from thermoledger.operators.history import (
     VALUE_COLUMNS,
     city_states,
     distinct_readings,
+    first_copies,
     link_new_history,
+    marked_rows,
     merge_changes,
-    stored_ids,
+    numbered_readings,
     touched_cities,
     week_of,
+    with_open_interval,
     with_payloads,
     within_reach,
 )
+from thermoledger.operators.sieve import sift
 from thermoledger.operators.timeline import greatest_per_key
+from thermoledger.session import overridden
 from thermoledger.sinks.versioned import Version, VersionedTable
 from thermoledger.storage import staged
 
-# A batch of at most this many payloads has few enough ids, of 32 bytes each, to broadcast.
-_SMALL_BATCH = 1_000_000
+# A batch of at most this many messages has few enough marks, of one bit each, to broadcast.
+_SMALL_BATCH = 100_000_000
 # A week gets a folder if it has this many rows, or this share of the rows being written.
 _WEEK_ROWS, _WEEK_SHARE = 100_000, 0.02
 
@@ -61,6 +66,8 @@ _FOLDER = """CASE change
     WHEN 'city' THEN 'cities'
     ELSE IF(strayed, 'strays.', 'edits.') || home
 END"""
+# Unlike the default codec, this one halves hexadecimal ids.
+_CODEC = "zstd"
 # Ids and payloads never repeat, and nothing filters on the range of payloads in a file.
 _PARQUET_OPTIONS = {
     "parquet.enable.dictionary#id": False,
@@ -112,6 +119,23 @@ def _stacked(rows: DataFrame, **more: DataFrame) -> DataFrame:
     return rows
 
 
+@contextmanager
+def _parsed(messages: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch's numbered readings, unlinked, so that each message is parsed once."""
+    with ExitStack() as scratch:
+        with overridden(messages.sparkSession, {"spark.sql.parquet.compression.codec": _CODEC}):
+            readings = scratch.enter_context(staged(numbered_readings(messages), "readings"))
+        yield with_open_interval(readings)
+
+
+@contextmanager
+def _unknown(readings: DataFrame, count: int, known: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Hold a row for each payload whose id is not known. Ids that the batch cannot have are not shuffled."""
+    candidates = None if known is None else sift(known.select("id"), readings, "id")[0]
+    with staged(first_copies(readings, candidates), "first-copies") as marks:
+        yield marked_rows(readings, marks.hint("merge" if count > _SMALL_BATCH else "broadcast"))
+
+
 class HistoryTable(VersionedTable):
     """A history in which every operation is one atomic commit of just the rows that change."""
 
@@ -145,17 +169,17 @@ class HistoryTable(VersionedTable):
             return
         with ExitStack() as scratch:
             hold = scratch.enter_context
-            readings = hold(staged(distinct_readings(messages), "readings"))
+            readings = hold(_parsed(messages))
             weeks = _rows_per_week(readings)
             homes = {"edge", *(f"week-{week}" for week in weeks)}
-            added = hold(staged(self._unknown(base.segments, readings, sum(weeks.values()), homes), "new-rows"))
+            added = hold(_unknown(readings, sum(weeks.values()), self._known(base.segments, homes)))
             if added.isEmpty():
                 return
 
             touched = hold(staged(touched_cities(added, self._cities(base.segments)), "touched-cities"))
             reached = self._reached(base.segments, touched, homes if touched.where("NOT sound").isEmpty() else None)
             left_its_week = F.col("home").startswith("week-") & ~_own_week().eqNullSafe(F.col("home"))
-            changes = with_payloads(merge_changes(reached, added, touched), messages).withColumns(
+            changes = merge_changes(reached, added, touched).withColumns(
                 {"home": F.coalesce("home", _home(weeks)), "strayed": F.col("strayed") | left_its_week}
             )
             cities = touched.where("NOT (sound AND first_stored <= earliest_new) OR first_stored IS NULL").selectExpr(
@@ -234,14 +258,10 @@ class HistoryTable(VersionedTable):
         states = self._folders(segments, lambda kind, _: kind == "cities")
         return greatest_per_key(states, ["city"], ["version", "first_stored", "sound"])
 
-    def _unknown(self, segments: Iterable[str], readings: DataFrame, count: int, homes: set[str]) -> DataFrame:
-        """The readings whose id is not stored. For a small batch the stored ids are not shuffled."""
+    def _known(self, segments: Iterable[str], homes: set[str]) -> DataFrame:
+        """The stored rows and ids that a batch with readings for these homes could repeat."""
         homes = {*homes, "untimed"}
-        known = self._folders(segments, lambda kind, home: kind in ("ids", "strays") or home in homes)
-        if count > _SMALL_BATCH:
-            return readings.join(stored_ids(known), "id", "left_anti")
-        repeated = known.select("id").join(F.broadcast(readings.select("id")), "id", "left_semi")
-        return readings.join(F.broadcast(repeated), "id", "left_anti")
+        return self._folders(segments, lambda kind, home: kind in ("ids", "strays") or home in homes)
 
     def _reached(self, segments: Iterable[str], touched: DataFrame, homes: set[str] | None) -> DataFrame:
         """The current rows within a batch's reach, from these homes or else from all."""
@@ -251,8 +271,12 @@ class HistoryTable(VersionedTable):
 
         inserts = self._folders(segments, lambda kind, home: kind == "rows" and is_read(home))
         edits = self._folders(segments, lambda kind, home: kind == "strays" or kind == "edits" and is_read(home))
-        unedited = within_reach(inserts.select("id", *_EDIT_COLUMNS), touched).join(edits, "id", "left_anti")
-        return unedited.unionByName(within_reach(_latest(edits).where("change != 'delete'"), touched))
+        rows = inserts.select("id", *_EDIT_COLUMNS)
+        if any(kind in ("edits", "strays") for _, kind, _ in self._listed(segments)):
+            candidates, unedited = sift(rows, edits, "id")
+            unedited = unedited.unionByName(candidates.join(edits, "id", "left_anti"))
+            rows = unedited.unionByName(_latest(edits).where("change != 'delete'"))
+        return within_reach(rows, touched)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         complete = rows.unionByName(self._scan([]), allowMissingColumns=True)
