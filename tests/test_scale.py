@@ -230,6 +230,16 @@ def test_a_merge_shuffles_each_reading_once(spark, tmp_path, reading_shuffles):
     assert (reading_shuffles(), table.read().count()) == (1, 2)
 
 
+def test_reading_an_edited_history_shuffles_only_the_edited_rows(spark, as_if_large, tmp_path, capsys):
+    table = HistoryTable(spark, tmp_path)
+    table.backfill(messages(spark, [celsius(f"city {n}", "2024-01-29T01:00:00", 1) for n in range(500)]))
+    table.merge(messages(spark, [celsius("city 7", "2024-01-29T02:00:00", 2)]))
+    rows = table.read()
+    assert sorted(row.active_flag for row in rows.collect()) == [False, *[True] * 500]
+    rows.explain("formatted")
+    assert set(re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)) == {"1"}
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([markup.xml_fields.func, markup.xml_paths.func])
     worker = (

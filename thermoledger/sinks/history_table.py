@@ -245,14 +245,16 @@ class HistoryTable(VersionedTable):
         ]
 
     def _current_rows(self, segments: Iterable[str]) -> DataFrame:
-        """All rows as they now stand. Only homes that have edits are joined with them."""
+        """All rows as they now stand. Only rows that may have edits are joined with them."""
         edited = {home for _, kind, home in self._listed(segments) if kind in ("edits", "strays")}
         rows = self._folders(segments, lambda kind, home: kind == "rows" and home not in edited)
         if not edited:
             return rows
         inserts = self._folders(segments, lambda kind, home: kind == "rows" and home in edited)
-        overlaid = _overlay(inserts, self._folders(segments, lambda kind, _: kind in ("edits", "strays")), "left")
-        return overlaid.where("change = 'insert'").unionByName(rows.select(*overlaid.columns))
+        edits = self._folders(segments, lambda kind, _: kind in ("edits", "strays"))
+        candidates, unedited = sift(inserts, edits, "id")
+        overlaid = _overlay(candidates, edits, "left")
+        return overlaid.where("change = 'insert'").unionByName(rows.unionByName(unedited).select(*overlaid.columns))
 
     def _cities(self, segments: Iterable[str]) -> DataFrame:
         states = self._folders(segments, lambda kind, _: kind == "cities")
