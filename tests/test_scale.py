@@ -240,6 +240,12 @@ def test_reading_an_edited_history_shuffles_only_the_edited_rows(spark, as_if_la
     assert set(re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)) == {"1"}
 
 
+def test_the_first_batch_shuffles_each_reading_once(spark, tmp_path, reading_shuffles):
+    table = HistoryTable(spark, tmp_path)
+    table.merge(messages(spark, [celsius("a", f"2024-01-29T0{hour}:00:00", 1) for hour in (1, 2, 2)]))
+    assert (reading_shuffles(), table.read().count()) == (1, 2)
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([markup.xml_fields.func, markup.xml_paths.func])
     worker = (

@@ -32,7 +32,6 @@ from thermoledger.operators.history import (
     ON_TIMELINE,
     VALUE_COLUMNS,
     city_states,
-    distinct_readings,
     first_copies,
     link_new_history,
     marked_rows,
@@ -41,7 +40,6 @@ from thermoledger.operators.history import (
     touched_cities,
     week_of,
     with_open_interval,
-    with_payloads,
     within_reach,
 )
 from thermoledger.operators.sieve import sift
@@ -154,9 +152,11 @@ class HistoryTable(VersionedTable):
 
     def backfill(self, messages: DataFrame) -> None:
         """Replace the table with the history of a backlog of messages."""
-        with staged(distinct_readings(messages), "readings") as rows:
-            inserts = with_payloads(link_new_history(rows), messages).withColumn("home", _home(_rows_per_week(rows)))
-            self.replace(_stacked(inserts, city=city_states(rows, sound=True)))
+        with _parsed(messages) as readings:
+            weeks = _rows_per_week(readings)
+            with _unknown(readings, sum(weeks.values())) as rows:
+                inserts = link_new_history(rows).withColumn("home", _home(weeks))
+                self.replace(_stacked(inserts, city=city_states(rows, sound=True)))
 
     def merge(self, messages: DataFrame) -> None:
         """Add the payloads that are not stored yet and splice them into their cities' intervals.
