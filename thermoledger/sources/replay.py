@@ -67,7 +67,8 @@ class Replay:
 
     def _stage(self, rows: DataFrame, file_format: str, rows_per_file: int = 0) -> None:
         path = self._folder.path_of(self._staged)
-        rows.write.save(path, file_format, partitionBy="delivery", maxRecordsPerFile=rows_per_file)
+        codec = "zstd" if file_format == "parquet" else "none"
+        rows.write.save(path, file_format, partitionBy="delivery", maxRecordsPerFile=rows_per_file, compression=codec)
 
     def _stage_bodies(self, files: DataFrame, count: int) -> None:
         mounted, staged = self._folder.mounted_path(), self._staged
