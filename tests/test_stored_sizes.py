@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from tests import brute_force as bf
 from tests.support import assert_same_rows, messages
 from thermoledger.settings import Topic
+from thermoledger.sinks.history_table import HistoryTable
 from thermoledger.sources.replay import Replay
 
 DIGESTS = [bf.id_of(str(number)) for number in range(3000)]
@@ -26,3 +27,10 @@ def test_a_replay_holds_the_same_messages_in_less_room(spark, tmp_path):
     assert list(replay) == [0, 1]
     assert_same_rows(spark.read.parquet(replay.watched_folder, recursiveFileLookup=True), sent)
     assert bytes_per_value(tmp_path, "value") < 22
+
+
+def test_a_stored_id_takes_little_more_than_its_sixteen_bytes(spark, tmp_path):
+    table = HistoryTable(spark, tmp_path)
+    table.merge(messages(spark, DIGESTS))
+    assert_same_rows(table.read(), bf.merged([], DIGESTS))
+    assert bytes_per_value(tmp_path, "id") < 22

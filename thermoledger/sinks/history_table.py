@@ -68,6 +68,7 @@ END"""
 _CODEC = "zstd"
 # Ids and payloads never repeat, and nothing filters on the range of payloads in a file.
 _PARQUET_OPTIONS = {
+    "compression": _CODEC,
     "parquet.enable.dictionary#id": False,
     "parquet.enable.dictionary#raw_xml": False,
     "parquet.column.statistics.enabled#raw_xml": False,
