@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 
 from thermoledger.llm.batches import Batches, offsets_of, scramble
 from thermoledger.llm.ngram_tables import Bucket, OrderTables, Unigrams, estimate_orders, ngrams_of
-from thermoledger.llm.parcels import PARCELS, deal, forwarded, in_chunks, per_bucket
+from thermoledger.llm.parcels import PARCELS, Share, deal, forwarded, in_chunks, per_bucket, shares_of
 from thermoledger.llm.scratch import Scratch
 from thermoledger.llm.vocabulary import Vocabulary, blocks_in, summed, tallied, tokenize
 
 # Partial scores travel as whole multiples of this.
 _SCORE_UNIT = 2.0**-32
 _BASE_SMOOTHING = 0.1
-# Documents are scored in this many shares, one after the other, which divides the scratch space needed.
-_SHARES = 2
 
 
-def _evaluate(asked: DataFrame, orders: list[OrderTables], unigrams: Unigrams, scratch: Scratch) -> list[DataFrame]:
-    """Stored parcels of partial document scores for the tokens asked about, from this order down."""
+def _evaluate(
+    asked: DataFrame, orders: list[OrderTables], unigrams: Unigrams, scratch: Scratch, share: Share = Share()
+) -> list[DataFrame]:
+    """Stored parcels of partial document scores for the tokens sent to a share, from this order down."""
     *shorter, tables = orders
     layout, next_layout = tables.layout, shorter[-1].layout if shorter else None
 
@@ -54,7 +54,7 @@ def _evaluate(asked: DataFrame, orders: list[OrderTables], unigrams: Unigrams, s
             yield marked(deal([numbers, losses], scramble(numbers), layout.buckets), False)
 
     arrived = forwarded(asked, layout.buckets)
-    answers = per_bucket(arrived, answer, f"{PARCELS}, missed boolean", tables.ngrams, tables.contexts)
+    answers = per_bucket(arrived, answer, f"{PARCELS}, missed boolean", share.of(tables.ngrams), share.of(tables.contexts))
     answers = scratch.write_packed(answers, "answers")
     return [answers, *_evaluate(answers.where("missed"), shorter, unigrams, scratch)] if shorter else [answers]
 
@@ -79,21 +79,21 @@ def _encoded(vocabulary: Vocabulary, blocks: DataFrame, scratch: Scratch) -> Dat
     return encoded
 
 
-def _model_scores(model: KatzModel, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+def _model_scores(model: KatzModel, blocks: DataFrame, share: Share, scratch: Scratch) -> DataFrame:
+    """Each document's ``loss``, in score units, over the tokens whose longest n-gram is in the share."""
     layout = model.orders[-1].layout
 
     def ask(batches: Batches) -> Batches:
         for block in blocks_in(batches):
-            yield layout.ask(ngrams_of(block, layout.order), np.repeat(block.numbers, block.lengths))
+            yield layout.ask(ngrams_of(block, layout.order), np.repeat(block.numbers, block.lengths), share=share)
 
     def add_up(_: int, payloads: Iterator[bytes]) -> Batches:
-        numbers, losses = tallied(payloads)
-        yield pa.record_batch({"number": numbers, "score": -losses * _SCORE_UNIT})
+        yield pa.record_batch(tallied(payloads), ["number", "loss"])
 
     asked = blocks.select("payload").mapInArrow(ask, PARCELS)
-    answers = _evaluate(asked, model.orders, Unigrams(model.vocabulary.counts), scratch)
+    answers = _evaluate(asked, model.orders, Unigrams(model.vocabulary.counts), scratch, share)
     partial = forwarded(reduce(DataFrame.union, answers).where(~F.col("missed")), layout.buckets)
-    scores = scratch.write(per_bucket(partial, add_up, "number long, score double"), "scores")
+    scores = scratch.write(per_bucket(partial, add_up, "number long, loss long"), "scores")
     scratch.drop(*answers)
     return scores
 
@@ -113,11 +113,13 @@ def _scored(model: KatzModel, documents: DataFrame, blocks: DataFrame, scratch:
                 }
             )
 
-    shares = [_model_scores(model, blocks.where(F.col("block") % _SHARES == n), scratch) for n in range(_SHARES)]
+    shares = shares_of(blocks.sparkSession, model.vocabulary.buckets)
+    losses = reduce(DataFrame.union, [_model_scores(model, blocks, share, scratch) for share in shares])
+    scores = losses.groupBy("number").agg((-F.sum("loss") * _SCORE_UNIT).alias("score"))
     base = blocks.select("payload").mapInArrow(baseline, "number long, n_known long, base_score double")
     return (
         documents.join(base, "number")
-        .join(reduce(DataFrame.union, shares), "number")
+        .join(scores, "number")
         .withColumns({"held_out": ~F.col("training"), "train_tokens": F.lit(words.tokens).cast("long")})
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoledger.llm.batches import Batches, offsets_of, scramble
-from thermoledger.llm.parcels import PARCELS, Columns, all_records, deal, forwarded, in_chunks, parcel, per_bucket
+from thermoledger.llm.parcels import (
+    PARCELS,
+    Columns,
+    Share,
+    all_records,
+    deal,
+    forwarded,
+    in_chunks,
+    parcel,
+    per_bucket,
+    shares_of,
+)
 from thermoledger.llm.scratch import Scratch
 from thermoledger.llm.vocabulary import (
     FIRST_WORD,
@@ -77,6 +89,11 @@ def _where(columns: Columns, chosen: np.ndarray) -> Columns:
     return [column[chosen] for column in columns]
 
 
+def _by_word(places: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The places, reordered so that each common word forms a run, which takes almost no space."""
+    return places[np.argsort(np.minimum(words[places], 0xFFFF).astype(np.uint16), kind="stable")]
+
+
 def _find(records: Columns, keys: np.ndarray) -> np.ndarray:
     return pd.Index(record_keys(records)).get_indexer(keys)
 
@@ -109,7 +126,7 @@ class Layout:
     ngrams: Columns
     contexts: Columns
 
-    def ask(self, ngrams: Columns, asker: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+    def ask(self, ngrams: Columns, asker: np.ndarray, *more: np.ndarray, share: Share = Share()) -> pa.RecordBatch:
         """Parcels that take (asker, *more, *ngram) to a bucket that can answer for the n-gram."""
         hashes = record_keys(ngrams[:-1])
         spread = np.flatnonzero(_find(self.contexts[: self.order - 1], hashes) >= 0)
@@ -118,7 +135,7 @@ class Layout:
         anywhere = np.logical_or.reduce([column == UNKNOWN for column in ngrams[:-1]])
         anywhere[spread] = (words == UNKNOWN) | (_find(self.ngrams[: self.order], whole) >= 0)
         hashes[anywhere] = scramble(asker[anywhere])
-        return deal([asker, *more, *ngrams], hashes, self.buckets)
+        return deal([asker, *more, *ngrams], hashes, self.buckets, share)
 
 
 class Bucket:
@@ -177,7 +194,7 @@ def _count(blocks: DataFrame, order: int, spread: Columns, buckets: int, limit:
         for target, own in ((bucket, counts <= limit), (_EVERY_BUCKET, counts > limit)):
             if own.any():
                 kinds = np.bincount(np.minimum(counts[own], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-                chosen = np.flatnonzero(own & (counts >= min_count))
+                chosen = _by_word(np.flatnonzero(own & (counts >= min_count)), ngrams[-2])
                 yield parcel(target, _where([*ngrams, counts, totals], chosen)).append_column("kinds", [kinds])
 
     sent = forwarded(blocks.select("payload").mapInArrow(send, PARCELS), buckets)
@@ -218,18 +235,32 @@ def _context_sums(counted: DataFrame, factors: np.ndarray, lower: OrderTables |
     return per_bucket(asked, answer, PARCELS, lower.ngrams, lower.contexts)
 
 
-def _backoff_weights(sums: DataFrame, order: int, spread: Columns) -> DataFrame:
+def _added_up(sums: Columns) -> Columns:
+    *context, kept, shorter = sums
+    *context, kept, shorter = summed(context, kept.view(np.float64), shorter.view(np.float64))
+    return [*context, kept.view(np.int64), shorter.view(np.int64)]
+
+
+def _weighed(sums: Columns) -> Columns:
     """The weight gives a context's unseen words exactly the mass that discounting took from the seen ones."""
+    *context, totals = sums[:-2]
+    kept, shorter = (column.view(np.float64) for column in sums[-2:])
+    denominators = _denominators(totals, kept)
+    weights = (denominators - kept) / denominators / np.maximum(1 - shorter, np.finfo(float).eps)
+    # Most weights repeat, so in their order they take far less space.
+    return _where([*context, denominators, weights.view(np.int64)], np.argsort(weights))
+
+
+def _backoff_weights(sums: DataFrame, order: int, spread: Columns) -> DataFrame:
+    """Parcels of a share's weights. Frequent contexts have n-grams in other shares too, so they stay sums."""
 
     def weigh(bucket: int, payloads: Iterator[bytes]) -> Batches:
-        *context, totals, kept, shorter = all_records(payloads, order + 2)
-        *context, totals, kept, shorter = summed([*context, totals], kept.view(np.float64), shorter.view(np.float64))
-        denominators = _denominators(totals, kept)
-        weights = (denominators - kept) / denominators / np.maximum(1 - shorter, np.finfo(float).eps)
-        frequent = _find(spread[:-1], record_keys(context)) >= 0
-        for target, own in ((bucket, ~frequent), (_EVERY_BUCKET, frequent)):
-            if own.any():
-                yield parcel(target, _where([*context, denominators, weights.view(np.int64)], own))
+        added = _added_up(all_records(payloads, order + 2))
+        frequent = _find(spread[:-1], record_keys(added[: order - 1])) >= 0
+        if not frequent.all():
+            yield parcel(bucket, _weighed(_where(added, ~frequent)))
+        if frequent.any():
+            yield parcel(_EVERY_BUCKET, _where(added, frequent))
 
     return per_bucket(sums, weigh, PARCELS)
 
@@ -251,11 +282,15 @@ def estimate_orders(
         counted = scratch.write_packed(_count(blocks, order, spread, buckets, limit, min_count), f"{order}-grams")
         kinds = counted.agg(*(F.sum(F.col("kinds")[count]) for count in range(MAX_DISCOUNTED + 2))).first()
         factors = good_turing(np.array([kind or 0 for kind in kinds]))
-        sums = forwarded(_context_sums(counted, factors, lower, buckets), buckets)
-        weighed = scratch.write_packed(_backoff_weights(sums, order, spread), f"{order}-gram-contexts")
+        weighed = []
+        # Bigrams are summed where they lie, which takes little space.
+        for share in shares_of(blocks.sparkSession, buckets) if order > 2 else [Share()]:
+            sums = forwarded(_context_sums(share.of(counted), factors, lower, buckets), buckets)
+            weighed.append(scratch.write_packed(_backoff_weights(sums, order, spread), f"{order}-gram-contexts"))
 
         ngrams, frequent = _split_off_frequent(counted, order + 1)
-        contexts, frequent_contexts = _split_off_frequent(weighed, order + 1)
+        contexts, frequent_sums = _split_off_frequent(reduce(DataFrame.union, weighed), order + 2)
+        frequent_contexts = _weighed(_added_up(frequent_sums))
         lower = OrderTables(Layout(order, buckets, factors, frequent, frequent_contexts), ngrams, contexts)
         tables.append(lower)
     return tables

@@ -11,10 +11,11 @@ import pickle
 import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressionParameters, ZstdCompressor, ZstdDecompressor
 
@@ -25,6 +26,7 @@ RECORDS_PER_BUCKET = 750_000
 _RECORDS_AT_ONCE = 1_100_000
 # A task addresses at most this many ranges of buckets, so parcels stay large however many buckets there are.
 _FAN_OUT = 256
+_MAX_SHARES = 4
 
 # The C library's options for when to map and when to return memory.
 _MMAP_THRESHOLD, _TRIM_THRESHOLD = -3, -1
@@ -32,6 +34,22 @@ _MMAP_THRESHOLD, _TRIM_THRESHOLD = -3, -1
 Columns = list[np.ndarray]
 
 
+class Share(NamedTuple):
+    """Every ``count``-th bucket. A step that takes the shares in turn keeps only one share's shuffle on disk."""
+
+    number: int = 0
+    count: int = 1
+
+    def of(self, table: DataFrame) -> DataFrame:
+        return table.where(F.pmod("bucket", F.lit(self.count)) == self.number)
+
+
+def shares_of(spark: SparkSession, buckets: int) -> list[Share]:
+    """Shares that together cover the buckets, each with a bucket for every core."""
+    count = min(max(buckets // spark.sparkContext.defaultParallelism, 1), _MAX_SHARES)
+    return [Share(number, count) for number in range(count)]
+
+
 def _reuse_freed_memory() -> None:
     """Stop the worker from returning each chunk's arrays to the system; mapping them anew rivals the work itself."""
     if platform.system() == "Linux" and (option := getattr(ctypes.CDLL(None), "mallopt", None)):
@@ -99,10 +117,14 @@ def _addressed(columns: Sequence[np.ndarray], bucket: np.ndarray, span: int) ->
     return pa.record_batch({"bucket": ranges[order[bounds[:-1]]] * span, "payload": pa.array(payloads, "binary")})
 
 
-def deal(columns: Sequence[np.ndarray], hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels that take each record to the bucket of its hash."""
+def deal(columns: Sequence[np.ndarray], hashes: np.ndarray, buckets: int, share: Share = Share()) -> pa.RecordBatch:
+    """Parcels that take each record to the bucket of its hash, if that is in the share."""
     hashes = hashes.view(np.uint64)
-    return _addressed(columns, (hashes - hashes // buckets * buckets).view(np.int64), _first_span(buckets))
+    bucket = (hashes - hashes // buckets * buckets).view(np.int64)
+    if share.count > 1:
+        own = np.flatnonzero(bucket - bucket // share.count * share.count == share.number)
+        columns, bucket = [column[own] for column in columns], bucket[own]
+    return _addressed(columns, bucket, _first_span(buckets))
 
 
 def parcel(bucket: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
