@@ -68,6 +68,21 @@ def test_grouping_broadcasts_nothing_in_steps_of_unknown_size(spark, monkeypatch
     assert plans and not any("Broadcast" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("operator, returned", [(near_duplicate_groups, 20), (drop_near_duplicates, 10)])
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys, operator, returned):
+    def explained_first(scratch, rows, purpose):
+        rows.explain()
+        return write(scratch, rows, purpose)
+
+    write = Scratch.write
+    monkeypatch.setattr(Scratch, "write", explained_first)
+    result = operator(documents(spark, [(n, prose(n % 10, 2000) + " end" * (n // 10), "a") for n in range(20)]))
+    assert sorted(row["doc_id"] for row in result.collect()) == list(range(returned))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_allocation_is_the_cheapest_that_is_exact():
     costs = np.pad(np.random.default_rng(0).exponential(size=(3, 50, 5)).cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
     allocated = allocate_thresholds(costs)

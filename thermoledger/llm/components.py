@@ -52,7 +52,8 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     while True:
         above = links.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = links.join(above, "parent", "left").select(
+        # Links compress so well that Spark would broadcast a large forest, anew for every jump.
+        jumped = links.join(above.hint("merge"), "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent"), F.isnotnull("grandparent").alias("moved")
         )
         previous, links = links, scratch.write(jumped, "links")

@@ -1,4 +1,8 @@
-"""Near-duplicate documents by SimHash: fingerprints, links between close ones, and their groups."""
+"""Near-duplicate documents by SimHash: fingerprints, links between close ones, and their groups.
+
+Both sides of every join grow with the corpus, so all are merge joins. Spark would choose a broadcast
+by the size of the compressed files, and then build a table many times that size in one process.
+"""
 
 from __future__ import annotations
 
@@ -68,7 +72,7 @@ def _members_and_groups(docs: DataFrame, shingle_words: int, max_distance: int)
     distinct = scratch.write(fingerprints.select("fingerprint").distinct(), "distinct")
     roots = component_roots(near_pairs(distinct, max_distance, scratch), scratch)
 
-    linked = fingerprints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = fingerprints.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     members = scratch.write(linked.withColumn("root", F.coalesce("root", "fingerprint")), "members")
     firsts = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("key"))
     scratch.drop(fingerprints, distinct)
@@ -85,10 +89,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     repeated. A null id names no group unless all of the group's ids are null. Other columns are ignored.
     """
     members, groups = _members_and_groups(docs, shingle_words, max_distance)
-    return members.join(groups, "root").select("doc_id", "fingerprint", "component_id")
+    return members.join(groups.hint("merge"), "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The one row of smallest doc_id in each of the :func:`near_duplicate_groups`, with all its columns."""
     _, groups = _members_and_groups(docs, shingle_words, max_distance)
-    return restore(one_per_key(carry(docs, key=row_key())).join(groups.select("key"), "key", "left_semi"))
+    return restore(one_per_key(carry(docs, key=row_key())).join(groups.select("key").hint("merge"), "key", "left_semi"))
